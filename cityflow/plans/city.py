@@ -149,3 +149,9 @@ def run_route_matching(spark: SparkSession, data_dir: str, out_dir: str) -> int:
     df = routed_trips(spark, data_dir)
     df.write.mode("overwrite").partitionBy("day_type").parquet(out_dir)
     return spark.read.parquet(out_dir).count()
+
+
+def trip_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass/fail report over the routed trips."""
+    from cityflow.operators.quality import check_trips
+    return check_trips(routed_trips(spark, data_dir))

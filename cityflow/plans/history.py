@@ -235,3 +235,22 @@ def run_weekly_kpis(spark: SparkSession, data_dir: str, kpi_dir: str, hourly_dir
     forecast = kp.naive_daily_forecast(h.kpi_base)
     log.info("naive daily forecast per zone: %s", [r.asDict() for r in forecast.orderBy("zone_id").collect()])
     return {"kpi_dir": kpi_dir, "hourly_dir": hourly_dir}
+
+
+def travel_time_scoring(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 7) -> DataFrame:
+    """Held-out scoring of a baseline predictor of trip time and destination (RMSE seconds, mean haversine km).
+
+    Truth: travel time (n_points - 1) x 15 s and the last point, in the recording frame.
+    Trips are split into train and test by a hash of trip_id.
+    """
+    from cityflow.operators.quality import baseline_predictions, score_predictions
+    h = TripHistory(spark, data_dir)
+    t = h.tracks.withColumn("_arr", tr.parse_polyline()).where(F.size("_arr") > 0)
+    last = F.get("_arr", F.size("_arr") - 1)
+    t = t.select("trip_id", "call_type", F.timestamp_seconds("start_epoch").alias("start_time"),
+                 ((F.size("_arr") - 1) * tr.SECONDS_PER_POINT).cast("double").alias("seconds"),
+                 F.get("_arr", 0)[0].alias("origin_lon"), F.get("_arr", 0)[1].alias("origin_lat"),
+                 last[0].alias("dest_lon"), last[1].alias("dest_lat"))
+    u = F.pmod(F.xxhash64("trip_id", F.lit(seed)), F.lit(1000)) / 1000.0
+    train, test = t.where(u >= test_share), t.where(u < test_share)
+    return score_predictions(baseline_predictions(train, test), test.select("trip_id", "seconds", "dest_lon", "dest_lat"))

@@ -227,3 +227,61 @@ def demand_message_rows(demand: DataFrame) -> DataFrame:
 def demand_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One camelCase JSON message per demand row, keyed by zone."""
     return demand_message_rows(LivePipeline(spark, data_dir).demand)
+
+
+# ---- dispatch ------------------------------------------------------------------------------------
+
+def match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every on-time ride request with its matched taxi (or none), ETA and SLA flag."""
+    from cityflow.operators.dispatch import match_requests
+    lp = LivePipeline(spark, data_dir)
+    return match_requests(lp.on_time_requests, lp.positions, lp.zones, zone_proximity(lp.zones))
+
+
+def matched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched trips in the serving layout (the matcher's trip table)."""
+    from cityflow.operators.dispatch import trip_records
+    return trip_records(match_outcomes(spark, data_dir), CITY)
+
+
+def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cityflow.operators.dispatch import unmatched
+    return unmatched(match_outcomes(spark, data_dir))
+
+
+def unmatched_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unkeyed JSON messages for requests that found no taxi."""
+    u = unmatched_requests(spark, data_dir)
+    value = F.to_json(F.struct("trip_id", "rider_id", "origin_zone", "destination_zone",
+                               F.date_format("requested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("requested_at"),
+                               "call_type", "status"))
+    return u.select(F.lit(None).cast("string").alias("msg_key"), "trip_id", value.alias("value"))
+
+
+def match_quality(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    from cityflow.operators.dispatch import match_quality as mq
+    lp = LivePipeline(spark, data_dir)
+    return mq(match_outcomes(spark, data_dir), as_of if as_of is not None else lp.as_of())
+
+
+def daily_match_scorecard(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    from cityflow.operators.dispatch import daily_scorecard
+    lp = LivePipeline(spark, data_dir)
+    if day is None:
+        latest = lp.on_time_requests.agg(F.max("requested_at")).first()[0]
+        day = latest.date() if latest is not None else lp.as_of().date()
+    return daily_scorecard(matched_trips(spark, data_dir), day)
+
+
+def live_fleet_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current position of every online taxi after the whole position stream (batch form of the live state)."""
+    return fl.fleet_snapshot(LivePipeline(spark, data_dir).positions) \
+             .select("taxi_id", "zone_id", "event_time", "status")
+
+
+def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw message logs, unchanged, tagged by source (what the archive job stores)."""
+    t = Tables(spark, data_dir)
+    gps = t("ping_log").select(F.lit("gps").alias("source"), "msg_id", "received_at", "payload")
+    trips = t("request_log").select(F.lit("trips").alias("source"), "msg_id", "received_at", "payload")
+    return gps.unionByName(trips)

@@ -1,0 +1,105 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state, used to test the Spark versions.
+
+Each constant reads the input tables as views named after them and returns the same columns as its query.
+"""
+
+_NUM = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+
+_ZONES_CTE = rf"""
+zones_used AS (
+    SELECT line_no, TRY_CAST(trim(zone_id) AS INTEGER) AS zone_id, trim(zone_name) AS zone_name,
+           TRY_CAST(trim(lon_min) AS DOUBLE) AS a_lon, TRY_CAST(trim(lon_max) AS DOUBLE) AS b_lon,
+           TRY_CAST(trim(lat_min) AS DOUBLE) AS a_lat, TRY_CAST(trim(lat_max) AS DOUBLE) AS b_lat
+    FROM zone_rows
+    WHERE regexp_full_match(coalesce(trim(zone_id), ''), '[+-]?\d+')
+      AND regexp_full_match(coalesce(trim(lon_min), ''), '{_NUM}')
+      AND regexp_full_match(coalesce(trim(lon_max), ''), '{_NUM}')
+      AND regexp_full_match(coalesce(trim(lat_min), ''), '{_NUM}')
+      AND regexp_full_match(coalesce(trim(lat_max), ''), '{_NUM}')
+),
+zones_first AS (
+    SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY line_no) AS rn FROM zones_used
+),
+catalog AS (
+    SELECT line_no, zone_id, zone_name,
+           least(a_lon, b_lon) AS lon_min, greatest(a_lon, b_lon) AS lon_max,
+           least(a_lat, b_lat) AS lat_min, greatest(a_lat, b_lat) AS lat_max,
+           (least(a_lon, b_lon) + greatest(a_lon, b_lon)) / 2 AS centroid_lon,
+           (least(a_lat, b_lat) + greatest(a_lat, b_lat)) / 2 AS centroid_lat
+    FROM zones_first WHERE rn = 1
+)"""
+
+# Clean zone rectangles from the zone file.
+ZONE_CATALOG_SQL = f"""
+WITH {_ZONES_CTE}
+SELECT zone_id, zone_name, lon_min, lon_max, lat_min, lat_max, centroid_lon, centroid_lat FROM catalog
+"""
+
+# Every other zone ranked by centroid haversine distance (radius 6371 km), ties by file order.
+ZONE_PROXIMITY_SQL = f"""
+WITH {_ZONES_CTE},
+pairs AS (
+    SELECT a.zone_id, b.zone_id AS other_zone_id, b.line_no AS other_line,
+           2 * 6371.0 * asin(sqrt(least(1.0,
+               pow(sin(radians(b.centroid_lat - a.centroid_lat) / 2), 2)
+               + cos(radians(a.centroid_lat)) * cos(radians(b.centroid_lat))
+                 * pow(sin(radians(b.centroid_lon - a.centroid_lon) / 2), 2)))) AS distance_km
+    FROM catalog a JOIN catalog b ON a.zone_id <> b.zone_id
+)
+SELECT zone_id, other_zone_id, distance_km,
+       CAST(row_number() OVER (PARTITION BY zone_id ORDER BY distance_km, other_line) AS INTEGER) AS rank
+FROM pairs
+"""
+
+# Zone type classes, area, median-filled population and density.
+ZONE_ATTRIBUTES_SQL = f"""
+WITH {_ZONES_CTE},
+med AS (SELECT median(CAST(population AS DOUBLE)) AS m FROM zone_facts WHERE population IS NOT NULL),
+z AS (
+    SELECT c.zone_id,
+           CASE WHEN c.zone_id <= 5 THEN 'commercial' WHEN c.zone_id <= 10 THEN 'residential' ELSE 'transit_hub' END
+               AS zone_type,
+           greatest((c.lon_max - c.lon_min) * 111.32 * cos(radians((c.lat_min + c.lat_max) / 2))
+                    * (c.lat_max - c.lat_min) * 111.32, 0.01) AS area_km2,
+           coalesce(CAST(f.population AS DOUBLE), (SELECT m FROM med)) AS population
+    FROM catalog c LEFT JOIN zone_facts f ON f.zone_id = c.zone_id
+)
+SELECT zone_id, zone_type,
+       CAST(zone_type = 'commercial' AS INTEGER) AS zone_type_commercial,
+       CAST(zone_type = 'residential' AS INTEGER) AS zone_type_residential,
+       CAST(zone_type = 'transit_hub' AS INTEGER) AS zone_type_transit_hub,
+       area_km2, population, population / area_km2 AS density
+FROM z
+"""
+
+# Bounding boxes of the road nodes and of the zones.
+ROAD_EXTENT_SQL = f"""
+WITH {_ZONES_CTE}
+SELECT 'road_nodes' AS source, min(lon) AS min_lon, max(lon) AS max_lon, min(lat) AS min_lat, max(lat) AS max_lat
+FROM road_nodes
+UNION ALL
+SELECT 'zones', min(lon_min), max(lon_max), min(lat_min), max(lat_max) FROM catalog
+"""
+
+# Hourly weather flags, one row per distinct hour.
+WEATHER_FEATURES_SQL = """
+SELECT DISTINCT obs_time,
+       coalesce(precipitation > 0, false) AS is_raining,
+       CAST(CASE WHEN temperature_2m < 15 THEN 0 WHEN temperature_2m > 28 THEN 2 ELSE 1 END AS INTEGER)
+           AS temperature_bucket
+FROM weather_hourly
+"""
+
+# Plausible metered trips with km, whole-second duration and speed.
+PLAUSIBLE_METERED_TRIPS_SQL = """
+WITH t AS (
+    SELECT pickup_at, dropoff_at, trip_distance, fare_amount, passenger_count, pu_location_id, do_location_id,
+           trip_distance * 1.60934 AS trip_km,
+           CAST(floor(epoch(dropoff_at)) - floor(epoch(pickup_at)) AS BIGINT) AS duration_s
+    FROM metered_trips
+)
+SELECT *, trip_km / (duration_s / 3600.0) AS speed_kmh
+FROM t
+WHERE trip_distance > 0.1 AND fare_amount > 2.5 AND duration_s BETWEEN 60 AND 10800
+  AND trip_km / (duration_s / 3600.0) <= 100
+"""
