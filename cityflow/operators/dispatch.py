@@ -67,33 +67,36 @@ _FALLBACK_SCHEMA = T.StructType([
 
 
 def _fallback_step(proximity: dict):
+    """Greedy fallback over the buckets of one chunk, bucket by bucket, requests in time order."""
+    cols = ["trip_id", "taxi_id", "taxi_zone", "last_ping"]
+
     def step(reqs: pd.DataFrame, taxis: pd.DataFrame) -> pd.DataFrame:
         out = []
         if reqs.empty or taxis.empty:
-            return pd.DataFrame(out, columns=["trip_id", "taxi_id", "taxi_zone", "last_ping"])
-        taxis = taxis.sort_values(["last_ping", "taxi_id"])
-        free: dict[int, list] = {}
-        for z, t, lp in zip(taxis["zone_id"], taxis["taxi_id"], taxis["last_ping"]):
-            free.setdefault(int(z), []).append((t, lp))
-        taken = set()
-        for trip, origin in zip(*[reqs.sort_values(["requested_at", "msg_id"])[c] for c in ("trip_id", "origin_zone")]):
-            for z in proximity.get(int(origin), ()):
-                lst = free.get(z)
-                while lst and lst[0][0] in taken:
-                    lst.pop(0)
-                if lst:
-                    t, lp = lst.pop(0)
-                    taken.add(t)
-                    out.append((trip, t, z, lp))
-                    break
-        return pd.DataFrame(out, columns=["trip_id", "taxi_id", "taxi_zone", "last_ping"])
+            return pd.DataFrame(out, columns=cols)
+        by_bucket = {k: g for k, g in taxis.sort_values(["last_ping", "taxi_id"]).groupby("k")}
+        for k, rk in reqs.sort_values(["requested_at", "msg_id"]).groupby("k", sort=True):
+            tk = by_bucket.get(k)
+            if tk is None:
+                continue
+            free: dict[int, list] = {}
+            for z, t, lp in zip(tk["zone_id"], tk["taxi_id"], tk["last_ping"]):
+                free.setdefault(int(z), []).append((t, lp))
+            for trip, origin in zip(rk["trip_id"], rk["origin_zone"]):
+                for z in proximity.get(int(origin), ()):
+                    lst = free.get(z)
+                    if lst:
+                        t, lp = lst.pop(0)
+                        out.append((trip, t, z, lp))
+                        break
+        return pd.DataFrame(out, columns=cols)
     return step
 
 
 def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame, proximity: DataFrame,
                    bucket_s: int = LEASE_SECONDS, fallback_s: int = FALLBACK_SECONDS, lease_s: int = LEASE_SECONDS,
                    stale_s: int = STALE_SECONDS, speed_kmh: float = DISPATCH_SPEED_KMH,
-                   min_eta_s: int = MIN_ETA_SECONDS) -> DataFrame:
+                   min_eta_s: int = MIN_ETA_SECONDS, chunk_buckets: int = 30) -> DataFrame:
     """One row per request: matched taxi (or nulls), zone it came from, ETA and the SLA flag."""
     b_us = F.lit(bucket_s * 1_000_000)
     pool = fleet_pool(positions, bucket_s, stale_s)
@@ -111,14 +114,18 @@ def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame,
     pending = req.join(same.select("trip_id"), "trip_id", "left_anti") \
                  .withColumn("k", F.floor((F.unix_micros("requested_at") + F.lit(fallback_s * 1_000_000)) / b_us))
     used = same.select("taxi_id", "k")
-    free = pool.join(used, ["taxi_id", "k"], "left_anti")
+    # only buckets that hold a pending request need their free taxis
+    free = pool.join(used, ["taxi_id", "k"], "left_anti").join(pending.select("k").distinct(), "k", "left_semi")
     ranked = proximity.select("zone_id", "other_zone_id", "rank").collect()
     order: dict[int, list] = {}
     for r in sorted(ranked, key=lambda r: (r["zone_id"], r["rank"])):
         order.setdefault(int(r["zone_id"]), []).append(int(r["other_zone_id"]))
-    fb = pending.select("k", "trip_id", "origin_zone", "requested_at", "msg_id").groupBy("k").cogroup(
-        free.select("k", "zone_id", "taxi_id", "last_ping").groupBy("k")).applyInPandas(
-        _fallback_step(order), _FALLBACK_SCHEMA)
+    # one pandas call walks a chunk of consecutive buckets in order (fewer, larger groups)
+    chunk = F.floor(F.col("k") / F.lit(chunk_buckets))
+    fb = pending.select("k", "trip_id", "origin_zone", "requested_at", "msg_id").withColumn("_c", chunk) \
+        .groupBy("_c").cogroup(
+            free.select("k", "zone_id", "taxi_id", "last_ping").withColumn("_c", chunk).groupBy("_c")) \
+        .applyInPandas(_fallback_step(order), _FALLBACK_SCHEMA)
     matches = same.drop("k").withColumn("same_zone", F.lit(True)) \
         .unionByName(fb.withColumn("same_zone", F.lit(False)))
     # 3. leases: a taxi booked again before its lease ended, without a new ping, loses the later booking

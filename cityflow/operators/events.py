@@ -31,6 +31,17 @@ PING_OUTCOMES = ["parse_errors", "bad_events", "invalid_bbox", "speed_too_high",
                  "zone_not_found", "accepted"]
 
 
+def parse_once(df: DataFrame) -> DataFrame:
+    """Fence a parsed frame so later filters are not pushed into the scan.
+
+    Predicates on parsed fields would otherwise be rewritten onto the raw
+    payload, running the JSON parser again for every field they touch. The
+    one-element generator below is not crossed by predicate pushdown, so each
+    payload is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _is_object(payload) -> F.Column:
     """True when the text is a JSON object (arrays, scalars and broken JSON are not)."""
     return F.json_object_keys(payload).isNotNull()
@@ -68,8 +79,8 @@ def parse_pings(ping_log: DataFrame) -> DataFrame:
     x = x.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     keep = ["taxi_id", "event_time", "lat", "lon", "speed", "status", "trip_id", "ts_text"]
-    return x.select("msg_id", "msg_key", "received_at",
-                    *[F.when(ok, F.col(c)).alias(c) for c in keep], "reject_reason")
+    return parse_once(x.select("msg_id", "msg_key", "received_at",
+                               *[F.when(ok, F.col(c)).alias(c) for c in keep], "reject_reason"))
 
 
 def parse_requests(request_log: DataFrame, default_call_type: str | None = None) -> DataFrame:
@@ -100,18 +111,21 @@ def parse_requests(request_log: DataFrame, default_call_type: str | None = None)
     x = x.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     keep = ["trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at", "call_type"]
-    return x.select("msg_id", "received_at", *[F.when(ok, F.col(c)).alias(c) for c in keep], "reject_reason")
+    return parse_once(x.select("msg_id", "received_at", *[F.when(ok, F.col(c)).alias(c) for c in keep],
+                               "reject_reason"))
 
 
 def tag_late(events: DataFrame, time_col: str, lateness_s: int = LATENESS_SECONDS, order_col: str = "msg_id",
-             bounds: tuple | None = None) -> DataFrame:
+             order_source: DataFrame | None = None, counts=None) -> DataFrame:
     """Append watermark and is_late.
 
-    watermark = largest `time_col` among rows earlier in `order_col` order,
+    watermark = largest `time_col` among earlier rows in `order_col` order,
     minus the lateness (null for the first row); late means strictly before it.
+    Only rows where `counts` holds (default: all) move the watermark.
     """
-    x = events.withColumn("_t", F.unix_micros(F.col(time_col)))
-    x = running_aggregate(x, order_col, "_t", "_max_before", how="max", bounds=bounds)
+    t = F.unix_micros(F.col(time_col))
+    x = events.withColumn("_t", t if counts is None else F.when(counts, t))
+    x = running_aggregate(x, order_col, "_t", "_max_before", how="max", order_source=order_source)
     wm = F.timestamp_micros(F.col("_max_before") - F.lit(lateness_s * 1_000_000))
     return x.withColumn("watermark", wm) \
             .withColumn("is_late", F.coalesce(F.col(time_col) < F.col("watermark"), F.lit(False))) \

@@ -9,53 +9,47 @@ bucket -- are combined into prefix values that are joined back.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityflow.session import BROADCAST_MAX_ROWS
 
 ROWS_PER_BUCKET = 1_000_000
 
 
-def order_bounds(df: DataFrame, order_col: str) -> tuple[float, float, int]:
-    """Smallest and largest order key and the row count (one aggregate row)."""
-    r = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    return r["lo"], r["hi"], int(r["n"])
-
-
-def _bucket_col(order_col: str, lo, hi, n_buckets: int):
-    if lo is None or hi is None or n_buckets <= 1 or hi == lo:
-        return F.lit(0).cast("long")
-    width = (float(hi) - float(lo)) / n_buckets
-    b = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    return F.least(F.greatest(b, F.lit(0)), F.lit(n_buckets - 1))
+def _bucket_stats(source: DataFrame, order_col: str, rows_per_bucket: int) -> DataFrame:
+    """One row: order-key range and bucket count, computed in the plan (no driver round trip)."""
+    st = source.agg(F.min(order_col).cast("double").alias("_lo"), F.max(order_col).cast("double").alias("_hi"),
+                    F.count(F.lit(1)).alias("_n"))
+    return st.select("_lo", "_hi", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))).alias("_nb"),
+                     F.lit(1).alias("_k"))
 
 
 def running_aggregate(df: DataFrame, order_col: str, value_col: str, out_col: str, how: str = "max",
-                      inclusive: bool = False, bounds: tuple | None = None,
+                      inclusive: bool = False, order_source: DataFrame | None = None,
                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Append `out_col` = max or sum of `value_col` over all rows ordered before this one.
 
     Rows are ordered by `order_col` (unique keys give a total order). With
     inclusive=True the row itself is included. The first row gets null for
-    max and 0 for sum when exclusive. `bounds` = (lo, hi, n) may be given when
-    known, else one aggregate computes it.
+    max and 0 for sum when exclusive. Null values are ignored. The key range
+    is taken from `order_source` when given (a cheaper frame holding the same
+    keys, such as the raw log's id column), else from `df`.
     """
-    lo, hi, n = bounds if bounds is not None else order_bounds(df, order_col)
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
+    stats = _bucket_stats(order_source if order_source is not None else df.select(order_col), order_col,
+                          rows_per_bucket)
     agg = F.max if how == "max" else F.sum
     frame_end = Window.currentRow if inclusive else -1
+    span = F.col("_hi") - F.col("_lo")
+    raw = F.floor((F.col(order_col) - F.col("_lo")) / span * F.col("_nb"))
+    bucket = F.when(span > 0, F.least(F.greatest(raw, F.lit(0)), F.col("_nb") - 1)).otherwise(F.lit(0)).cast("long")
+    x = df.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k") \
+          .withColumn("_bucket", bucket).drop("_k", "_lo", "_hi", "_nb")
     w_in = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
-    x = df.withColumn("_bucket", _bucket_col(order_col, lo, hi, n_buckets)) \
-          .withColumn("_within", agg(value_col).over(w_in))
+    x = x.withColumn("_within", agg(value_col).over(w_in))
     # one row per bucket: its total, then the combined total of all earlier buckets
     totals = x.groupBy("_bucket").agg(agg(value_col).alias("_total"))
     w_prev = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select("_bucket", agg("_total").over(w_prev).alias("_before"))
-    if n_buckets <= BROADCAST_MAX_ROWS:
-        prefix = F.broadcast(prefix)
     out = x.join(prefix, "_bucket", "left")
     if how == "max":
         val = F.greatest(F.col("_before"), F.col("_within"))

@@ -15,7 +15,6 @@ from cityflow.config import CITY, CITY_BOX, LATENESS_SECONDS, MAX_SPEED_KMH, POS
 from cityflow.operators import demand as dm
 from cityflow.operators import events as ev
 from cityflow.operators import fleet as fl
-from cityflow.operators.ordered import order_bounds
 from cityflow.operators.zones import ZONE_CATALOG_COLUMNS, load_zones, zone_index, zone_proximity
 from cityflow.session import ensure_utc
 from cityflow.sources.tables import Tables
@@ -58,8 +57,7 @@ class LivePipeline:
     @cached_property
     def late_tagged_pings(self) -> DataFrame:
         valid = self.parsed_pings.where(F.col("reject_reason").isNull())
-        bounds = order_bounds(self.ping_log.select("msg_id"), "msg_id")
-        return ev.tag_late(valid, "event_time", self.lateness_s, bounds=bounds)
+        return ev.tag_late(valid, "event_time", self.lateness_s, order_source=self.ping_log.select("msg_id"))
 
     @cached_property
     def classified_pings(self) -> DataFrame:
@@ -94,8 +92,8 @@ class LivePipeline:
     @cached_property
     def on_time_requests(self) -> DataFrame:
         """Valid requests, one per trip, without those late against the request watermark."""
-        bounds = order_bounds(self.request_log.select("msg_id"), "msg_id")
-        tagged = ev.tag_late(self.valid_requests, "requested_at", self.lateness_s, bounds=bounds)
+        tagged = ev.tag_late(self.valid_requests, "requested_at", self.lateness_s,
+                             order_source=self.request_log.select("msg_id"))
         return ev.dedup_requests(tagged.where(~F.col("is_late")).drop("watermark", "is_late"))
 
     @cached_property
