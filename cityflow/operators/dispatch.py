@@ -2,23 +2,28 @@
 nearest other zone with a free taxi.
 
 Matching is sequential in nature (each match changes the next request's
-choices). To keep it distributed, time is cut into buckets as long as a lease:
+choices), so it is replayed in event-time order -- but per time chunk, not per
+city history, to stay distributed:
 
 1. Availability: each position holds from its event time until the taxi's
-   next ping (at most `stale_s` later); a taxi whose holding position is
-   'available' belongs to its zone's pool at every bucket start it covers.
-2. Same zone: per (zone, bucket), the k-th request (by time) takes the k-th
-   free taxi (oldest last ping first) -- plain joins on (zone, bucket, rank).
-3. Fallback: requests left after step 2 are retried `fallback_s` later; per
-   bucket, a grouped pandas step walks them in time order and gives each the
-   oldest free taxi of the nearest other zone that has one. A group holds one
-   bucket's leftover requests and free taxis, bounded by the fleet size.
-4. Leases: a taxi matched again before its lease ended (lease_s after the
-   match, unless it pinged in between) loses the later match.
+   next ping (at most `stale_s` later); spans whose status is 'available'
+   are the supply.
+2. Replay: requests are grouped by chunk of request time (`chunk_s`); each
+   group receives its requests and the availability spans overlapping the
+   chunk and replays them in time order: a request takes the free taxi of its
+   zone with the oldest last ping, else `fallback_s` later the first free taxi
+   of the nearest other zone. A match leases the taxi for `lease_s` or until
+   its next ping. A group is bounded by one chunk of fleet activity, whatever
+   the length of the history.
+3. Leases across chunk edges: a taxi booked again before its lease ended,
+   without a new ping, loses the later booking.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,103 +46,114 @@ def next_within(df: DataFrame, key: str, ts_col: str, horizon_s: int, tie_col: s
     return x.withColumn(out_col, F.coalesce("_lead", "_first")).drop("_b", "_lead", "_first")
 
 
-def fleet_pool(positions: DataFrame, bucket_s: int = LEASE_SECONDS, stale_s: int = STALE_SECONDS) -> DataFrame:
-    """(zone_id, k, taxi_id, last_ping): taxis free in a zone at each bucket start k x bucket_s."""
+def availability(positions: DataFrame, stale_s: int = STALE_SECONDS) -> DataFrame:
+    """(taxi_id, zone_id, start, end): spans during which a taxi's latest position is 'available'.
+
+    A position holds from its event time until the taxi's next ping, at most stale_s later.
+    """
     p = positions.select("taxi_id", "zone_id", "event_time", "status")
     p = next_within(p, "taxi_id", "event_time", stale_s, "zone_id")
-    end_us = F.least(F.unix_micros("next_ts"), F.unix_micros("event_time") + F.lit(stale_s * 1_000_000))
-    end_us = F.coalesce(end_us, F.unix_micros("event_time") + F.lit(stale_s * 1_000_000))
-    b_us = F.lit(bucket_s * 1_000_000)
-    k0 = F.ceil(F.unix_micros("event_time") / b_us)
-    k1 = F.ceil(end_us / b_us) - 1
-    free = p.where(F.lower("status") == "available").select("taxi_id", "zone_id", "event_time",
-                                                            k0.alias("k0"), k1.alias("k1"))
-    free = free.where(F.col("k1") >= F.col("k0"))
-    return free.select("zone_id", F.explode(F.sequence("k0", "k1")).alias("k"), "taxi_id",
-                       F.col("event_time").alias("last_ping"))
+    cap = F.col("event_time") + F.expr(f"INTERVAL {int(stale_s)} SECONDS")
+    end = F.coalesce(F.least("next_ts", cap), cap)
+    return p.where(F.lower("status") == "available").select(
+        "taxi_id", "zone_id", F.col("event_time").alias("start"), end.alias("end")).where(F.col("end") > F.col("start"))
 
 
 MATCH_COLUMNS = ["trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at", "msg_id", "taxi_id",
                  "taxi_zone", "last_ping", "matched_at", "eta_seconds", "matched_within_sla"]
 
-_FALLBACK_SCHEMA = T.StructType([
+_REPLAY_SCHEMA = T.StructType([
     T.StructField("trip_id", T.StringType()), T.StructField("taxi_id", T.StringType()),
     T.StructField("taxi_zone", T.IntegerType()), T.StructField("last_ping", T.TimestampType()),
+    T.StructField("matched_at", T.TimestampType()), T.StructField("same_zone", T.BooleanType()),
 ])
 
 
-def _fallback_step(proximity: dict):
-    """Greedy fallback over the buckets of one chunk, bucket by bucket, requests in time order."""
-    cols = ["trip_id", "taxi_id", "taxi_zone", "last_ping"]
-
-    def step(reqs: pd.DataFrame, taxis: pd.DataFrame) -> pd.DataFrame:
+def _replay(proximity: dict, fallback_s: int, lease_s: int):
+    """Ordered replay of one time chunk: requests try their zone at once, other zones after the delay."""
+    cols = ["trip_id", "taxi_id", "taxi_zone", "last_ping", "matched_at", "same_zone"]
+    fb = pd.Timedelta(seconds=fallback_s)
+    lease = pd.Timedelta(seconds=lease_s)
+
+    def step(reqs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
+        if reqs.empty:
+            return pd.DataFrame([], columns=cols)
+        zones = {}
+        for z, g in spans.groupby("zone_id"):
+            g = g.sort_values(["start", "taxi_id"])
+            zones[int(z)] = (g["taxi_id"].to_numpy(), g["start"].to_numpy(), g["end"].to_numpy())
+        leased: dict = {}
+        pending = []
         out = []
-        if reqs.empty or taxis.empty:
-            return pd.DataFrame(out, columns=cols)
-        by_bucket = {k: g for k, g in taxis.sort_values(["last_ping", "taxi_id"]).groupby("k")}
-        for k, rk in reqs.sort_values(["requested_at", "msg_id"]).groupby("k", sort=True):
-            tk = by_bucket.get(k)
-            if tk is None:
-                continue
-            free: dict[int, list] = {}
-            for z, t, lp in zip(tk["zone_id"], tk["taxi_id"], tk["last_ping"]):
-                free.setdefault(int(z), []).append((t, lp))
-            for trip, origin in zip(rk["trip_id"], rk["origin_zone"]):
-                for z in proximity.get(int(origin), ()):
-                    lst = free.get(z)
-                    if lst:
-                        t, lp = lst.pop(0)
-                        out.append((trip, t, z, lp))
+
+        def pick(z, at):
+            if z not in zones:
+                return None
+            ids, st, en = zones[z]
+            live = (st <= at) & (en > at)
+            for i in live.nonzero()[0]:
+                since = leased.get(ids[i])
+                if since is not None and since + lease > at and st[i] <= since:
+                    continue
+                leased[ids[i]] = at
+                return ids[i], st[i]
+            return None
+
+        # at equal times a due fallback goes before a new request (kind 1 before 2)
+        events = [(t, 2, m, trip, int(z)) for trip, z, t, m in
+                  zip(reqs["trip_id"], reqs["origin_zone"], reqs["requested_at"], reqs["msg_id"])]
+        heap = events
+        heapq.heapify(heap)
+        while heap:
+            t, kind, m, trip, z = heapq.heappop(heap)
+            if kind == 2:
+                hit = pick(z, np.datetime64(t))
+                if hit is not None:
+                    out.append((trip, hit[0], z, hit[1], t, True))
+                else:
+                    heapq.heappush(heap, (t + fb, 1, m, trip, z))
+            else:
+                for other in proximity.get(z, ()):
+                    hit = pick(other, np.datetime64(t))
+                    if hit is not None:
+                        out.append((trip, hit[0], other, hit[1], t, False))
                         break
-        return pd.DataFrame(out, columns=cols)
+        res = pd.DataFrame(out, columns=cols)
+        res["last_ping"] = pd.to_datetime(res["last_ping"])
+        res["matched_at"] = pd.to_datetime(res["matched_at"])
+        return res
     return step
 
 
 def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame, proximity: DataFrame,
-                   bucket_s: int = LEASE_SECONDS, fallback_s: int = FALLBACK_SECONDS, lease_s: int = LEASE_SECONDS,
-                   stale_s: int = STALE_SECONDS, speed_kmh: float = DISPATCH_SPEED_KMH,
-                   min_eta_s: int = MIN_ETA_SECONDS, chunk_buckets: int = 30) -> DataFrame:
+                   fallback_s: int = FALLBACK_SECONDS, lease_s: int = LEASE_SECONDS, stale_s: int = STALE_SECONDS,
+                   speed_kmh: float = DISPATCH_SPEED_KMH, min_eta_s: int = MIN_ETA_SECONDS,
+                   chunk_s: int = 300) -> DataFrame:
     """One row per request: matched taxi (or nulls), zone it came from, ETA and the SLA flag."""
-    b_us = F.lit(bucket_s * 1_000_000)
-    pool = fleet_pool(positions, bucket_s, stale_s)
+    c_us = F.lit(chunk_s * 1_000_000)
     req = requests.select("trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at", "msg_id",
                           "call_type")
-    # 1. same zone: k-th request of a (zone, bucket) takes the k-th oldest free taxi
-    r1 = req.withColumn("k", F.floor(F.unix_micros("requested_at") / b_us)) \
-            .withColumn("rank", F.row_number().over(Window.partitionBy("origin_zone", "k")
-                                                    .orderBy("requested_at", "msg_id")))
-    p1 = pool.withColumn("rank", F.row_number().over(Window.partitionBy("zone_id", "k")
-                                                     .orderBy("last_ping", "taxi_id")))
-    same = r1.join(p1.withColumnRenamed("zone_id", "origin_zone"), ["origin_zone", "k", "rank"]) \
-             .select("trip_id", "taxi_id", F.col("origin_zone").alias("taxi_zone"), "last_ping", "k")
-    # 2. fallback after the delay, per bucket, over the taxis the same-zone step left free
-    pending = req.join(same.select("trip_id"), "trip_id", "left_anti") \
-                 .withColumn("k", F.floor((F.unix_micros("requested_at") + F.lit(fallback_s * 1_000_000)) / b_us))
-    used = same.select("taxi_id", "k")
-    # only buckets that hold a pending request need their free taxis
-    free = pool.join(used, ["taxi_id", "k"], "left_anti").join(pending.select("k").distinct(), "k", "left_semi")
-    ranked = proximity.select("zone_id", "other_zone_id", "rank").collect()
+    spans = availability(positions, stale_s)
+    # each span joins every chunk whose attempts (request time .. + delay) it can serve
+    first = F.floor((F.unix_micros("start") - F.lit(fallback_s * 1_000_000)) / c_us)
+    last = F.floor(F.unix_micros("end") / c_us)
+    spans_c = spans.select("*", F.explode(F.sequence(first, last)).alias("_c"))
+    reqs_c = req.select("trip_id", "origin_zone", "requested_at", "msg_id",
+                        F.floor(F.unix_micros("requested_at") / c_us).alias("_c"))
+    spans_c = spans_c.join(reqs_c.select("_c").distinct(), "_c", "left_semi")
     order: dict[int, list] = {}
-    for r in sorted(ranked, key=lambda r: (r["zone_id"], r["rank"])):
+    for r in sorted(proximity.select("zone_id", "other_zone_id", "rank").collect(),
+                    key=lambda r: (r["zone_id"], r["rank"])):
         order.setdefault(int(r["zone_id"]), []).append(int(r["other_zone_id"]))
-    # one pandas call walks a chunk of consecutive buckets in order (fewer, larger groups)
-    chunk = F.floor(F.col("k") / F.lit(chunk_buckets))
-    fb = pending.select("k", "trip_id", "origin_zone", "requested_at", "msg_id").withColumn("_c", chunk) \
-        .groupBy("_c").cogroup(
-            free.select("k", "zone_id", "taxi_id", "last_ping").withColumn("_c", chunk).groupBy("_c")) \
-        .applyInPandas(_fallback_step(order), _FALLBACK_SCHEMA)
-    matches = same.drop("k").withColumn("same_zone", F.lit(True)) \
-        .unionByName(fb.withColumn("same_zone", F.lit(False)))
-    # 3. leases: a taxi booked again before its lease ended, without a new ping, loses the later booking
-    m = matches.join(req.select("trip_id", "requested_at"), "trip_id") \
-               .withColumn("matched_at", F.when(F.col("same_zone"), F.col("requested_at"))
-                           .otherwise(F.col("requested_at") + F.expr(f"INTERVAL {fallback_s} SECONDS")))
+    m = reqs_c.groupBy("_c").cogroup(spans_c.groupBy("_c")).applyInPandas(
+        _replay(order, fallback_s, lease_s), _REPLAY_SCHEMA)
+    # leases across chunk edges: a taxi booked again before its lease ended, without a new ping, loses the later booking
     w = Window.partitionBy("taxi_id").orderBy("matched_at", "trip_id")
     m = m.withColumn("_prev", F.lag("matched_at").over(w))
     clash = F.col("_prev").isNotNull() & (F.col("matched_at") < F.col("_prev") + F.expr(f"INTERVAL {lease_s} SECONDS")) \
         & (F.col("last_ping") <= F.col("_prev"))
-    m = m.where(~F.coalesce(clash, F.lit(False))).drop("_prev", "requested_at")
-    # 4. ETA from the taxi's zone centroid to the origin centroid
+    m = m.where(~F.coalesce(clash, F.lit(False))).drop("_prev")
+    # ETA from the taxi's zone centroid to the origin centroid
     cz = zones.select(F.col("zone_id").alias("taxi_zone"), F.col("centroid_lon").alias("t_lon"),
                       F.col("centroid_lat").alias("t_lat"))
     oz = zones.select(F.col("zone_id").alias("origin_zone"), F.col("centroid_lon").alias("o_lon"),

@@ -10,7 +10,7 @@ from cityflow.config import CITY_BOX, LATENESS_SECONDS, MAX_SPEED_KMH, Box
 from cityflow.functions.geo import in_box
 from cityflow.functions.text import clean_text, to_int, to_number
 from cityflow.functions.timefmt import parse_iso_datetime
-from cityflow.operators.ordered import running_aggregate
+from cityflow.operators.ordered import ROWS_PER_BUCKET, running_aggregate
 from cityflow.operators.zones import assign_zone
 
 PING_FIELDS = ["taxi_id", "timestamp", "lat", "lon", "speed", "status", "trip_id"]
@@ -116,7 +116,8 @@ def parse_requests(request_log: DataFrame, default_call_type: str | None = None)
 
 
 def tag_late(events: DataFrame, time_col: str, lateness_s: int = LATENESS_SECONDS, order_col: str = "msg_id",
-             order_source: DataFrame | None = None, counts=None) -> DataFrame:
+             order_source: DataFrame | None = None, counts=None,
+             rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Append watermark and is_late.
 
     watermark = largest `time_col` among earlier rows in `order_col` order,
@@ -125,7 +126,8 @@ def tag_late(events: DataFrame, time_col: str, lateness_s: int = LATENESS_SECOND
     """
     t = F.unix_micros(F.col(time_col))
     x = events.withColumn("_t", t if counts is None else F.when(counts, t))
-    x = running_aggregate(x, order_col, "_t", "_max_before", how="max", order_source=order_source)
+    x = running_aggregate(x, order_col, "_t", "_max_before", how="max", order_source=order_source,
+                          rows_per_bucket=rows_per_bucket)
     wm = F.timestamp_micros(F.col("_max_before") - F.lit(lateness_s * 1_000_000))
     return x.withColumn("watermark", wm) \
             .withColumn("is_late", F.coalesce(F.col(time_col) < F.col("watermark"), F.lit(False))) \

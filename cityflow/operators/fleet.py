@@ -39,11 +39,16 @@ def recent_positions(positions: DataFrame, as_of, seconds: int = 30, zone_id: in
 
 
 def fleet_activity(positions: DataFrame, start, end) -> DataFrame:
-    """Pings and distinct taxis per zone and overall (zone_id null) with start <= event_time <= end."""
+    """Pings and distinct taxis per zone and overall (zone_id null) with start <= event_time <= end.
+
+    The overall row is a global aggregate, so it exists (with zeros) even for an empty range.
+    """
     p = positions.where(F.col("event_time").between(_ts(start), _ts(end)))
-    return p.rollup("zone_id").agg(F.count(F.lit(1)).alias("n_pings"),
-                                   F.count_distinct("taxi_id").alias("n_taxis")) \
-            .select("zone_id", F.col("n_pings").cast("bigint"), F.col("n_taxis").cast("bigint"))
+    per_zone = p.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_pings"), F.count_distinct("taxi_id").alias("n_taxis"))
+    total = p.agg(F.lit(None).cast("int").alias("zone_id"), F.count(F.lit(1)).alias("n_pings"),
+                  F.count_distinct("taxi_id").alias("n_taxis"))
+    return per_zone.unionByName(total) \
+                   .select("zone_id", F.col("n_pings").cast("bigint"), F.col("n_taxis").cast("bigint"))
 
 
 def approx_distinct_taxis(positions: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -11,6 +11,7 @@ serves all destinations of an origin.
 from __future__ import annotations
 
 import heapq
+import math
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,37 +49,55 @@ def _nearest(cands_col: str, lon: str, lat: str) -> F.Column:
 
 
 def snap_to_nodes(points: DataFrame, nodes: DataFrame, lon: str = "lon", lat: str = "lat",
-                  cell: float = SNAP_CELL_DEG, rounds: int = 4) -> DataFrame:
-    """Nearest road node (Euclidean degrees, ties by smallest id) for every point; adds node_id and snap_m.
-
-    Round r searches the 3x3 cell block around the point with cell size
-    cell x 3^r and accepts the best node when it is strictly nearer than one
-    cell (nothing outside the block can then be nearer). Points left after the
-    last round are matched against the whole node table.
+                  cell: float = SNAP_CELL_DEG, rounds: int = 4, prefix: str = "") -> DataFrame:
+    """Nearest road node (Euclidean degrees, ties by smallest id) for every point.
+
+    Adds {prefix}node_id and {prefix}snap_m. Round r probes the 3x3 cell block
+    around the point with cell size cell x 3^r and accepts the best node when
+    it is strictly nearer than one cell (nothing outside the block can then be
+    nearer). Each round is a left join whose key is null for points already
+    resolved, so the rows flow through one chain of broadcast joins without
+    branching. A last round with one cell spanning the whole node extent (the
+    point's cell clamped into it) resolves whatever is left exactly.
     """
-    base_cols = points.columns
-    remaining = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-    done = []
+    ext = nodes.agg(F.min("lon"), F.max("lon"), F.min("lat"), F.max("lat"), F.count(F.lit(1))).first()
+    # every index lists each node at most nine times: broadcast when that bound is small enough
+    small = 9 * ext[4] <= BROADCAST_MAX_ROWS
+
+    def index(size):
+        idx = _node_cell_index(nodes, size)
+        return F.broadcast(idx) if small else idx
+
+    x = points
+    best = F.lit(None)
     size = cell
-    for _ in range(rounds):
-        idx = bounded_broadcast(_node_cell_index(nodes, size))
-        j = remaining.withColumn("_cx", F.floor(F.col(lon) / size)).withColumn("_cy", F.floor(F.col(lat) / size)) \
-                     .join(idx, ["_cx", "_cy"], "left")
-        j = j.withColumn("_best", _nearest("cands", lon, lat))
-        ok = F.col("_best").isNotNull() & (F.col("_best.d2") < F.lit(size * size))
-        done.append(j.where(ok).select(*base_cols, "_best"))
-        remaining = j.where(~F.coalesce(ok, F.lit(False))).select(*base_cols)
+    for r in range(rounds):
+        idx = index(size) \
+            .withColumnRenamed("_cx", f"_cx{r}").withColumnRenamed("_cy", f"_cy{r}").withColumnRenamed("cands", f"_c{r}")
+        todo = best.isNull()
+        x = x.withColumn(f"_cx{r}", F.when(todo, F.floor(F.col(lon) / size))) \
+             .withColumn(f"_cy{r}", F.when(todo, F.floor(F.col(lat) / size))) \
+             .join(idx, [f"_cx{r}", f"_cy{r}"], "left")
+        cand = _nearest(f"_c{r}", lon, lat)
+        ok = cand.isNotNull() & (cand["d2"] < F.lit(size * size))
+        x = x.withColumn(f"_b{r}", F.when(todo & ok, cand)).drop(f"_cx{r}", f"_cy{r}", f"_c{r}")
+        best = F.coalesce(*[F.col(f"_b{i}") for i in range(r + 1)])
         size *= 3
-    everything = nodes.agg(F.collect_list(F.struct("node_id", "lon", "lat")).alias("cands")) \
-                      .withColumn("_k", F.lit(1))
-    last = remaining.withColumn("_k", F.lit(1)).join(F.broadcast(everything), "_k") \
-                    .withColumn("_best", _nearest("cands", lon, lat)).select(*base_cols, "_best")
-    out = done[0]
-    for d in done[1:] + [last]:
-        out = out.unionByName(d)
-    return out.withColumn("node_id", F.col("_best.node_id")) \
-              .withColumn("snap_m", haversine_km(F.col(lon), F.col(lat), F.col("_best.n_lon"),
-                                                 F.col("_best.n_lat")) * 1000.0).drop("_best")
+    if ext[0] is not None:
+        span = max(ext[1] - ext[0], ext[3] - ext[2], cell) * 1.01
+        gx, gy = int(math.floor(ext[0] / span)), int(math.floor(ext[2] / span))
+        idx = index(span).where(
+            (F.col("_cx") == gx) & (F.col("_cy") == gy)).withColumnRenamed("cands", "_call")
+        todo = best.isNull() & F.col(lon).isNotNull() & F.col(lat).isNotNull()
+        x = x.withColumn("_cx", F.when(todo, F.lit(gx))).withColumn("_cy", F.when(todo, F.lit(gy))) \
+             .join(idx, ["_cx", "_cy"], "left")
+        x = x.withColumn("_ball", F.when(todo, _nearest("_call", lon, lat))).drop("_cx", "_cy", "_call")
+        best = F.coalesce(best, F.col("_ball"))
+    x = x.withColumn("_best", best)
+    x = x.withColumn(f"{prefix}node_id", F.col("_best.node_id")) \
+         .withColumn(f"{prefix}snap_m", haversine_km(F.col(lon), F.col(lat), F.col("_best.n_lon"),
+                                                    F.col("_best.n_lat")) * 1000.0)
+    return x.drop("_best", "_ball", *[f"_b{i}" for i in range(rounds)])
 
 
 def shortest_edges(edges: DataFrame) -> DataFrame:
@@ -88,27 +107,44 @@ def shortest_edges(edges: DataFrame) -> DataFrame:
                 .select("src", "dst", "e.edge_key", "e.length_m", "e.geometry")
 
 
+def _path(pred: dict, node: int) -> list:
+    out = [node]
+    while node in pred:
+        node = pred[node]
+        out.append(node)
+    return out[::-1]
+
+
 def dijkstra(adj: dict, origin: int, targets: set) -> dict:
-    """Least-length paths from origin to each target; equal lengths keep the smallest node-id sequence."""
-    best = {origin: (0.0, (origin,))}
-    heap = [(0.0, (origin,))]
+    """Least-length paths from origin to each target; equal lengths keep the smallest node-id sequence.
+
+    Returns {target: (length, path tuple)} for reachable targets. Lengths are
+    positive, so a settled node's path is final; exact ties between two
+    candidate predecessors are broken by comparing their settled paths.
+    """
+    dist = {origin: 0.0}
+    pred: dict = {}
+    heap = [(0.0, origin)]
     settled = set()
     left = set(targets)
     while heap and left:
-        d, path = heapq.heappop(heap)
-        u = path[-1]
-        if u in settled or best.get(u) != (d, path):
+        d, u = heapq.heappop(heap)
+        if u in settled or d > dist[u]:
             continue
         settled.add(u)
         left.discard(u)
         for v, w in adj.get(u, ()):
             if v in settled:
                 continue
-            cand = (d + w, path + (v,))
-            if v not in best or cand < best[v]:
-                best[v] = cand
-                heapq.heappush(heap, cand)
-    return {t: best[t] for t in targets if t in settled}
+            nd = d + w
+            old = dist.get(v)
+            if old is None or nd < old:
+                dist[v] = nd
+                pred[v] = u
+                heapq.heappush(heap, (nd, v))
+            elif nd == old and _path(pred, u) < _path(pred, pred[v]):
+                pred[v] = u
+    return {t: (dist[t], tuple(_path(pred, t))) for t in targets if t in settled}
 
 
 ROUTE_SCHEMA = T.StructType([
@@ -151,7 +187,10 @@ def route_pairs(pairs: DataFrame, edges: DataFrame, max_edges: int = MAX_GRAPH_E
 
     distinct = pairs.select("origin_node", "dest_node").where(
         F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull()).distinct()
-    return distinct.groupBy("origin_node").applyInPandas(solve, ROUTE_SCHEMA)
+    # searches are CPU-bound while their input is tiny: pin the partition count so
+    # adaptive coalescing does not fold all origins into one task
+    n = max(spark.sparkContext.defaultParallelism * 2, 1)
+    return distinct.repartition(n, "origin_node").groupBy("origin_node").applyInPandas(solve, ROUTE_SCHEMA)
 
 
 def route_geometry(routes: DataFrame, nodes: DataFrame, edges: DataFrame, tol: float = 1e-4) -> DataFrame:

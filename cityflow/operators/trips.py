@@ -20,6 +20,17 @@ def distance_band(curated: DataFrame, lo: float = 0.5, hi: float = 20.0) -> Data
     return with_trip_km(curated).where(F.col("distance_km").between(lo, hi)).select("trip_id", "distance_km")
 
 
+def inbound_column(centre_lon: float = CENTRE_LON, centre_lat: float = CENTRE_LAT,
+                   threshold_deg: float = 60.0) -> F.Column:
+    """The inbound flag as one column expression over origin_/dest_ lon and lat."""
+    b_trip = initial_bearing_deg("origin_lon", "origin_lat", "dest_lon", "dest_lat")
+    b_centre = initial_bearing_deg(F.col("origin_lon"), F.col("origin_lat"), F.lit(centre_lon), F.lit(centre_lat))
+    same_end = (F.col("origin_lon") == F.col("dest_lon")) & (F.col("origin_lat") == F.col("dest_lat"))
+    at_centre = (F.col("origin_lon") == centre_lon) & (F.col("origin_lat") == centre_lat)
+    flag = F.when(same_end | at_centre, F.lit(False)).otherwise(angle_between_deg(b_trip, b_centre) < threshold_deg)
+    return F.coalesce(flag, F.lit(False))
+
+
 def inbound_flag(curated: DataFrame, centre_lon: float = CENTRE_LON, centre_lat: float = CENTRE_LAT,
                  threshold_deg: float = 60.0) -> DataFrame:
     """Trip bearing within threshold of the bearing from the origin to the centre."""

@@ -13,6 +13,7 @@ from cityflow.operators import trips as tp
 from cityflow.operators import zones as zn
 from cityflow.operators.districts import assign_district as _assign_district
 from cityflow.plans.history import TripHistory
+from cityflow.session import cut_lineage
 
 
 class CityModel:
@@ -47,26 +48,38 @@ class CityModel:
     def edges(self) -> DataFrame:
         return self.tables("road_edges")
 
+    @cached_property
+    def trips(self) -> DataFrame:
+        """Curated trips with straight km, inbound flag and both ends snapped to road nodes.
+
+        One lineage; it is checkpointed because routes, estimates and the routed
+        table all read it.
+        """
+        c = tp.with_trip_km(self.history.curated_full.drop("pts"))
+        c = c.withColumn("inbound", tp.inbound_column())
+        c = rd.snap_to_nodes(c, self.nodes, "origin_lon", "origin_lat", prefix="origin_")
+        c = rd.snap_to_nodes(c, self.nodes, "dest_lon", "dest_lat", prefix="dest_")
+        return cut_lineage(c)
+
     @cached_property
     def snapped(self) -> DataFrame:
         """(trip_id, end, node_id, snap_m) for both ends of every curated trip."""
-        c = self.curated
-        ends = c.select("trip_id", F.lit("origin").alias("end"), F.col("origin_lon").alias("lon"),
-                        F.col("origin_lat").alias("lat")) \
-                .unionByName(c.select("trip_id", F.lit("dest").alias("end"), F.col("dest_lon").alias("lon"),
-                                      F.col("dest_lat").alias("lat")))
-        return rd.snap_to_nodes(ends, self.nodes).select("trip_id", "end", "node_id", "snap_m")
+        e = F.explode(F.array(
+            F.struct(F.lit("origin").alias("end"), F.col("origin_node_id").alias("node_id"),
+                     F.col("origin_snap_m").alias("snap_m")),
+            F.struct(F.lit("dest").alias("end"), F.col("dest_node_id").alias("node_id"),
+                     F.col("dest_snap_m").alias("snap_m"))))
+        return self.trips.select("trip_id", e.alias("e")).select("trip_id", "e.*")
 
     @cached_property
     def trip_nodes(self) -> DataFrame:
-        s = self.snapped
-        return s.where(F.col("end") == "origin").select("trip_id", F.col("node_id").alias("origin_node")) \
-                .join(s.where(F.col("end") == "dest").select("trip_id", F.col("node_id").alias("dest_node")),
-                      "trip_id")
+        return self.trips.select("trip_id", F.col("origin_node_id").alias("origin_node"),
+                                 F.col("dest_node_id").alias("dest_node"))
 
     @cached_property
     def pair_routes(self) -> DataFrame:
-        return rd.route_pairs(self.trip_nodes, self.edges)
+        """Shortest route per distinct (origin node, dest node); checkpointed as three branches read it."""
+        return cut_lineage(rd.route_pairs(self.trip_nodes, self.edges))
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -76,10 +89,10 @@ class CityModel:
 
     @cached_property
     def estimates(self) -> DataFrame:
-        base = tp.with_trip_km(self.curated).select("trip_id", "start_time", "distance_km")
-        inbound = tp.inbound_flag(self.curated).select("trip_id", "inbound")
-        r = self.routes.select("trip_id", "route_m")
-        return tp.estimate_duration(base.join(inbound, "trip_id", "left").join(r, "trip_id", "left"))
+        t = self.trips.select("trip_id", "start_time", "distance_km", "inbound",
+                              F.col("origin_node_id").alias("origin_node"), F.col("dest_node_id").alias("dest_node"))
+        r = t.join(self.pair_routes.select("origin_node", "dest_node", "route_m"), ["origin_node", "dest_node"], "left")
+        return tp.estimate_duration(r)
 
 
 def zone_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +150,9 @@ def routed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     geo = rd.route_geometry(m.pair_routes, m.nodes, m.edges).select("origin_node", "dest_node", "geometry")
     est = m.estimates
     fare = tp.price_trips(est)
-    c = m.curated.join(m.tables("trip_tracks").select("trip_id", "day_type").distinct(), "trip_id", "left")
-    return c.join(m.routes, "trip_id", "left") \
+    t = m.trips.drop("origin_clamped", "dest_clamped") \
+        .withColumnRenamed("origin_node_id", "origin_node").withColumnRenamed("dest_node_id", "dest_node")
+    return t.join(m.pair_routes, ["origin_node", "dest_node"], "left") \
             .join(geo, ["origin_node", "dest_node"], "left") \
             .join(est.select("trip_id", "km", "routed", "speed_kmh", "duration_s"), "trip_id", "left") \
             .join(fare, "trip_id", "left")

@@ -177,11 +177,12 @@ def recent_positions_now(spark: SparkSession, data_dir: str, as_of=None, seconds
 
 
 def fleet_activity_today(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Pings and distinct taxis per zone and overall from the start of the latest day to now, by default."""
+    """Pings and distinct taxis per zone and overall; by default over the 24 hours before now."""
+    import datetime as _dt
     lp = LivePipeline(spark, data_dir)
     now = lp.as_of()
     end = end if end is not None else now
-    start = start if start is not None else now.replace(hour=0, minute=0, second=0, microsecond=0)
+    start = start if start is not None else now - _dt.timedelta(days=1)
     return fl.fleet_activity(lp.positions, start, end)
 
 

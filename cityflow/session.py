@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,33 +15,29 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
-
-    Raises when it is unset: callers that need to cut lineage must run on a session
-    that names a shared, fault-tolerant folder.
-    """
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir (None when unset)."""
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return d
+    return d or spark.sparkContext.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the session's checkpoint folder (survives executor loss)."""
+    """Reliable checkpoint into the session's shared checkpoint folder, when one is configured.
+
+    Used where one intermediate feeds several branches of a plan: the rows are
+    written once and every branch reads them back, instead of recomputing the
+    lineage per branch. The checkpoint files survive executor loss. Without a
+    configured folder the frame is returned unchanged (correct, recomputed).
+    """
     spark = df.sparkSession
+    d = checkpoint_dir(spark)
+    if not d:
+        return df
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+        spark.sparkContext.setCheckpointDir(d)
     return df.checkpoint(eager=True)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for tables written to cut lineage."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a dimension whose row count is checked first.
 
