@@ -117,17 +117,21 @@ def parse_requests(request_log: DataFrame, default_call_type: str | None = None)
 
 def tag_late(events: DataFrame, time_col: str, lateness_s: int = LATENESS_SECONDS, order_col: str = "msg_id",
              order_source: DataFrame | None = None, counts=None,
-             rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+             rows_per_bucket: int = ROWS_PER_BUCKET, initial_max_us: int | None = None) -> DataFrame:
     """Append watermark and is_late.
 
     watermark = largest `time_col` among earlier rows in `order_col` order,
     minus the lateness (null for the first row); late means strictly before it.
     Only rows where `counts` holds (default: all) move the watermark.
+    `initial_max_us` carries the largest time (epoch microseconds) seen
+    before these rows, as a stream does from one micro-batch to the next.
     """
     t = F.unix_micros(F.col(time_col))
     x = events.withColumn("_t", t if counts is None else F.when(counts, t))
     x = running_aggregate(x, order_col, "_t", "_max_before", how="max", order_source=order_source,
                           rows_per_bucket=rows_per_bucket)
+    if initial_max_us is not None:
+        x = x.withColumn("_max_before", F.greatest(F.col("_max_before"), F.lit(int(initial_max_us))))
     wm = F.timestamp_micros(F.col("_max_before") - F.lit(lateness_s * 1_000_000))
     return x.withColumn("watermark", wm) \
             .withColumn("is_late", F.coalesce(F.col(time_col) < F.col("watermark"), F.lit(False))) \
