@@ -14,13 +14,16 @@ from cityflow.operators.ordered import ROWS_PER_BUCKET, running_aggregate
 from cityflow.operators.zones import assign_zone
 
 PING_FIELDS = ["taxi_id", "timestamp", "lat", "lon", "speed", "status", "trip_id"]
-PING_PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PING_FIELDS])
+# "_bad" receives the raw text of payloads that are not a JSON object (broken JSON, arrays, scalars)
+BAD = "_bad"
+JSON_OPTIONS = {"columnNameOfCorruptRecord": BAD, "mode": "PERMISSIVE"}
+PING_PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PING_FIELDS + [BAD]])
 
 REQUEST_FIELDS = [("trip_id", "tripId"), ("rider_id", "riderId"), ("origin_zone", "originZone"),
                   ("destination_zone", "destinationZone"), ("requested_at", "requestedAt"),
                   ("call_type", "callType")]
 REQUEST_PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for pair in REQUEST_FIELDS for n in pair])
+    [T.StructField(n, T.StringType()) for pair in REQUEST_FIELDS for n in pair] + [T.StructField(BAD, T.StringType())])
 
 PING_COLUMNS = ["msg_id", "taxi_id", "event_time", "lat", "lon", "speed", "status", "trip_id", "reject_reason"]
 REQUEST_COLUMNS = ["msg_id", "trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at",
@@ -42,9 +45,9 @@ def parse_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def _is_object(payload) -> F.Column:
-    """True when the text is a JSON object (arrays, scalars and broken JSON are not)."""
-    return F.json_object_keys(payload).isNotNull()
+def _is_object(parsed: F.Column) -> F.Column:
+    """True when the payload parsed as a JSON object (arrays, scalars, broken or empty text are not)."""
+    return parsed.isNotNull() & parsed[BAD].isNull()
 
 
 def parse_pings(ping_log: DataFrame) -> DataFrame:
@@ -54,13 +57,11 @@ def parse_pings(ping_log: DataFrame) -> DataFrame:
     the contract columns, for the publishing and freshness jobs.
     """
     p = F.col("payload")
-    j = F.from_json(p, PING_PAYLOAD_SCHEMA)
     x = ping_log.select(
         "msg_id", "msg_key", "received_at",
         (p.isNull() | (F.trim(p) == "")).alias("_blank"),
-        _is_object(p).alias("_object"),
-        j.alias("j"),
-    ).select(
+        F.from_json(p, PING_PAYLOAD_SCHEMA, JSON_OPTIONS).alias("j"),
+    ).withColumn("_object", _is_object(F.col("j"))).select(
         "msg_id", "msg_key", "received_at", "_blank", "_object",
         clean_text("j.taxi_id").alias("taxi_id"),
         clean_text("j.timestamp").alias("ts_text"),
@@ -86,9 +87,9 @@ def parse_pings(ping_log: DataFrame) -> DataFrame:
 def parse_requests(request_log: DataFrame, default_call_type: str | None = None) -> DataFrame:
     """Typed ride requests with a reject reason; camelCase names win over snake_case."""
     p = F.col("payload")
-    j = F.from_json(p, REQUEST_PAYLOAD_SCHEMA)
     cols = {snake: F.coalesce(F.col(f"j.{camel}"), F.col(f"j.{snake}")) for snake, camel in REQUEST_FIELDS}
-    x = request_log.select("msg_id", "received_at", _is_object(p).alias("_object"), j.alias("j"))
+    x = request_log.select("msg_id", "received_at", F.from_json(p, REQUEST_PAYLOAD_SCHEMA, JSON_OPTIONS).alias("j")) \
+                   .withColumn("_object", _is_object(F.col("j")))
     call_type = clean_text(cols["call_type"])
     if default_call_type is not None:
         call_type = F.coalesce(call_type, F.lit(default_call_type))

@@ -9,6 +9,7 @@ from cityflow.config import POSITION_TTL_SECONDS
 from cityflow.functions.timefmt import seconds_between_exact
 from cityflow.operators.stats import rank_values
 from cityflow.operators.zones import assign_zone, zone_index
+from cityflow.session import cut_lineage
 
 
 def _ts(value):
@@ -67,8 +68,8 @@ def expire_rows(rows: DataFrame, as_of, ttl_s: int = POSITION_TTL_SECONDS, writt
 
 def freshness_report(positions: DataFrame, max_delay_s: float = 3600.0, target_s: float = 15.0) -> DataFrame:
     """Delay from event time to arrival: mean, max and rank percentiles, against a p95 target."""
-    d = positions.select(seconds_between_exact("event_time", "received_at").alias("delay")) \
-                 .where((F.col("delay") > 0) & (F.col("delay") < max_delay_s))
+    d = cut_lineage(positions.select(seconds_between_exact("event_time", "received_at").alias("delay"))
+                    .where((F.col("delay") > 0) & (F.col("delay") < max_delay_s)))
     basic = d.agg(F.count(F.lit(1)).alias("n"), F.avg("delay").alias("mean_s"), F.max("delay").alias("max_s"),
                   F.lit(1).alias("_k"))
     ranks = rank_values(d, "delay", {"p50_s": 0.50, "p95_s": 0.95, "p99_s": 0.99}).withColumn("_k", F.lit(1))

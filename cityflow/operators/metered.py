@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cityflow.config import METERED_BOX, METERED_GRID, Box
 from cityflow.functions.geo import destination_point
 from cityflow.operators.stats import interpolated_quantiles
+from cityflow.session import cut_lineage
 
 KM_PER_MILE = 1.60934
 METERED_COLUMNS = ["pickup_at", "dropoff_at", "trip_distance", "fare_amount", "passenger_count", "pu_location_id",
@@ -94,9 +95,11 @@ def distribution(df: DataFrame, metric: str, bins: int = 20) -> DataFrame:
 
 def trip_distribution(plausible: DataFrame) -> DataFrame:
     """Distribution rows for trip_km, fare_amount and duration_s."""
+    metrics = ("trip_km", "fare_amount", "duration_s")
+    p = cut_lineage(plausible.select(*metrics))
     out = None
-    for m in ("trip_km", "fare_amount", "duration_s"):
-        d = distribution(plausible, m)
+    for m in metrics:
+        d = distribution(p, m)
         out = d if out is None else out.unionByName(d)
     return out
 

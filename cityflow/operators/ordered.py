@@ -44,10 +44,13 @@ def running_aggregate(df: DataFrame, order_col: str, value_col: str, out_col: st
     bucket = F.when(span > 0, F.least(F.greatest(raw, F.lit(0)), F.col("_nb") - 1)).otherwise(F.lit(0)).cast("long")
     x = df.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k") \
           .withColumn("_bucket", bucket).drop("_k", "_lo", "_hi", "_nb")
-    w_in = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
-    x = x.withColumn("_within", agg(value_col).over(w_in))
-    # one row per bucket: its total, then the combined total of all earlier buckets
-    totals = x.groupBy("_bucket").agg(agg(value_col).alias("_total"))
+    w_order = Window.partitionBy("_bucket").orderBy(order_col)
+    w_in = w_order.rowsBetween(Window.unboundedPreceding, frame_end)
+    w_all = w_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    x = x.withColumn("_within", agg(value_col).over(w_in)).withColumn("_btotal", agg(value_col).over(w_all))
+    # one row per bucket: its total, then the combined total of all earlier buckets; read from the
+    # window's output so both branches share one shuffle of the input
+    totals = x.groupBy("_bucket").agg(F.max("_btotal").alias("_total"))
     w_prev = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select("_bucket", agg("_total").over(w_prev).alias("_before"))
     out = x.join(prefix, "_bucket", "left")
@@ -55,4 +58,4 @@ def running_aggregate(df: DataFrame, order_col: str, value_col: str, out_col: st
         val = F.greatest(F.col("_before"), F.col("_within"))
     else:
         val = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
-    return out.withColumn(out_col, val).drop("_bucket", "_within", "_before")
+    return out.withColumn(out_col, val).drop("_bucket", "_within", "_btotal", "_before")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.operators.ordered import running_aggregate
+from cityflow.session import cut_lineage
 
 
 def cumulative_counts(df: DataFrame, value_col: str, weight_cols: tuple[str, ...] = ("_cnt",)) -> DataFrame:
@@ -27,7 +28,8 @@ def cumulative_counts(df: DataFrame, value_col: str, weight_cols: tuple[str, ...
 
 
 def value_counts(df: DataFrame, value_col: str) -> DataFrame:
-    return df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    """(value, _cnt) per distinct non-null value; checkpointed, as ranks read it several times."""
+    return cut_lineage(df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_cnt")))
 
 
 def rank_values(df: DataFrame, value_col: str, fractions: dict[str, float]) -> DataFrame:
@@ -83,6 +85,7 @@ def ks_two_sample(a: DataFrame, b: DataFrame, value_col: str, alpha: float = 0.0
     counts = va.select("v", F.lit(1).alias("ca"), F.lit(0).alias("cb")) \
                .unionByName(vb.select("v", F.lit(0).alias("ca"), F.lit(1).alias("cb"))) \
                .groupBy("v").agg(F.sum("ca").alias("ca"), F.sum("cb").alias("cb"))
+    counts = cut_lineage(counts)
     tot = counts.agg(F.sum("ca").alias("n_a"), F.sum("cb").alias("n_b"), F.lit(1).alias("_k"))
     cum = cumulative_counts(counts, "v", ("ca", "cb")).withColumn("_k", F.lit(1)) \
         .join(F.broadcast(tot), "_k")
