@@ -145,7 +145,10 @@ def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame,
     for r in sorted(proximity.select("zone_id", "other_zone_id", "rank").collect(),
                     key=lambda r: (r["zone_id"], r["rank"])):
         order.setdefault(int(r["zone_id"]), []).append(int(r["other_zone_id"]))
-    m = reqs_c.groupBy("_c").cogroup(spans_c.groupBy("_c")).applyInPandas(
+    # the replay is CPU-bound while its input is small: pin the partition count so adaptive
+    # coalescing keeps chunks spread over the cluster
+    n = max(requests.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    m = reqs_c.repartition(n, "_c").groupBy("_c").cogroup(spans_c.repartition(n, "_c").groupBy("_c")).applyInPandas(
         _replay(order, fallback_s, lease_s), _REPLAY_SCHEMA)
     # leases across chunk edges: a taxi booked again before its lease ended, without a new ping, loses the later booking
     w = Window.partitionBy("taxi_id").orderBy("matched_at", "trip_id")

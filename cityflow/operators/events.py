@@ -54,7 +54,7 @@ def parse_pings(ping_log: DataFrame) -> DataFrame:
     """Typed pings with a reject reason (null when usable).
 
     Keeps msg_id, msg_key, received_at and the trimmed timestamp text beside
-    the contract columns, for the publishing and freshness jobs.
+    the typed columns, for the publishing and freshness jobs.
     """
     p = F.col("payload")
     x = ping_log.select(

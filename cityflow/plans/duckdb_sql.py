@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state, used to test the Spark versions.
+"""DuckDB SQL for queries whose result plain SQL can state, used to test the Spark versions.
 
 Each constant reads the input tables as views named after them and returns the same columns as its query.
 """
