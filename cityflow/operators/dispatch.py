@@ -128,8 +128,12 @@ def _replay(proximity: dict, fallback_s: int, lease_s: int):
 def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame, proximity: DataFrame,
                    fallback_s: int = FALLBACK_SECONDS, lease_s: int = LEASE_SECONDS, stale_s: int = STALE_SECONDS,
                    speed_kmh: float = DISPATCH_SPEED_KMH, min_eta_s: int = MIN_ETA_SECONDS,
-                   chunk_s: int = 300) -> DataFrame:
-    """One row per request: matched taxi (or nulls), zone it came from, ETA and the SLA flag."""
+                   chunk_s: int = 300, prior: DataFrame | None = None) -> DataFrame:
+    """One row per request: matched taxi (or nulls), zone it came from, ETA and the SLA flag.
+
+    `prior` (trip_id, taxi_id, matched_at, last_ping) holds bookings made earlier, e.g. by previous
+    micro-batches; their leases are honoured by the lease check.
+    """
     c_us = F.lit(chunk_s * 1_000_000)
     req = requests.select("trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at", "msg_id",
                           "call_type")
@@ -151,11 +155,22 @@ def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame,
     m = reqs_c.repartition(n, "_c").groupBy("_c").cogroup(spans_c.repartition(n, "_c").groupBy("_c")).applyInPandas(
         _replay(order, fallback_s, lease_s), _REPLAY_SCHEMA)
     # leases across chunk edges: a taxi booked again before its lease ended, without a new ping, loses the later booking
+    m = m.withColumn("_new", F.lit(True))
+    if prior is not None:
+        m = m.unionByName(prior.select("trip_id", "taxi_id", F.lit(None).cast("int").alias("taxi_zone"), "last_ping",
+                                       "matched_at", F.lit(None).cast("boolean").alias("same_zone"),
+                                       F.lit(False).alias("_new")))
     w = Window.partitionBy("taxi_id").orderBy("matched_at", "trip_id")
-    m = m.withColumn("_prev", F.lag("matched_at").over(w))
-    clash = F.col("_prev").isNotNull() & (F.col("matched_at") < F.col("_prev") + F.expr(f"INTERVAL {lease_s} SECONDS")) \
+    lease = F.expr(f"INTERVAL {lease_s} SECONDS")
+    m = m.withColumn("_prev", F.lag("matched_at").over(w)) \
+         .withColumn("_next", F.lead(F.struct("matched_at", "last_ping", "_new")).over(w))
+    clash = F.col("_prev").isNotNull() & (F.col("matched_at") < F.col("_prev") + lease) \
         & (F.col("last_ping") <= F.col("_prev"))
-    m = m.where(~F.coalesce(clash, F.lit(False))).drop("_prev")
+    # a booking already committed earlier (prior) that falls inside this one's lease wins over it
+    clash_next = F.col("_next").isNotNull() & ~F.col("_next._new") \
+        & (F.col("_next.matched_at") < F.col("matched_at") + lease) & (F.col("_next.last_ping") <= F.col("matched_at"))
+    m = m.where(~F.coalesce(clash, F.lit(False)) & ~F.coalesce(clash_next, F.lit(False)) & F.col("_new")) \
+         .drop("_prev", "_next", "_new")
     # ETA from the taxi's zone centroid to the origin centroid
     cz = zones.select(F.col("zone_id").alias("taxi_zone"), F.col("centroid_lon").alias("t_lon"),
                       F.col("centroid_lat").alias("t_lat"))

@@ -18,7 +18,7 @@ from cityflow.operators import kpis as kp
 from cityflow.operators import tracks as tr
 from cityflow.operators import trips as tp
 from cityflow.operators.zones import containing_zones, load_zones, zone_index
-from cityflow.session import ensure_utc
+from cityflow.session import ensure_utc, spread
 from cityflow.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ class TripHistory:
 
     @cached_property
     def tracks(self) -> DataFrame:
-        return tr.dedup_tracks(self.tables("trip_tracks"))
+        return tr.dedup_tracks(spread(self.tables("trip_tracks")))
 
     @cached_property
     def curated_full(self) -> DataFrame:

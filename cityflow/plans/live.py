@@ -16,7 +16,7 @@ from cityflow.operators import demand as dm
 from cityflow.operators import events as ev
 from cityflow.operators import fleet as fl
 from cityflow.operators.zones import ZONE_CATALOG_COLUMNS, load_zones, zone_index, zone_proximity
-from cityflow.session import cut_lineage, ensure_utc
+from cityflow.session import cut_lineage, ensure_utc, spread
 from cityflow.sources.tables import Tables
 
 POSITION_COLUMNS = ["city", "zone_id", "event_time", "taxi_id", "lat", "lon", "speed", "status"]
@@ -54,7 +54,7 @@ class LivePipeline:
     def parsed_pings(self) -> DataFrame:
         """Parsed pings, written once to the checkpoint folder: the lateness scan, validation and the
         reject counts all read them, and typed rows are far cheaper to re-read than JSON to re-parse."""
-        return cut_lineage(ev.parse_pings(self.ping_log))
+        return cut_lineage(ev.parse_pings(spread(self.ping_log)))
 
     @cached_property
     def late_tagged_pings(self) -> DataFrame:
@@ -81,7 +81,7 @@ class LivePipeline:
 
     @cached_property
     def parsed_requests(self) -> DataFrame:
-        return cut_lineage(ev.parse_requests(self.request_log, self.default_call_type))
+        return cut_lineage(ev.parse_requests(spread(self.request_log), self.default_call_type))
 
     @cached_property
     def valid_requests(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +24,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the session's shared checkpoint folder, when one is configured.
+    """Write the rows once as Parquet into the session's shared checkpoint folder and read them back.
 
     Used where one intermediate feeds several branches of a plan: the rows are
-    written once and every branch reads them back, instead of recomputing the
-    lineage per branch. The checkpoint files survive executor loss. Without a
-    configured folder the frame is returned unchanged (correct, recomputed).
+    computed once and every branch reads the written table instead of
+    recomputing the lineage (a plain RDD checkpoint would compute it twice).
+    The files live in the shared folder, so they survive executor loss.
+    Without a configured folder the frame is returned unchanged (correct, recomputed).
     """
     spark = df.sparkSession
     d = checkpoint_dir(spark)
     if not d:
         return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
-    return df.checkpoint(eager=True)
+    path = f"{d.rstrip('/')}/cityflow-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -46,3 +49,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores before CPU-heavy parsing.
+
+    A large table already scans in many splits and is returned unchanged; a
+    small dense file (one or two row groups) would otherwise parse on a couple
+    of cores while the rest idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

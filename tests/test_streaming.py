@@ -88,3 +88,32 @@ def test_archive_round_trip(spark, sf0001, scratch_dir):
     files = [f for f in os.listdir(os.path.join(out, "log_gps")) if f.endswith(".json.gz")]
     assert len(files) >= spark.read.parquet(f"{sf0001}/ping_log.parquet").count() // 100
     assert SCHEMAS["ping_log"]["payload"].dataType.simpleString() == "string"
+
+
+def test_matcher_stream_books_each_taxi_once_per_lease(spark, sf001, scratch_dir):
+    from cityflow.streaming.matcher import TripMatcherJob, read_outcomes, request_stream
+    live_out = os.path.join(scratch_dir, "live")
+    zones = load_zones(spark.read.parquet(f"{sf001}/zone_rows.parquet"))
+    inbox = os.path.join(scratch_dir, "pings")
+    _drop_chunks(spark, f"{sf001}/ping_log.parquet", inbox, 1, 0, 1)
+    GpsNormalizerJob(spark, zones, live_out).start(read_log_stream(spark, inbox, "ping_log"),
+                                                   os.path.join(scratch_dir, "ck_n"), {"availableNow": True}) \
+        .awaitTermination()
+    req_inbox = os.path.join(scratch_dir, "requests")
+    _drop_chunks(spark, f"{sf001}/request_log.parquet", req_inbox, 3, 0, 3)
+    out = os.path.join(scratch_dir, "matcher")
+    q = TripMatcherJob(spark, zones, live_out, out).start(
+        request_stream(read_log_stream(spark, req_inbox, "request_log", 1)), os.path.join(scratch_dir, "ck_m"),
+        {"availableNow": True})
+    q.awaitTermination()
+    o = read_outcomes(spark, out)
+    assert o.count() == o.select("trip_id").distinct().count() > 0
+    rows = o.where(F.col("taxi_id").isNotNull()).select("taxi_id", "matched_at", "last_ping").collect()
+    by_taxi = {}
+    for r in rows:
+        by_taxi.setdefault(r["taxi_id"], []).append((r["matched_at"], r["last_ping"]))
+    import datetime as dt
+    for lst in by_taxi.values():
+        lst.sort()
+        for (a, _), (b, ping) in zip(lst, lst[1:]):
+            assert b >= a + dt.timedelta(seconds=10) or ping > a
