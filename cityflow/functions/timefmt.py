@@ -42,3 +42,17 @@ def seconds_between(start, end) -> Column:
 def seconds_between_exact(start, end) -> Column:
     """Seconds from start to end as a double, microsecond precision."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
+
+
+def add_calendar(df, ts: str, prefix: str = ""):
+    """Calendar fields of a UTC timestamp column: year_month, year, month, ISO week, week start (Monday),
+    hour, day of week (Sunday = 1), weekend and Friday flags."""
+    t = F.col(ts)
+    dow = F.dayofweek(t)
+    return df.select(
+        "*",
+        F.date_format(t, "yyyy-MM").alias(f"{prefix}year_month"), F.year(t).alias(f"{prefix}year"),
+        F.month(t).alias(f"{prefix}month"), F.weekofyear(t).alias(f"{prefix}iso_week"),
+        week_start(t).alias(f"{prefix}week_start"), F.hour(t).alias(f"{prefix}hour"),
+        dow.alias(f"{prefix}day_of_week"), dow.isin(1, 7).alias(f"{prefix}is_weekend"),
+        (dow == 6).alias(f"{prefix}is_friday"))

@@ -199,3 +199,48 @@ def outcome_counts(outcomes: DataFrame, outcome_col: str = "outcome", names: lis
     return F.broadcast(all_names).join(counts, outcome_col, "left") \
             .select(F.col(outcome_col).alias("outcome"),
                     F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"))
+
+
+# Position messages as published by the normalizer, read back by downstream live jobs. The first
+# usable alias wins for each field.
+POSITION_ALIASES = {
+    "zone_id": ["zoneId", "zone_id", "arrondissement_id"],
+    "event_time_millis": ["eventTimeMillis", "event_time_millis"],
+    "timestamp": ["timestamp"],
+    "taxi_id": ["taxiId", "taxi_id"],
+    "speed": ["speedKmh", "speed_kmh", "speed"],
+    "lat": ["lat"], "lon": ["lon"], "status": ["status"], "city": ["city"],
+}
+POSITION_PAYLOAD_SCHEMA = T.StructType(
+    [T.StructField(a, T.StringType()) for names in POSITION_ALIASES.values() for a in names]
+    + [T.StructField(BAD, T.StringType())])
+
+
+def parse_positions(messages: DataFrame, default_city: str | None = None, value_col: str = "value") -> DataFrame:
+    """Typed positions from JSON position messages (camelCase or snake_case names, numbers as text).
+
+    Event time comes from epoch milliseconds when given, else from the ISO timestamp. Rows missing the
+    zone, time or taxi get reject_reason 'bad_events'; text that is not a JSON object 'parse_errors'.
+    """
+    j = F.from_json(F.col(value_col), POSITION_PAYLOAD_SCHEMA, JSON_OPTIONS)
+    x = messages.withColumn("j", j)
+
+    def first(names, conv):
+        return F.coalesce(*[conv(F.col(f"j.{n}")) for n in names])
+
+    millis = first(POSITION_ALIASES["event_time_millis"], lambda c: F.trim(c).try_cast("long"))
+    event_time = F.coalesce(F.timestamp_millis(millis), parse_iso_datetime(clean_text("j.timestamp")))
+    city = first(POSITION_ALIASES["city"], clean_text)
+    if default_city is not None:
+        city = F.coalesce(city, F.lit(default_city))
+    x = x.select(
+        "*", _is_object(F.col("j")).alias("_object"),
+        city.alias("city"), first(POSITION_ALIASES["zone_id"], to_int).alias("zone_id"),
+        event_time.alias("event_time"), first(POSITION_ALIASES["taxi_id"], clean_text).alias("taxi_id"),
+        to_number("j.lat").alias("lat"), to_number("j.lon").alias("lon"),
+        first(POSITION_ALIASES["speed"], to_number).alias("speed"), clean_text("j.status").alias("status"))
+    reason = (F.when(~F.col("_object"), "parse_errors")
+              .when(F.col("zone_id").isNull() | F.col("event_time").isNull() | F.col("taxi_id").isNull(), "bad_events"))
+    keep = [c for c in messages.columns if c != value_col]
+    return parse_once(x.select(*keep, "city", "zone_id", "event_time", "taxi_id", "lat", "lon", "speed", "status",
+                               reason.alias("reject_reason")))

@@ -66,16 +66,25 @@ def expire_rows(rows: DataFrame, as_of, ttl_s: int = POSITION_TTL_SECONDS, writt
     return rows.where((F.col(written_col) > t - F.expr(f"INTERVAL {int(ttl_s)} SECONDS")) & (F.col(written_col) <= t))
 
 
-def freshness_report(positions: DataFrame, max_delay_s: float = 3600.0, target_s: float = 15.0) -> DataFrame:
-    """Delay from event time to arrival: mean, max and rank percentiles, against a p95 target."""
-    d = cut_lineage(positions.select(seconds_between_exact("event_time", "received_at").alias("delay"))
-                    .where((F.col("delay") > 0) & (F.col("delay") < max_delay_s)))
+def latency_report(df: DataFrame, start_col: str, end_col: str, min_s: float = 0.0, max_s: float | None = None,
+                   target_s: float = 15.0, pct: str = "p95_s") -> DataFrame:
+    """Delays end - start in seconds kept in (min_s, max_s): n, mean, max and rank percentiles p50/p95/p99
+    (value at 0-based index floor(n x p) of the sorted delays); passes when the chosen percentile < target."""
+    d = df.select(seconds_between_exact(start_col, end_col).alias("delay")).where(F.col("delay") > min_s)
+    if max_s is not None:
+        d = d.where(F.col("delay") < max_s)
+    d = cut_lineage(d)
     basic = d.agg(F.count(F.lit(1)).alias("n"), F.avg("delay").alias("mean_s"), F.max("delay").alias("max_s"),
                   F.lit(1).alias("_k"))
     ranks = rank_values(d, "delay", {"p50_s": 0.50, "p95_s": 0.95, "p99_s": 0.99}).withColumn("_k", F.lit(1))
     out = basic.join(ranks, "_k", "left")
     return out.select(F.col("n").cast("bigint"), "mean_s", "max_s", "p50_s", "p95_s", "p99_s",
-                      F.coalesce(F.col("p95_s") < target_s, F.lit(False)).alias("passes"))
+                      F.coalesce(F.col(pct) < target_s, F.lit(False)).alias("passes"))
+
+
+def freshness_report(positions: DataFrame, max_delay_s: float = 3600.0, target_s: float = 15.0) -> DataFrame:
+    """Delay from event time to arrival of stored positions: mean, max and rank percentiles against a p95 target."""
+    return latency_report(positions, "event_time", "received_at", 0.0, max_delay_s, target_s)
 
 
 def anonymization_violations(positions: DataFrame, zones: DataFrame, tol: float = 0.005) -> DataFrame:

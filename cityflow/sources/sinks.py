@@ -57,3 +57,10 @@ def upsert_table(df: DataFrame, path: str, keys: list[str]) -> int:
     v = next_version(df.sparkSession, path)
     write_version(df, path, v)
     return v
+
+
+def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str, key_col: str | None, value_col: str = "value") -> None:
+    """Publish rows (key, JSON value) to a Kafka topic; needs the Spark Kafka connector on the classpath."""
+    key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
+    (df.select(key.alias("key"), F.col(value_col).cast("string").alias("value")).write.format("kafka")
+       .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
