@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityflow.functions.geo import haversine_km
-from cityflow.session import BROADCAST_MAX_ROWS, bounded_broadcast
+from cityflow.session import BROADCAST_MAX_ROWS, bounded_broadcast, cut_lineage
 
 SNAP_CELL_DEG = 0.005
 MAX_GRAPH_EDGES = 5_000_000
@@ -160,12 +160,13 @@ def route_pairs(pairs: DataFrame, edges: DataFrame, max_edges: int = MAX_GRAPH_E
     The reduced graph (one edge per node pair) is a bounded dimension shipped
     to the tasks once as a broadcast variable; its size is checked first.
     Pairs are grouped by origin, so each group holds at most one row per node.
-    Same node at both ends, or no path: nulls.
+    Same node at both ends, or no path: nulls. Above the bound the search runs
+    as distributed frontier relaxation instead (`route_pairs_by_joins`).
     """
     g = shortest_edges(edges).select("src", "dst", "length_m")
     n_edges = g.count()
     if n_edges > max_edges:
-        raise ValueError(f"road graph has {n_edges} edges, above the broadcast bound {max_edges}")
+        return route_pairs_by_joins(pairs, edges)
     adj: dict = {}
     for r in g.toLocalIterator():
         adj.setdefault(int(r["src"]), []).append((int(r["dst"]), float(r["length_m"])))
@@ -216,3 +217,42 @@ def route_geometry(routes: DataFrame, nodes: DataFrame, edges: DataFrame, tol: f
     return g.select("origin_node", "dest_node", geom.alias("geometry")) \
             .join(routes.select("origin_node", "dest_node", "n_nodes"), ["origin_node", "dest_node"]) \
             .select("origin_node", "dest_node", "geometry", F.col("n_nodes").alias("n_segments"))
+
+
+def route_pairs_by_joins(pairs: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """Shortest directed routes by frontier relaxation with joins, for graphs too large to broadcast.
+
+    State holds the best (length, path) per (origin, node); each round extends
+    only the nodes improved in the previous round by one edge and keeps, per
+    (origin, node), the least (length, node sequence). Rounds stop when nothing
+    improves (at most the number of edges on the longest shortest path).
+    """
+    spark = pairs.sparkSession
+    g = shortest_edges(edges).select(F.col("src").alias("node"), F.col("dst").alias("next"), "length_m")
+    want = pairs.select("origin_node", "dest_node").where(
+        F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull()).distinct()
+    state = want.select(F.col("origin_node").alias("origin")).distinct() \
+                .select("origin", F.col("origin").alias("node"), F.lit(0.0).alias("dist"),
+                        F.array(F.col("origin")).alias("path"))
+    state = cut_lineage(state)
+    frontier = state
+    for _ in range(max_rounds):
+        cand = frontier.join(g, "node").select(
+            "origin", F.col("next").alias("node"), (F.col("dist") + F.col("length_m")).alias("dist"),
+            F.concat("path", F.array(F.col("next"))).alias("path"))
+        best = state.unionByName(cand).groupBy("origin", "node").agg(
+            F.min(F.struct("dist", "path")).alias("b")).select("origin", "node", "b.dist", "b.path")
+        best = cut_lineage(best)
+        old = state.select("origin", "node", F.col("dist").alias("_od"), F.col("path").alias("_op"))
+        improved = best.join(old, ["origin", "node"], "left").where(
+            F.col("_od").isNull() | (F.struct("dist", "path") < F.struct("_od", "_op"))).select(*best.columns)
+        state = best
+        frontier = cut_lineage(improved)
+        if frontier.limit(1).count() == 0:
+            break
+    found = state.select(F.col("origin").alias("origin_node"), F.col("node").alias("dest_node"),
+                         F.col("dist").alias("route_m"), F.size("path").cast("int").alias("n_nodes"), "path")
+    out = want.join(found, ["origin_node", "dest_node"], "left")
+    same = F.col("origin_node") == F.col("dest_node")
+    return out.select("origin_node", "dest_node",
+                      *[F.when(~same, F.col(c)).alias(c) for c in ("route_m", "n_nodes", "path")])

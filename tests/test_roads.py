@@ -79,3 +79,16 @@ def test_district_inside_edge_and_nearest(spark):
     assert out["e"] == (2, "nearest") and out["b"][1] == "nearest"
     c = {r["district_id"]: (r["cx"], r["cy"]) for r in with_area_centroid(shapes).collect()}
     assert math.isclose(c[2][0], 2.5) and math.isclose(c[2][1], 0.5)
+
+
+def test_join_relaxation_matches_dijkstra(spark, sf001):
+    m = city.CityModel(spark, sf001)
+    pairs = m.trip_nodes.limit(60)
+    a = {(r["origin_node"], r["dest_node"]): r for r in rd.route_pairs(pairs, m.edges).collect()}
+    b = {(r["origin_node"], r["dest_node"]): r for r in rd.route_pairs(pairs, m.edges, max_edges=0).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert (a[k]["route_m"] is None) == (b[k]["route_m"] is None)
+        if a[k]["route_m"] is not None:
+            assert math.isclose(a[k]["route_m"], b[k]["route_m"], rel_tol=1e-9)
+            assert a[k]["path"] == b[k]["path"]
