@@ -103,3 +103,141 @@ FROM t
 WHERE trip_distance > 0.1 AND fare_amount > 2.5 AND duration_s BETWEEN 60 AND 10800
   AND trip_km / (duration_s / 3600.0) <= 100
 """
+
+
+def _curated_cte() -> str:
+    """Curated trips in SQL: usable lines, one per trip, endpoints mapped into the city frame, zones of both ends."""
+    from cityflow.config import CITY_FRAME as dst
+    from cityflow.config import TRACK_FRAME as src
+
+    def remap(v, smin, sspan, dmin, dspan):
+        rel = f"(({v}) - ({smin!r})) / ({sspan!r})"
+        return f"CASE WHEN {v} IS NULL THEN NULL ELSE ({dmin!r}) + greatest(0.0, least(1.0, {rel})) * ({dspan!r}) END"
+
+    return f"""
+{_ZONES_CTE},
+track_lines AS (
+    SELECT *, TRY_CAST(polyline AS DOUBLE[][]) AS pts FROM trip_tracks
+    WHERE coalesce(NOT missing_data, true) AND polyline IS NOT NULL AND trim(polyline) NOT IN ('', '[]')
+),
+track_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY start_epoch NULLS FIRST,
+               coalesce(len(pts), -1) DESC, polyline NULLS FIRST, call_type NULLS FIRST, origin_call NULLS FIRST,
+               origin_stand NULLS FIRST, taxi_id NULLS FIRST, day_type NULLS FIRST, missing_data NULLS FIRST) AS rn
+    FROM track_lines
+),
+track_ends AS (
+    SELECT trip_id, call_type, taxi_id, to_timestamp(start_epoch) AS start_time,
+           CAST(len(pts) AS INTEGER) AS n_points,
+           pts[1][1] AS o_x, pts[1][2] AS o_y, pts[len(pts)][1] AS d_x, pts[len(pts)][2] AS d_y
+    FROM track_ranked WHERE rn = 1 AND pts IS NOT NULL AND len(pts) > 0
+),
+track_mapped AS (
+    SELECT trip_id, call_type, taxi_id, start_time, strftime(start_time, '%Y-%m') AS year_month, n_points,
+           {remap('o_x', src.lon_min, src.lon_span, dst.lon_min, dst.lon_span)} AS origin_lon,
+           {remap('o_y', src.lat_min, src.lat_span, dst.lat_min, dst.lat_span)} AS origin_lat,
+           {remap('d_x', src.lon_min, src.lon_span, dst.lon_min, dst.lon_span)} AS dest_lon,
+           {remap('d_y', src.lat_min, src.lat_span, dst.lat_min, dst.lat_span)} AS dest_lat
+    FROM track_ends
+),
+origin_hit AS (
+    SELECT t.trip_id, min(c.zone_id) AS zone_id FROM track_mapped t JOIN catalog c
+      ON t.origin_lon BETWEEN c.lon_min AND c.lon_max AND t.origin_lat BETWEEN c.lat_min AND c.lat_max
+    GROUP BY t.trip_id
+),
+dest_hit AS (
+    SELECT t.trip_id, min(c.zone_id) AS zone_id FROM track_mapped t JOIN catalog c
+      ON t.dest_lon BETWEEN c.lon_min AND c.lon_max AND t.dest_lat BETWEEN c.lat_min AND c.lat_max
+    GROUP BY t.trip_id
+),
+curated AS (
+    SELECT t.*, coalesce(o.zone_id, 0) AS origin_zone_id, coalesce(oc.zone_name, 'Out-of-bounds') AS origin_zone_name,
+           coalesce(d.zone_id, 0) AS dest_zone_id, coalesce(dc.zone_name, 'Out-of-bounds') AS dest_zone_name
+    FROM track_mapped t
+    LEFT JOIN origin_hit o ON o.trip_id = t.trip_id LEFT JOIN catalog oc ON oc.zone_id = o.zone_id
+    LEFT JOIN dest_hit d ON d.trip_id = t.trip_id LEFT JOIN catalog dc ON dc.zone_id = d.zone_id
+),
+kpi AS (
+    SELECT trip_id, start_time, n_points, origin_zone_name, CAST(date_trunc('week', start_time) AS DATE) AS week_start,
+           CAST(hour(start_time) AS INTEGER) AS hour, origin_zone_id AS zone_id, dest_zone_id
+    FROM curated
+)"""
+
+
+_CURATED = _curated_cte()
+
+# The curated trip table.
+CURATED_TRIPS_SQL = f"""
+WITH {_CURATED}
+SELECT trip_id, call_type, taxi_id, start_time, year_month, n_points, origin_lon, origin_lat, dest_lon, dest_lat,
+       origin_zone_id, origin_zone_name, dest_zone_id, dest_zone_name
+FROM curated
+"""
+
+# Distinct trips per week and origin zone.
+WEEKLY_TRIPS_PER_ZONE_SQL = f"""
+WITH {_CURATED}
+SELECT week_start, zone_id, origin_zone_name AS zone_name, count(DISTINCT trip_id) AS trips
+FROM kpi WHERE zone_id > 0 GROUP BY week_start, zone_id, origin_zone_name
+"""
+
+# Trip count and mean duration (n_points x 15 s) per week and origin zone.
+WEEKLY_AVG_DURATION_SQL = f"""
+WITH {_CURATED}
+SELECT week_start, zone_id, count(*) AS n_trips, avg(n_points * 15 / 60.0) AS avg_duration_min
+FROM kpi GROUP BY week_start, zone_id
+"""
+
+# Trips per week, hour and zone, with zone 0 as the week-hour total.
+HOURLY_TRIP_COUNTS_SQL = f"""
+WITH {_CURATED}
+SELECT week_start, hour AS hour_of_day, zone_id, count(*) AS trip_count FROM kpi WHERE zone_id > 0
+GROUP BY week_start, hour, zone_id
+UNION ALL
+SELECT week_start, hour, 0, count(*) FROM kpi WHERE zone_id > 0 GROUP BY week_start, hour
+"""
+
+# All-history trips per zone divided by 7.
+NAIVE_DAILY_FORECAST_SQL = f"""
+WITH {_CURATED}
+SELECT zone_id, count(*) AS total_trips, count(*) / 7.0 AS forecast FROM kpi WHERE zone_id > 0 GROUP BY zone_id
+"""
+
+# Origin-destination counts between zoned trips with each pair's share of its origin.
+OD_FLOWS_SQL = f"""
+WITH {_CURATED},
+pairs AS (SELECT zone_id AS origin_zone_id, dest_zone_id, count(*) AS n_trips FROM kpi
+          WHERE zone_id > 0 AND dest_zone_id > 0 GROUP BY zone_id, dest_zone_id)
+SELECT origin_zone_id, dest_zone_id, n_trips, n_trips / sum(n_trips) OVER (PARTITION BY origin_zone_id) AS share,
+       origin_zone_id = dest_zone_id AS is_intra
+FROM pairs
+"""
+
+# Trips for every (weekday Sunday=1, hour), zero-filled.
+WEEKDAY_HOUR_HEATMAP_SQL = f"""
+WITH {_CURATED},
+cells AS (SELECT d AS day_of_week, h AS hour FROM range(1, 8) t(d), range(0, 24) u(h)),
+counts AS (SELECT dayofweek(start_time) + 1 AS day_of_week, hour(start_time) AS hour, count(*) AS trips
+           FROM curated GROUP BY 1, 2)
+SELECT CAST(c.day_of_week AS INTEGER) AS day_of_week, CAST(c.hour AS INTEGER) AS hour,
+       coalesce(n.trips, 0) AS trips
+FROM cells c LEFT JOIN counts n ON n.day_of_week = c.day_of_week AND n.hour = c.hour
+"""
+
+# The three busiest hours per week and zone, ties to the smaller hour.
+PEAK_HOURS_SQL = f"""
+WITH {_CURATED},
+c AS (SELECT week_start, zone_id, hour, count(*) AS trips FROM kpi WHERE zone_id > 0 GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY week_start, zone_id ORDER BY trips DESC, hour) AS rank FROM c)
+SELECT week_start, zone_id, CAST(rank AS INTEGER) AS rank, hour, trips FROM r WHERE rank <= 3
+"""
+
+# Zone-weeks with supply below 2 and more than 50 trips, scored trips - 100 x supply.
+COVERAGE_GAP_SQL = f"""
+WITH {_CURATED},
+w AS (SELECT week_start, zone_id, origin_zone_name AS zone_name, count(DISTINCT trip_id) AS trips
+      FROM kpi WHERE zone_id > 0 GROUP BY 1, 2, 3)
+SELECT w.week_start, w.zone_id, w.zone_name, w.trips, f.supply_level, w.trips - 100 * f.supply_level AS gap_score
+FROM w JOIN zone_facts f ON f.zone_id = w.zone_id
+WHERE f.supply_level IS NOT NULL AND f.supply_level < 2 AND w.trips > 50
+"""
