@@ -241,3 +241,205 @@ SELECT w.week_start, w.zone_id, w.zone_name, w.trips, f.supply_level, w.trips -
 FROM w JOIN zone_facts f ON f.zone_id = w.zone_id
 WHERE f.supply_level IS NOT NULL AND f.supply_level < 2 AND w.trips > 50
 """
+
+
+def _haversine(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    return (f"2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(({lat2}) - ({lat1})) / 2), 2) + "
+            f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians(({lon2}) - ({lon1})) / 2), 2))))")
+
+
+def _points_cte() -> str:
+    """One row per point of every usable, deduplicated track, mapped into the city frame with a clamp flag."""
+    from cityflow.config import CITY_FRAME as dst
+    from cityflow.config import TRACK_FRAME as src
+
+    def axis(v, smin, sspan, dmin, dspan):
+        rel = f"(({v}) - ({smin!r})) / ({sspan!r})"
+        mapped = f"CASE WHEN {v} IS NULL THEN NULL ELSE ({dmin!r}) + greatest(0.0, least(1.0, {rel})) * ({dspan!r}) END"
+        clamp = f"CASE WHEN {v} IS NULL THEN false ELSE {rel} < 0 OR {rel} > 1 END"
+        return mapped, clamp
+
+    x, cx = axis("p[1]", src.lon_min, src.lon_span, dst.lon_min, dst.lon_span)
+    y, cy = axis("p[2]", src.lat_min, src.lat_span, dst.lat_min, dst.lat_span)
+    return f""",
+track_points_raw AS (
+    SELECT trip_id, unnest(pts) AS p, unnest(generate_series(0, len(pts) - 1)) AS point_index
+    FROM track_ranked WHERE rn = 1 AND pts IS NOT NULL
+),
+track_points AS (
+    SELECT trip_id, CAST(point_index AS INTEGER) AS point_index, p[1] AS raw_lon, p[2] AS raw_lat,
+           {x} AS lon, {y} AS lat, ({cx}) OR ({cy}) AS clamped
+    FROM track_points_raw
+)"""
+
+
+_POINTS = _CURATED + _points_cte()
+
+# One line per trip id among usable lines.
+DEDUP_TRIP_TRACKS_SQL = f"""
+WITH {_CURATED}
+SELECT trip_id, call_type, origin_call, origin_stand, taxi_id, start_epoch, day_type, missing_data, polyline
+FROM track_ranked WHERE rn = 1
+"""
+
+# Every track point in the city frame with its clamp flag.
+REMAP_TRACK_POINTS_SQL = f"""
+WITH {_POINTS}
+SELECT trip_id, point_index, raw_lon, raw_lat, lon, lat, clamped FROM track_points
+"""
+
+# Length of every track along its mapped points (segments touching a null coordinate count 0).
+TRACK_LENGTH_SQL = f"""
+WITH {_POINTS},
+seg AS (
+    SELECT trip_id, lon, lat, lag(lon) OVER w AS plon, lag(lat) OVER w AS plat
+    FROM track_points WINDOW w AS (PARTITION BY trip_id ORDER BY point_index)
+)
+SELECT trip_id, CAST(count(*) AS INTEGER) AS n_points,
+       coalesce(sum(CASE WHEN lon IS NULL OR lat IS NULL OR plon IS NULL OR plat IS NULL THEN 0.0
+                    ELSE {_haversine('plon', 'plat', 'lon', 'lat')} END), 0.0) AS length_km
+FROM seg GROUP BY trip_id
+"""
+
+# Points per trip and zone (lowest containing id, 0 if none) with first and last index.
+ASSIGN_ZONE_POINTS_SQL = f"""
+WITH {_POINTS},
+hits AS (
+    SELECT p.trip_id, p.point_index, coalesce(min(c.zone_id), 0) AS zone_id
+    FROM track_points p LEFT JOIN catalog c
+      ON p.lon BETWEEN c.lon_min AND c.lon_max AND p.lat BETWEEN c.lat_min AND c.lat_max
+    WHERE p.lon IS NOT NULL AND p.lat IS NOT NULL
+    GROUP BY p.trip_id, p.point_index
+)
+SELECT trip_id, zone_id, count(*) AS n_points, min(point_index) AS first_index, max(point_index) AS last_index
+FROM hits GROUP BY trip_id, zone_id
+"""
+
+# Every zone containing each curated origin, or -1.
+ALL_CONTAINING_ZONES_SQL = f"""
+WITH {_CURATED}
+SELECT t.trip_id, coalesce(c.zone_id, -1) AS zone_id
+FROM curated t LEFT JOIN catalog c
+  ON t.origin_lon BETWEEN c.lon_min AND c.lon_max AND t.origin_lat BETWEEN c.lat_min AND c.lat_max
+"""
+
+# Curated trips with a straight-line length between 0.5 and 20 km.
+DISTANCE_BAND_FILTER_SQL = f"""
+WITH {_CURATED},
+d AS (SELECT trip_id, {_haversine('origin_lon', 'origin_lat', 'dest_lon', 'dest_lat')} AS distance_km FROM curated)
+SELECT trip_id, distance_km FROM d WHERE distance_km BETWEEN 0.5 AND 20
+"""
+
+# Counts, mean straight-line km and mean duration per call type and overall.
+TRIP_SUMMARY_SQL = f"""
+WITH {_CURATED}
+SELECT call_type, count(*) AS n_trips,
+       avg({_haversine('origin_lon', 'origin_lat', 'dest_lon', 'dest_lat')}) AS mean_km,
+       avg(n_points * 15 / 60.0) AS mean_duration_min
+FROM curated GROUP BY ROLLUP (call_type)
+"""
+
+# Out-of-zone and clamp rates of trip ends with the gate status.
+MAPPING_AUDIT_SQL = f"""
+WITH {_POINTS},
+ends AS (
+    SELECT c.trip_id, c.origin_zone_id, c.dest_zone_id, o.clamped AS oc, d.clamped AS dc
+    FROM curated c
+    JOIN track_points o ON o.trip_id = c.trip_id AND o.point_index = 0
+    JOIN track_points d ON d.trip_id = c.trip_id AND d.point_index = c.n_points - 1
+),
+s AS (
+    SELECT count(*) AS n_trips,
+           CASE WHEN count(*) > 0 THEN avg(CAST(origin_zone_id = 0 AS DOUBLE)) END AS origin_out_of_zone_rate,
+           CASE WHEN count(*) > 0 THEN avg(CAST(dest_zone_id = 0 AS DOUBLE)) END AS dest_out_of_zone_rate,
+           CASE WHEN count(*) > 0 THEN avg(CAST(oc AS DOUBLE)) END AS origin_clamp_rate,
+           CASE WHEN count(*) > 0 THEN avg(CAST(dc AS DOUBLE)) END AS dest_clamp_rate
+    FROM ends
+)
+SELECT *, CASE WHEN n_trips = 0 OR origin_out_of_zone_rate > 0.3 OR dest_out_of_zone_rate > 0.3 THEN 'fail'
+               WHEN origin_clamp_rate > 0.1 OR dest_clamp_rate > 0.1 THEN 'warn' ELSE 'ok' END AS status
+FROM s
+"""
+
+_KPI_LONG = f"""
+{_CURATED},
+weekly AS (SELECT week_start, zone_id, count(DISTINCT trip_id) AS trips FROM kpi WHERE zone_id > 0 GROUP BY 1, 2),
+durations AS (SELECT week_start, zone_id, avg(n_points * 15 / 60.0) AS v FROM kpi GROUP BY 1, 2),
+hours AS (SELECT week_start, zone_id, hour, count(*) AS trips FROM kpi WHERE zone_id > 0 GROUP BY 1, 2, 3),
+peaks AS (SELECT *, row_number() OVER (PARTITION BY week_start, zone_id ORDER BY trips DESC, hour) AS rank FROM hours),
+gaps AS (SELECT w.week_start, w.zone_id, w.trips - 100 * f.supply_level AS v FROM weekly w
+         JOIN zone_facts f ON f.zone_id = w.zone_id
+         WHERE f.supply_level IS NOT NULL AND f.supply_level < 2 AND w.trips > 50),
+long_rows AS (
+    SELECT 'trips_per_zone' AS kpi_name, week_start, zone_id, CAST(trips AS DOUBLE) AS metric_value,
+           'trips_per_zone' AS detail FROM weekly
+    UNION ALL SELECT 'avg_trip_duration', week_start, zone_id, v, 'avg_trip_duration' FROM durations
+    UNION ALL SELECT 'peak_demand_hours', week_start, zone_id, CAST(trips AS DOUBLE),
+                     'rank=' || rank || ',hour=' || hour FROM peaks WHERE rank <= 3
+    UNION ALL SELECT 'coverage_gap', week_start, zone_id, v, 'coverage_gap' FROM gaps
+),
+kpis AS (
+    SELECT 'casablanca' AS city, l.kpi_name, l.week_start, l.zone_id, c.zone_name, l.metric_value, l.detail
+    FROM long_rows l LEFT JOIN catalog c ON c.zone_id = l.zone_id
+)"""
+
+# The long weekly KPI table.
+WEEKLY_KPI_SQL = f"""
+WITH {_KPI_LONG}
+SELECT city, kpi_name, week_start, zone_id, zone_name, metric_value, detail FROM kpis
+"""
+
+# The 16 newest rows of each KPI.
+KPI_BOARD_SQL = f"""
+WITH {_KPI_LONG},
+r AS (SELECT *, row_number() OVER (PARTITION BY kpi_name ORDER BY week_start DESC, zone_id, detail) AS board_rank
+      FROM kpis)
+SELECT kpi_name, CAST(board_rank AS INTEGER) AS board_rank, week_start, zone_id, zone_name, metric_value, detail
+FROM r WHERE board_rank <= 16
+"""
+
+_GRID = f"""
+{_CURATED},
+slot_counts AS (
+    SELECT origin_zone_id AS zone_id, to_timestamp(floor(epoch(start_time) / 1800) * 1800) AS slot_start,
+           count(*) AS trip_count
+    FROM curated WHERE origin_zone_id > 0 GROUP BY 1, 2
+),
+slots AS (
+    SELECT unnest(generate_series(min(slot_start), max(slot_start), INTERVAL 30 MINUTE)) AS slot_start
+    FROM slot_counts HAVING count(*) > 0
+),
+grid AS (
+    SELECT c.zone_id, s.slot_start, coalesce(n.trip_count, 0) AS trip_count
+    FROM catalog c CROSS JOIN slots s
+    LEFT JOIN slot_counts n ON n.zone_id = c.zone_id AND n.slot_start = s.slot_start
+)"""
+
+# Trips per zone and 30-minute slot on the dense grid.
+SLOT_DEMAND_GRID_SQL = f"""
+WITH {_GRID}
+SELECT zone_id, slot_start, trip_count FROM grid
+"""
+
+# One-day and one-week lags and the previous week's mean per zone and slot.
+DEMAND_LAG_FEATURES_SQL = f"""
+WITH {_GRID}
+SELECT zone_id, slot_start,
+       lag(trip_count, 48, 0) OVER w AS demand_lag_1d,
+       lag(trip_count, 336, 0) OVER w AS demand_lag_7d,
+       coalesce(avg(trip_count) OVER (w ROWS BETWEEN 336 PRECEDING AND 1 PRECEDING), 0.0) AS rolling_7d_mean,
+       trip_count
+FROM grid WINDOW w AS (PARTITION BY zone_id ORDER BY slot_start)
+"""
+
+# Places strictly inside each zone and the attractiveness score.
+ZONE_ATTRACTIVENESS_SQL = f"""
+WITH {_ZONES_CTE},
+med AS (SELECT median(CAST(population AS DOUBLE)) AS m FROM zone_facts WHERE population IS NOT NULL),
+pop AS (SELECT c.zone_id, coalesce(CAST(f.population AS DOUBLE), (SELECT m FROM med)) AS population
+        FROM catalog c LEFT JOIN zone_facts f ON f.zone_id = c.zone_id),
+n AS (SELECT c.zone_id, count(p.place_id) AS n_places FROM catalog c LEFT JOIN places p
+        ON p.lon > c.lon_min AND p.lon < c.lon_max AND p.lat > c.lat_min AND p.lat < c.lat_max GROUP BY c.zone_id)
+SELECT pop.zone_id, n.n_places, 0.30 * pop.population + 3 * n.n_places AS score
+FROM pop JOIN n ON n.zone_id = pop.zone_id
+"""
