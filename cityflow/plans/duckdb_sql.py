@@ -443,3 +443,101 @@ n AS (SELECT c.zone_id, count(p.place_id) AS n_places FROM catalog c LEFT JOIN p
 SELECT pop.zone_id, n.n_places, 0.30 * pop.population + 3 * n.n_places AS score
 FROM pop JOIN n ON n.zone_id = pop.zone_id
 """
+
+
+def _bearing(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    y = f"sin(radians(({lon2}) - ({lon1}))) * cos(radians({lat2}))"
+    x = (f"cos(radians({lat1})) * sin(radians({lat2})) - "
+         f"sin(radians({lat1})) * cos(radians({lat2})) * cos(radians(({lon2}) - ({lon1})))")
+    return f"fmod(degrees(atan2({y}, {x})) + 360.0, 360.0)"
+
+
+# Trips heading toward the centre (-7.620, 33.588): bearing within 60 degrees of the bearing to it.
+INBOUND_FLAG_SQL = f"""
+WITH {_CURATED},
+b AS (SELECT trip_id, origin_lon, origin_lat, dest_lon, dest_lat,
+             {_bearing('origin_lon', 'origin_lat', 'dest_lon', 'dest_lat')} AS bearing_deg,
+             {_bearing('origin_lon', 'origin_lat', '-7.62', '33.588')} AS centre_bearing_deg FROM curated)
+SELECT trip_id, bearing_deg, centre_bearing_deg,
+       coalesce(CASE WHEN (origin_lon = dest_lon AND origin_lat = dest_lat) OR (origin_lon = -7.62 AND origin_lat = 33.588)
+                     THEN false
+                     ELSE least(abs(bearing_deg - centre_bearing_deg), 360.0 - abs(bearing_deg - centre_bearing_deg)) < 60
+                END, false) AS inbound
+FROM b
+"""
+
+# Start times moved by 3,652 days with the shifted hour and whether the weekday is kept.
+SHIFT_TRIP_TIMES_SQL = f"""
+WITH {_CURATED}
+SELECT trip_id, start_time, start_time + INTERVAL 3652 DAY AS shifted_time,
+       CAST(hour(start_time + INTERVAL 3652 DAY) AS INTEGER) AS hour,
+       dayofweek(start_time + INTERVAL 3652 DAY) = dayofweek(start_time) AS weekday_kept
+FROM curated
+"""
+
+_FEATURES = f"""
+{_GRID},
+lags AS (
+    SELECT zone_id, slot_start, lag(trip_count, 48, 0) OVER w AS demand_lag_1d,
+           lag(trip_count, 336, 0) OVER w AS demand_lag_7d,
+           coalesce(avg(trip_count) OVER (w ROWS BETWEEN 336 PRECEDING AND 1 PRECEDING), 0.0) AS rolling_7d_mean,
+           trip_count
+    FROM grid WINDOW w AS (PARTITION BY zone_id ORDER BY slot_start)
+),
+med AS (SELECT median(CAST(population AS DOUBLE)) AS m FROM zone_facts WHERE population IS NOT NULL),
+attrs AS (
+    SELECT c.zone_id,
+           coalesce(CAST(f.population AS DOUBLE), (SELECT m FROM med))
+             / greatest((c.lon_max - c.lon_min) * 111.32 * cos(radians((c.lat_min + c.lat_max) / 2))
+                        * (c.lat_max - c.lat_min) * 111.32, 0.01) AS density,
+           CAST(c.zone_id > 5 AND c.zone_id <= 10 AS INTEGER) AS zone_type_residential,
+           CAST(c.zone_id <= 5 AS INTEGER) AS zone_type_commercial,
+           CAST(c.zone_id > 10 AS INTEGER) AS zone_type_transit_hub
+    FROM catalog c LEFT JOIN zone_facts f ON f.zone_id = c.zone_id
+),
+weather AS (
+    SELECT DISTINCT obs_time, coalesce(precipitation > 0, false) AS is_raining,
+           CASE WHEN temperature_2m < 15 THEN 0 WHEN temperature_2m > 28 THEN 2 ELSE 1 END AS temperature_bucket
+    FROM weather_hourly
+),
+features AS (
+    SELECT l.zone_id, CAST(coalesce(CAST(floor(a.density) AS INTEGER), 5000) AS INTEGER) AS zone_population_density,
+           coalesce(a.zone_type_residential, 0) AS zone_type_residential,
+           coalesce(a.zone_type_commercial, 0) AS zone_type_commercial,
+           coalesce(a.zone_type_transit_hub, 0) AS zone_type_transit_hub,
+           l.slot_start, CAST(hour(l.slot_start) AS INTEGER) AS hour_of_day,
+           CAST(dayofweek(l.slot_start) + 1 AS INTEGER) AS day_of_week,
+           dayofweek(l.slot_start) IN (0, 6) AS is_weekend, dayofweek(l.slot_start) = 5 AS is_friday,
+           coalesce(w.is_raining, false) AS is_raining, CAST(coalesce(w.temperature_bucket, 1) AS INTEGER) AS temperature_bucket,
+           l.demand_lag_1d, l.demand_lag_7d, l.rolling_7d_mean, l.trip_count
+    FROM lags l LEFT JOIN attrs a ON a.zone_id = l.zone_id
+    LEFT JOIN weather w ON w.obs_time = date_trunc('hour', l.slot_start)
+)"""
+
+# The zone x 30-minute feature table.
+DEMAND_FEATURES_SQL = f"""
+WITH {_FEATURES}
+SELECT * FROM features
+"""
+
+# Train / test tag of every feature row at 2014-05-01.
+TIME_SPLIT_SQL = f"""
+WITH {_FEATURES}
+SELECT zone_id, slot_start, CASE WHEN slot_start < TIMESTAMPTZ '2014-05-01 00:00:00+00' THEN 'train' ELSE 'test' END AS split
+FROM features
+"""
+
+# Nearest road node (Euclidean degrees, ties by smallest id) of both ends of every curated trip.
+SNAP_TO_ROAD_NODES_SQL = f"""
+WITH {_CURATED},
+ends AS (SELECT trip_id, 'origin' AS "end", origin_lon AS lon, origin_lat AS lat FROM curated
+         UNION ALL SELECT trip_id, 'dest', dest_lon, dest_lat FROM curated),
+ranked AS (
+    SELECT e.trip_id, e."end", n.node_id, e.lon, e.lat, n.lon AS n_lon, n.lat AS n_lat,
+           row_number() OVER (PARTITION BY e.trip_id, e."end"
+                              ORDER BY pow(n.lon - e.lon, 2) + pow(n.lat - e.lat, 2), n.node_id) AS rn
+    FROM ends e CROSS JOIN road_nodes n
+)
+SELECT trip_id, "end", node_id, {_haversine('lon', 'lat', 'n_lon', 'n_lat')} * 1000.0 AS snap_m
+FROM ranked WHERE rn = 1
+"""
