@@ -18,7 +18,7 @@ from cityflow.operators import kpis as kp
 from cityflow.operators import tracks as tr
 from cityflow.operators import trips as tp
 from cityflow.operators.zones import containing_zones, load_zones, zone_index
-from cityflow.session import ensure_utc, spread
+from cityflow.session import cut_lineage, ensure_utc, spread
 from cityflow.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,8 @@ class TripHistory:
 
     @cached_property
     def kpi_base(self) -> DataFrame:
-        return kp.kpi_base(self.curated)
+        """Seven narrow columns per trip, written once: the weekly KPIs read it in several branches."""
+        return cut_lineage(kp.kpi_base(self.curated))
 
     @cached_property
     def weekly_trips(self) -> DataFrame:
