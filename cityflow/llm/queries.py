@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cityflow.llm import language, packing, quality, topk, webpages
+from cityflow.llm import language, packing, pieces, privacy, quality, topk, toxicity, webpages
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,3 +42,24 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return webpages.extract_main_text(read(spark, data_dir, "pages"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the pattern spans, and all spans."""
+    found = privacy.find_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(privacy.spans_text(F.col("base")), 256).alias("base_sha256"),
+                        privacy.spans_text(F.concat("base", "revealing")).alias("spans"))
+
+
+def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected toxicity grade of every document, learned from the labelled ones that are not held out."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    learn = labels.filter(~language.held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    labelled = docs.select("doc_id", "text").join(learn, "doc_id").withColumnRenamed("doc_id", "id")
+    return toxicity.score_severity(docs, toxicity.fit_severity(labelled))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, with the outcome of decoding them again."""
+    return pieces.encode_texts(read(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
