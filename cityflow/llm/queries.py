@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityflow.llm import language, packing, pieces, privacy, quality, topk, toxicity, webpages
+from cityflow.llm import duplicates, language, packing, pieces, privacy, quality, topk, toxicity, webpages
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -63,3 +63,8 @@ def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, with the outcome of decoding them again."""
     return pieces.encode_texts(read(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near duplicates of every document, on two-word shingles."""
+    return duplicates.link_near_duplicates(read(spark, data_dir, "documents"), words=2)
