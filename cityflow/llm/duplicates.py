@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityflow.llm.components import connected_components
@@ -74,7 +74,7 @@ def _key(hashes: np.ndarray) -> bytes:
 
 
 def _signed(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, key of the shingle set, bands and two words of signature bits."""
+    """doc_id, mark, n_shingles, key of the shingle set, bands and two words of signature bits."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -87,15 +87,15 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
                     bands = mix(bands ^ minima[:, i::ROWS])
                 bits = np.packbits(mix(minima) & np.uint64(1), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                    [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([_key(s) for s in sets], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32)),
                                               pa.array(bands.view(np.int64).ravel())),
                      pa.array(bits[:, 0]), pa.array(bits[:, 1])],
-                    ["doc_id", "n_shingles", "key", "bands", "bits0", "bits1"])
+                    ["doc_id", "mark", "n_shingles", "key", "bands", "bits0", "bits1"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, key binary, bands array<long>, bits0 long, bits1 long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).mapInArrow(
+        sign, "doc_id long, mark long, n_shingles long, key binary, bands array<long>, bits0 long, bits1 long")
 
 
 def _full_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
@@ -144,7 +144,7 @@ def _possible(left: str, right: str, percent: int) -> Column:
 
 
 def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every document.
+    """doc_id, n_shingles, component_id, kept and mark (a hash of the text) for every document.
 
     Documents are linked where their sets of `words`-word shingles overlap in at
     least `percent` of their union; component_id is the smallest id reachable,
@@ -193,8 +193,25 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         "root", F.coalesce("root", "node")).join(second, "root", "left").withColumn("root", F.coalesce("top", "root"))
     smallest = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     found = rooted.join(smallest, "root").select("key", "component_id")
-    result = signed.select("doc_id", "n_shingles", "key").join(found, "key", "left").select(
-        "doc_id", "n_shingles",
+    result = signed.select("doc_id", "mark", "n_shingles", "key").join(found, "key", "left").select(
+        "doc_id", "mark", "n_shingles",
         F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
         .otherwise(F.col("doc_id")).alias("component_id"))
     return work.finish(result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """docs with one row of every component: the smallest id, and of rows that repeat it the least text hash.
+
+    Rows without an id or without a word all stay.
+    """
+    linked = link_near_duplicates(docs, words, percent)
+    free = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
+    chosen = linked.filter(~free).groupBy("component_id").agg(F.min(F.struct("doc_id", "mark")).alias("c")).select(
+        F.col("c.doc_id").alias("_id"), F.col("c.mark").alias("_mark"), F.lit(True).alias("_linked")).unionByName(
+        linked.filter(free).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), F.lit(False).alias("_linked"))
+        .distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_mark"))
+    copy = Window.partitionBy("_id", "_mark").orderBy(F.lit(0))
+    return docs.join(chosen, same).withColumn("_copy", F.row_number().over(copy)).filter(
+        "_copy = 1 or not _linked").select(*[F.col(f"`{c}`") for c in docs.columns])

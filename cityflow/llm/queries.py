@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityflow.llm import duplicates, language, packing, pieces, privacy, quality, topk, toxicity, webpages
+from cityflow.llm import duplicates, language, packing, pieces, privacy, quality, repeats, topk, toxicity, webpages
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -67,4 +67,13 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near duplicates of every document, on two-word shingles."""
-    return duplicates.link_near_duplicates(read(spark, data_dir, "documents"), words=2)
+    return duplicates.link_near_duplicates(read(spark, data_dir, "documents"), words=2).drop("mark")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when 100-byte strings that occur earlier are removed."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
+    return repeats.remove_repeats(docs).select(
+        "doc_id", (F.octet_length("kept") + length).cast("long").alias("n_bytes"), length.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
