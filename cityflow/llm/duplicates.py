@@ -4,10 +4,10 @@ Texts with the same shingle set are one class. Each class has a signature by
 one-permutation hashing: one hash value per shingle, the least value in each of
 128 bins, and empty bins filled from others by a fixed random order (optimal
 densification). Bands of the signature are buckets. In every bucket the members
-are compared with its centre only, a star instead of all pairs, and links are
-confirmed on the full sets. What the stars leave apart is settled afterwards:
-members of one bucket that still lie in different components are compared with
-each other, so no link is lost to the choice of centres.
+are compared with one centre only, the class that meets most others: a star
+instead of all pairs. Links are confirmed on the full sets. Where the
+members of a bucket still lie in different components, all of them are compared
+in blocks, so no link is lost to the choice of centres.
 """
 
 from __future__ import annotations
@@ -28,9 +28,11 @@ BINS = 128
 # Rows per band: a pair with similarity 0.8 misses all 32 bands with a chance of 5 in 10^8.
 ROWS = 4
 # A pair of large sets with similarity 0.8 differs in 13 of 128 signature bits, give or take 3.4.
-MAX_BITS_APART = 36
+MAX_BITS_APART = 30
 LARGE_SET = 256
 BROADCAST_IDS = 1_000_000
+# Members of a bucket compared at a time when its components are settled.
+BLOCK = 400
 
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
@@ -143,6 +145,82 @@ def _possible(left: str, right: str, percent: int) -> Column:
     return (100 * F.least(*n) >= percent * F.greatest(*n)) & ((F.least(*n) < LARGE_SET) | (apart <= MAX_BITS_APART))
 
 
+def _star_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Possible pairs (a > b) of every class with the centre of its bucket, the class that meets most others."""
+    centre = F.max(F.struct("met", "node"))["node"]
+    right = shared.join(shared.groupBy("bucket").agg(centre.alias("node")), ["bucket", "node"])
+    return shared.alias("l").join(right.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (
+        F.col("l.node") != F.col("r.node")) & _possible("l", "r", percent)).select(
+        F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
+
+
+def _overlaps(hashes: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all pairwise intersections, by matrix products over the shared hashes, a slice at a time."""
+    sizes = np.array([len(h) for h in hashes])
+    owner, joined = np.repeat(np.arange(len(hashes)), sizes), np.concatenate(hashes)
+    order = np.argsort(joined, kind="stable")
+    owner, joined = owner[order], joined[order]
+    new = np.concatenate(([True], joined[1:] != joined[:-1]))[:len(joined)]
+    column = np.cumsum(new) - 1
+    several = np.bincount(column, minlength=1) > 1
+    keep = several[column] if len(column) else column.astype(bool)
+    owner, column = owner[keep], (np.cumsum(several) - 1)[column[keep]]
+    both = np.zeros((len(hashes), len(hashes)), np.float32)
+    for at in range(0, int(several.sum()), 8192):
+        inside = slice(*np.searchsorted(column, (at, at + 8192)))
+        marks = np.zeros((len(hashes), 8192), np.float32)
+        marks[owner[inside], column[inside] - at] = 1
+        both += marks @ marks.T
+    return both
+
+
+def _pairs_apart(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a > b) of similar classes that share a bucket but lie in different components.
+
+    All members of a bucket are compared, in blocks, and only similar pairs become rows. A bucket beyond
+    BLOCK members is dealt to one group for every two of its blocks.
+    """
+    blocks = placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    rows = placed.join(blocks, "bucket").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "node", "root")
+
+    def settle(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        node, root = rows["node"].to_numpy(), rows["root"].to_numpy()
+        if len(node) < 2 or (root == root[0]).all():
+            return node[:0], node[:0]
+        hashes = [np.frombuffer(h, np.uint64) for h in rows["hashes"].to_pylist()]
+        both, sizes = _overlaps(hashes), np.array([len(h) for h in hashes])
+        similar = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        return tuple(node[i] for i in np.nonzero(similar & (root[:, None] != root) & (node[:, None] > node)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in _ended(batches):
+            table = held if batch is None else pa.Table.from_batches([batch])
+            if batch is not None and held is not None:
+                table = pa.concat_tables([held, table])
+            if table is None or not len(table):
+                continue
+            part = table["part"].to_numpy()
+            cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), *([len(part)] if batch is None else [])]
+            found = [settle(table.slice(x, y - x)) for x, y in zip(cuts, cuts[1:])]
+            held = table.slice(cuts[-1])
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([f[i] for f in found])) for i in (0, 1)], ["a", "b"])
+
+    return rows.join(sets, "node").select("part", "node", "root", "hashes").repartition("part").sortWithinPartitions(
+        "part").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    """The batches, then None."""
+    yield from batches
+    yield None
+
+
 def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id, kept and mark (a hash of the text) for every document.
 
@@ -163,34 +241,25 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sketch = classes.select("node", "n_shingles", "bits0", "bits1")
     members = classes.select("node", F.explode("bands").alias("bucket"))
 
-    centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    stars = members.join(centres, "bucket").filter("node <> centre").select("node", "centre").distinct()
-    stars = work.save(
-        stars.join(sketch.alias("l"), F.col("l.node") == stars["node"]).join(
-            sketch.alias("r"), F.col("r.node") == F.col("centre")).filter(_possible("l", "r", percent))
-        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")), "stars")
-    tested = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = work.save(_full_sets(docs, classes.join(tested, "node"), words), "sets")
-    links = _confirmed(stars, sets, percent)
-    first = work.save(connected_components(links, work, "first"), "roots")
-
-    # Buckets that still hold several components: compare across them.
-    placed = members.join(first, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = members.join(sizes, "bucket")
+    # The original of many edited copies meets most of them, while two copies may be too far apart.
+    met = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    shared = work.save(shared.join(met, "node").join(sketch, "node").drop("n"), "shared")
+    sets = work.save(_full_sets(docs, classes.join(met, "node", "left_semi"), words), "sets")
+
+    links = _confirmed(work.save(_star_pairs(shared, percent), "stars"), sets, percent)
+    first = connected_components(links, work, "first")
+    placed = work.save(shared.select("bucket", "node").join(first, "node", "left").withColumn(
+        "root", F.coalesce("root", "node")), "placed")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    apart = work.save(placed.join(mixed.select("bucket"), "bucket").join(sketch, "node"), "apart")
-    left, right = apart.alias("l"), apart.alias("r")
-    pairs = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.node") > F.col("r.node"))
-                      & (F.col("l.root") != F.col("r.root")) & _possible("l", "r", percent)).select(
-        F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.root").alias("ra"), F.col("r.root").alias("rb"))
-    pairs = work.save(pairs.distinct().join(stars, ["a", "b"], "left_anti"), "pairs")
-    more = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(tested, "node", "left_anti")
-    sets = sets.unionByName(work.save(_full_sets(docs, classes.join(more, "node"), words), "more_sets"))
-    late = _confirmed(pairs.select("a", "b"), sets, percent).join(pairs, ["a", "b"]).select(
-        F.col("ra").alias("a"), F.col("rb").alias("b"))
-    second = connected_components(late, work, "second").select(F.col("node").alias("root"), F.col("root").alias("top"))
-
-    rooted = classes.select("key", "node", "least_id").join(first, "node", "left").withColumn(
-        "root", F.coalesce("root", "node")).join(second, "root", "left").withColumn("root", F.coalesce("top", "root"))
+    late = work.save(_pairs_apart(placed.join(mixed.select("bucket"), "bucket"), sets, percent), "late")
+    roots = placed.select("node", "root").distinct()
+    second = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(late),
+                                  work, "second")
+
+    rooted = classes.select("key", "node", "least_id").join(second, "node", "left").withColumn(
+        "root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     found = rooted.join(smallest, "root").select("key", "component_id")
     result = signed.select("doc_id", "mark", "n_shingles", "key").join(found, "key", "left").select(

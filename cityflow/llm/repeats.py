@@ -27,7 +27,7 @@ from cityflow.llm.workspace import Workspace, bounded_text_batches
 LENGTH = 100
 ANCHOR = 32
 # Bytes of text hashed at a time; places within them take 24 bits.
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 # A segment's place: start (31 bits), anchor and last string from there (7 bits each), text mark (18 bits).
 _MARK_BITS = 18
 
@@ -233,7 +233,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = table if held is None else pa.concat_tables([held, table])
         anchor = table.column(0).to_numpy()
         cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
-        if cut > 20_000:
+        if cut > 8_000:
             yield settle(table.slice(0, cut))
             table = table.slice(cut)
         held = table
