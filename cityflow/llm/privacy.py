@@ -25,7 +25,7 @@ PATTERNS = {
 }
 # A text without this character holds none of the kind.
 _NEEDED = {"email": "@", "phone": "+"}
-_IP_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 # Whole words within this many characters of a protected value are its context.
 CONTEXT_CHARS = 60
