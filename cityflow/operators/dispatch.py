@@ -6,8 +6,7 @@ choices), so it is replayed in event-time order -- but per time chunk, not per
 city history, to stay distributed:
 
 1. Availability: each position holds from its event time until the taxi's
-   next ping (at most `stale_s` later); spans whose status is 'available'
-   are the supply.
+   next ping; spans whose status is 'available' are the supply.
 2. Replay: requests are grouped by chunk of request time (`chunk_s`); each
    group receives its requests and the availability spans overlapping the
    chunk and replays them in time order: a request takes the free taxi of its
@@ -32,31 +31,35 @@ from pyspark.sql import types as T
 from cityflow.config import (DISPATCH_FARE, DISPATCH_SPEED_KMH, FALLBACK_SECONDS, LEASE_SECONDS, MIN_ETA_SECONDS)
 from cityflow.functions.geo import haversine_km
 
+# How far back a streaming matcher looks for positions.
 STALE_SECONDS = 300
 
 
-def next_within(df: DataFrame, key: str, ts_col: str, horizon_s: int, tie_col: str, out_col: str = "next_ts") -> DataFrame:
-    """Next `ts_col` of the same key, exact whenever it lies within horizon_s (spread over key x time buckets)."""
-    bucket_us = horizon_s * 1_000_000
-    x = df.withColumn("_b", F.floor(F.unix_micros(ts_col) / F.lit(bucket_us)))
-    w = Window.partitionBy(key, "_b").orderBy(ts_col, tie_col)
-    x = x.withColumn("_lead", F.lead(ts_col).over(w))
-    first = x.groupBy(key, "_b").agg(F.min(ts_col).alias("_first")).withColumn("_b", F.col("_b") - 1)
-    x = x.join(first, [key, "_b"], "left")
-    return x.withColumn(out_col, F.coalesce("_lead", "_first")).drop("_b", "_lead", "_first")
+def next_time(df: DataFrame, key: str, ts_col: str, tie_col: str, bucket_s: int = 3600, out_col: str = "next_ts") -> DataFrame:
+    """Next `ts_col` of the same key, spread over key x time buckets so that a busy key is many groups.
+
+    The last row of a bucket takes the first time of the key's next bucket that has rows.
+    """
+    x = df.withColumn("_b", F.floor(F.unix_micros(ts_col) / F.lit(bucket_s * 1_000_000)))
+    x = x.withColumn("_lead", F.lead(ts_col).over(Window.partitionBy(key, "_b").orderBy(ts_col, tie_col)))
+    first = x.groupBy(key, "_b").agg(F.min(ts_col).alias("_first"))
+    after = first.select(key, "_b", F.lead("_first").over(Window.partitionBy(key).orderBy("_b")).alias("_after"))
+    return x.join(after, [key, "_b"]).withColumn(out_col, F.coalesce("_lead", "_after")).drop("_b", "_lead", "_after")
 
 
-def availability(positions: DataFrame, stale_s: int = STALE_SECONDS) -> DataFrame:
+def availability(positions: DataFrame, stale_s: int | None = None) -> DataFrame:
     """(taxi_id, zone_id, start, end): spans during which a taxi's latest position is 'available'.
 
-    A position holds from its event time until the taxi's next ping, at most stale_s later.
+    A position holds from its event time until the taxi's next ping (end null: no later ping), with
+    stale_s at most that many seconds.
     """
     p = positions.select("taxi_id", "zone_id", "event_time", "status")
-    p = next_within(p, "taxi_id", "event_time", stale_s, "zone_id")
-    cap = F.col("event_time") + F.expr(f"INTERVAL {int(stale_s)} SECONDS")
-    end = F.coalesce(F.least("next_ts", cap), cap)
-    return p.where(F.lower("status") == "available").select(
-        "taxi_id", "zone_id", F.col("event_time").alias("start"), end.alias("end")).where(F.col("end") > F.col("start"))
+    end = F.col("next_ts")
+    if stale_s is not None:
+        end = F.least(end, F.col("event_time") + F.expr(f"INTERVAL {int(stale_s)} SECONDS"))
+    return next_time(p, "taxi_id", "event_time", "zone_id").where(F.lower("status") == "available").select(
+        "taxi_id", "zone_id", F.col("event_time").alias("start"), end.alias("end")).where(
+        F.col("end").isNull() | (F.col("end") > F.col("start")))
 
 
 MATCH_COLUMNS = ["trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at", "msg_id", "taxi_id",
@@ -78,25 +81,33 @@ def _replay(proximity: dict, fallback_s: int, lease_s: int):
     def step(reqs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
         if reqs.empty:
             return pd.DataFrame([], columns=cols)
-        zones = {}
+        waiting = {}  # by zone, spans that have not begun, the next one last
         for z, g in spans.groupby("zone_id"):
-            g = g.sort_values(["start", "taxi_id"])
-            zones[int(z)] = (g["taxi_id"].to_numpy(), g["start"].to_numpy(), g["end"].to_numpy())
-        leased: dict = {}
-        pending = []
+            g = g.sort_values(["start", "taxi_id"], ascending=False)
+            waiting[int(z)] = list(zip(g["start"].to_numpy(), g["taxi_id"], g["end"].fillna(pd.Timestamp.max).to_numpy()))
+        free: dict = {z: [] for z in waiting}    # begun, the oldest ping first
+        leased: dict = {z: [] for z in waiting}  # begun, but the taxi is booked until the time in front
+        booked: dict = {}
         out = []
 
         def pick(z, at):
-            if z not in zones:
+            """The free taxi of the zone with the oldest last ping; `at` never goes back."""
+            if z not in waiting:
                 return None
-            ids, st, en = zones[z]
-            live = (st <= at) & (en > at)
-            for i in live.nonzero()[0]:
-                since = leased.get(ids[i])
-                if since is not None and since + lease > at and st[i] <= since:
-                    continue
-                leased[ids[i]] = at
-                return ids[i], st[i]
+            while waiting[z] and waiting[z][-1][0] <= at:
+                heapq.heappush(free[z], waiting[z].pop())
+            while leased[z] and leased[z][0][0] <= at:
+                heapq.heappush(free[z], heapq.heappop(leased[z])[1])
+            while free[z]:
+                span = free[z][0]
+                since = booked.get(span[1])
+                if span[2] <= at:
+                    heapq.heappop(free[z])
+                elif since is not None and since + lease > at and span[0] <= since:
+                    heapq.heappush(leased[z], (since + lease, heapq.heappop(free[z])))
+                else:
+                    booked[span[1]] = at
+                    return span[1], span[0]
             return None
 
         # at equal times a due fallback goes before a new request (kind 1 before 2)
@@ -126,9 +137,9 @@ def _replay(proximity: dict, fallback_s: int, lease_s: int):
 
 
 def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame, proximity: DataFrame,
-                   fallback_s: int = FALLBACK_SECONDS, lease_s: int = LEASE_SECONDS, stale_s: int = STALE_SECONDS,
+                   fallback_s: int = FALLBACK_SECONDS, lease_s: int = LEASE_SECONDS, stale_s: int | None = None,
                    speed_kmh: float = DISPATCH_SPEED_KMH, min_eta_s: int = MIN_ETA_SECONDS,
-                   chunk_s: int = 300, prior: DataFrame | None = None) -> DataFrame:
+                   chunk_s: int = 86_400, prior: DataFrame | None = None) -> DataFrame:
     """One row per request: matched taxi (or nulls), zone it came from, ETA and the SLA flag.
 
     `prior` (trip_id, taxi_id, matched_at, last_ping) holds bookings made earlier, e.g. by previous
@@ -140,8 +151,10 @@ def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame,
     spans = availability(positions, stale_s)
     # each span joins every chunk whose attempts (request time .. + delay) it can serve
     first = F.floor((F.unix_micros("start") - F.lit(fallback_s * 1_000_000)) / c_us)
-    last = F.floor(F.unix_micros("end") / c_us)
-    spans_c = spans.select("*", F.explode(F.sequence(first, last)).alias("_c"))
+    latest = req.agg((F.max("requested_at") + F.expr(f"INTERVAL {fallback_s} SECONDS")).alias("latest"))
+    spans = spans.join(F.broadcast(latest)).where(F.col("start") <= F.col("latest"))
+    last = F.greatest(first, F.floor(F.unix_micros(F.least(F.coalesce("end", "latest"), "latest")) / c_us))
+    spans_c = spans.select("taxi_id", "zone_id", "start", "end", F.explode(F.sequence(first, last)).alias("_c"))
     reqs_c = req.select("trip_id", "origin_zone", "requested_at", "msg_id",
                         F.floor(F.unix_micros("requested_at") / c_us).alias("_c"))
     spans_c = spans_c.join(reqs_c.select("_c").distinct(), "_c", "left_semi")

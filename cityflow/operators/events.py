@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cityflow.config import CITY_BOX, LATENESS_SECONDS, MAX_SPEED_KMH, Box
 from cityflow.functions.geo import in_box
-from cityflow.functions.text import clean_text, to_int, to_number
+from cityflow.functions.text import clean_text, strip, to_int, to_number
 from cityflow.functions.timefmt import parse_iso_datetime
 from cityflow.operators.ordered import ROWS_PER_BUCKET, running_aggregate
 from cityflow.operators.zones import assign_zone
@@ -45,6 +45,11 @@ def parse_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def _whole(payload: F.Column) -> F.Column:
+    """The payload unless text follows its object, which the JSON parser would overlook."""
+    return F.when(strip(payload).endswith("}"), payload)
+
+
 def _is_object(parsed: F.Column) -> F.Column:
     """True when the payload parsed as a JSON object (arrays, scalars, broken or empty text are not)."""
     return parsed.isNotNull() & parsed[BAD].isNull()
@@ -59,8 +64,8 @@ def parse_pings(ping_log: DataFrame) -> DataFrame:
     p = F.col("payload")
     x = ping_log.select(
         "msg_id", "msg_key", "received_at",
-        (p.isNull() | (F.trim(p) == "")).alias("_blank"),
-        F.from_json(p, PING_PAYLOAD_SCHEMA, JSON_OPTIONS).alias("j"),
+        (p.isNull() | (strip(p) == "")).alias("_blank"),
+        F.from_json(_whole(p), PING_PAYLOAD_SCHEMA, JSON_OPTIONS).alias("j"),
     ).withColumn("_object", _is_object(F.col("j"))).select(
         "msg_id", "msg_key", "received_at", "_blank", "_object",
         clean_text("j.taxi_id").alias("taxi_id"),
@@ -88,7 +93,7 @@ def parse_requests(request_log: DataFrame, default_call_type: str | None = None)
     """Typed ride requests with a reject reason; camelCase names win over snake_case."""
     p = F.col("payload")
     cols = {snake: F.coalesce(F.col(f"j.{camel}"), F.col(f"j.{snake}")) for snake, camel in REQUEST_FIELDS}
-    x = request_log.select("msg_id", "received_at", F.from_json(p, REQUEST_PAYLOAD_SCHEMA, JSON_OPTIONS).alias("j")) \
+    x = request_log.select("msg_id", "received_at", F.from_json(_whole(p), REQUEST_PAYLOAD_SCHEMA, JSON_OPTIONS).alias("j")) \
                    .withColumn("_object", _is_object(F.col("j")))
     call_type = clean_text(cols["call_type"])
     if default_call_type is not None:

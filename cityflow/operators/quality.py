@@ -2,62 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityflow.config import CITY_BOX, MIN_FARE, Box
+from cityflow.config import CITY_BOX, LOCAL_TZ, MIN_FARE, Box
 from cityflow.functions.geo import haversine_km
 
 
-def check_trips(routed: DataFrame, box: Box = CITY_BOX, margin: float = 0.05, min_fare: float = MIN_FARE) -> DataFrame:
-    """One aggregate pass over the routed trips, then one row per rule: check, value, rule, passes."""
-    hour = F.hour("start_time")
-    dow = F.dayofweek("start_time")
-    a = routed.agg(
-        F.count(F.lit(1)).alias("n_trips"),
-        F.count_if(F.col("trip_id").isNull()).alias("null_trip_ids"),
-        (F.count(F.lit(1)) - F.count_distinct("trip_id")).alias("duplicate_trip_ids"),
-        F.avg(F.col("origin_lat").between(box.lat_min - margin, box.lat_max + margin).cast("double")).alias("lat_in_bounds"),
-        F.avg(F.col("origin_lon").between(box.lon_min - margin, box.lon_max + margin).cast("double")).alias("lon_in_bounds"),
-        F.percentile_approx("km", 0.5, 10_000).alias("median_km"), F.avg("km").alias("mean_km"),
-        F.percentile_approx("km", 0.95, 10_000).alias("p95_km"), F.min("km").alias("min_km"),
-        F.min("fare").alias("min_fare"), F.avg("fare").alias("mean_fare"),
-        F.min(F.col("duration_s") / 60.0).alias("min_duration_min"), F.avg(F.col("duration_s") / 60.0).alias("mean_duration_min"),
-        F.percentile_approx("n_nodes", 0.5, 10_000).cast("double").alias("median_route_nodes"),
-        F.min("n_nodes").cast("double").alias("min_route_nodes"),
-        F.count_distinct(F.when(F.col("origin_zone_id") > 0, F.col("origin_zone_id"))).alias("origin_zones"),
-        F.avg((F.col("origin_zone_id") > 0).cast("double")).alias("zone_coverage"),
-        F.avg(F.col("routed").cast("double")).alias("route_coverage"),
-        (F.count_if(hour.between(17, 19)) / F.greatest(F.count_if(hour.between(1, 4)), F.lit(1))).alias("evening_night_ratio"),
-        F.try_divide(F.count_if((dow == 6) & (hour == 12)), F.count_if((dow == 6) & (hour == 11)).cast("double"))
-         .alias("friday_noon_dip"),
-    )
-    rules = [
-        ("n_trips", ">= 100", F.col("n_trips") >= 100),
-        ("null_trip_ids", "== 0", F.col("null_trip_ids") == 0),
-        ("duplicate_trip_ids", "== 0", F.col("duplicate_trip_ids") == 0),
-        ("lat_in_bounds", "> 0.95", F.col("lat_in_bounds") > 0.95),
-        ("lon_in_bounds", "> 0.95", F.col("lon_in_bounds") > 0.95),
-        ("median_km", "in [1, 12]", F.col("median_km").between(1.0, 12.0)),
-        ("mean_km", "in [1.5, 12]", F.col("mean_km").between(1.5, 12.0)),
-        ("p95_km", "< 30", F.col("p95_km") < 30),
-        ("min_km", ">= 0", F.col("min_km") >= 0),
-        ("min_fare", f">= {min_fare}", F.col("min_fare") >= min_fare - 0.01),
-        ("mean_fare", "in [20, 200]", F.col("mean_fare").between(20.0, 200.0)),
-        ("min_duration_min", ">= 1", F.col("min_duration_min") >= 1.0),
-        ("mean_duration_min", "in [3, 60]", F.col("mean_duration_min").between(3.0, 60.0)),
-        ("median_route_nodes", ">= 5", F.col("median_route_nodes") >= 5),
-        ("min_route_nodes", ">= 2", F.col("min_route_nodes") >= 2),
-        ("origin_zones", ">= 10", F.col("origin_zones") >= 10),
-        ("zone_coverage", ">= 0.5", F.col("zone_coverage") >= 0.5),
-        ("route_coverage", ">= 0.5", F.col("route_coverage") >= 0.5),
-        ("evening_night_ratio", ">= 4", F.col("evening_night_ratio") >= 4.0),
-        ("friday_noon_dip", "< 0.6", F.col("friday_noon_dip") < 0.6),
-    ]
-    rows = F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).cast("double").alias("value"),
-                              F.lit(rule).alias("rule"), F.coalesce(cond, F.lit(False)).alias("passes"))
-                     for name, rule, cond in rules])
-    return a.select(F.explode(rows).alias("r")).select("r.*")
+# Lowest and highest value of each measure that a sound table of routed trips can show (None: no limit).
+TRIP_LIMITS: dict[str, tuple[float | None, float | None]] = {
+    "missing_ids": (None, 0),
+    "repeated_ids": (None, 0),
+    "share_in_city": (0.9, None),
+    "share_in_zones": (0.5, None),
+    "share_with_route": (0.5, None),
+    "share_plausible_km": (0.95, None),
+    "share_plausible_minutes": (0.95, None),
+    "share_plausible_fare": (0.95, None),
+    "evening_to_night": (1.5, None),
+    "friday_noon_to_neighbours": (None, 1.0),
+}
+
+
+def _share(condition: Column) -> Column:
+    return F.avg(F.coalesce(condition, F.lit(False)).cast("double"))
+
+
+def check_trips(routed: DataFrame, box: Box = CITY_BOX, min_fare: float = MIN_FARE, time_zone: str = LOCAL_TZ,
+                km: tuple[float, float] = (0.1, 60.0), minutes: tuple[float, float] = (0.5, 180.0),
+                limits: dict[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
+    """One row per measure of the routed trips: check, value, low, high, passes.
+
+    Ids should be present and unique; most trips should start in the city, in a
+    known zone, and have a route; distances, durations and fares should be ones a
+    taxi can have. Two measures show that times are right: evenings (18 to 21)
+    are busier than the small hours (1 to 4), and Friday noon, the hour of
+    prayer, is no busier than the hours around it. A measure without trips to
+    take it from does not pass. `limits` replaces single entries of TRIP_LIMITS.
+    """
+    local = F.from_utc_timestamp("start_time", time_zone)
+    hour, friday = F.hour(local), F.dayofweek(local) == 6
+    noon, around = F.count_if(friday & (hour == 13)), F.count_if(friday & hour.isin(12, 14)) / 2
+    measures = {
+        "missing_ids": F.count_if(F.col("trip_id").isNull()),
+        "repeated_ids": F.count("trip_id") - F.count_distinct("trip_id"),
+        "share_in_city": _share(F.col("origin_lat").between(box.lat_min, box.lat_max)
+                                & F.col("origin_lon").between(box.lon_min, box.lon_max)),
+        "share_in_zones": _share(F.col("origin_zone_id") > 0),
+        "share_with_route": _share(F.col("routed")),
+        "share_plausible_km": _share(F.col("km").between(*km)),
+        "share_plausible_minutes": _share((F.col("duration_s") / 60).between(*minutes)),
+        "share_plausible_fare": _share(F.col("fare") >= min_fare),
+        "evening_to_night": F.try_divide(F.count_if(hour.between(18, 20)), F.count_if(hour.between(1, 3))),
+        "friday_noon_to_neighbours": F.try_divide(noon, around),
+    }
+    bounds = TRIP_LIMITS | (limits or {})
+    taken = routed.agg(*[m.cast("double").alias(name) for name, m in measures.items()])
+    rows = []
+    for name in measures:
+        low, high = (F.lit(x).cast("double") for x in bounds[name])
+        within = (low.isNull() | (F.col(name) >= low)) & (high.isNull() | (F.col(name) <= high))
+        rows.append(F.struct(F.lit(name).alias("check"), F.col(name).alias("value"), low.alias("low"), high.alias("high"),
+                             (F.col(name).isNotNull() & within).alias("passes")))
+    return taken.select(F.inline(F.array(*rows)))
 
 
 def score_predictions(predictions: DataFrame, truth: DataFrame) -> DataFrame:

@@ -58,8 +58,9 @@ def _remap_fn(src: Box, dst: Box):
 
 
 def with_remapped_points(tracks: DataFrame, src: Box = TRACK_FRAME, dst: Box = CITY_FRAME) -> DataFrame:
-    """Adds `pts`: array of (raw_lon, raw_lat, lon, lat, clamped) for lines whose polyline parses."""
-    t = tracks.withColumn("_arr", parse_polyline()).where(F.col("_arr").isNotNull())
+    """Adds `pts`: array of (raw_lon, raw_lat, lon, lat, clamped) for lines whose polyline parses to pairs."""
+    pairs = F.forall("_arr", lambda p: F.coalesce(F.size(p), F.lit(0)) == 2)
+    t = tracks.withColumn("_arr", parse_polyline()).where(F.col("_arr").isNotNull() & pairs)
     return t.withColumn("pts", F.transform("_arr", _remap_fn(src, dst))).drop("_arr")
 
 

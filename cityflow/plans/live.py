@@ -233,10 +233,10 @@ def demand_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- dispatch ------------------------------------------------------------------------------------
 
 def match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every on-time ride request with its matched taxi (or none), ETA and SLA flag."""
+    """Every valid ride request, late ones too, with its matched taxi (or none), ETA and SLA flag."""
     from cityflow.operators.dispatch import match_requests
     lp = LivePipeline(spark, data_dir)
-    return match_requests(lp.on_time_requests, lp.positions, lp.zones, zone_proximity(lp.zones))
+    return match_requests(lp.unique_requests, lp.positions, lp.zones, zone_proximity(lp.zones))
 
 
 def matched_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ class TripMatcherJob:
             hi = span[1] + timedelta(seconds=FALLBACK_SECONDS)
             pos = read_positions(self.spark, self.positions_dir).where(F.col("event_time").between(lo, hi))
             prior = self._prior(batch_id, span[0] - timedelta(seconds=LEASE_SECONDS))
-            outcomes = match_requests(reqs, pos, self.zones, self.proximity, prior=prior).persist()
+            outcomes = match_requests(reqs, pos, self.zones, self.proximity, prior=prior,
+                                      stale_s=STALE_SECONDS).persist()
             write_version(outcomes, f"{self.out}/outcomes", batch_id)
             write_version(trip_records(outcomes, self.city), f"{self.out}/trips", batch_id)
             u = unmatched(outcomes)

@@ -52,7 +52,7 @@ def test_one_taxi_two_requests(spark):
 def test_invariants_on_sample(spark, sf001):
     outcomes = live.match_outcomes(spark, sf001)
     lp = live.LivePipeline(spark, sf001)
-    assert outcomes.count() == lp.on_time_requests.count() == outcomes.select("trip_id").distinct().count()
+    assert outcomes.count() == lp.unique_requests.count() == outcomes.select("trip_id").distinct().count()
     m = outcomes.where(F.col("taxi_id").isNotNull()).select("taxi_id", "matched_at", "last_ping").collect()
     by_taxi = {}
     for r in m:
@@ -61,3 +61,11 @@ def test_invariants_on_sample(spark, sf001):
         lst.sort()
         for (a, _), (b, ping) in zip(lst, lst[1:]):
             assert b >= a + dt.timedelta(seconds=10) or ping > a
+
+
+def test_silent_taxi_stays_free_and_chunks_do_not_matter(spark):
+    z, pos = _zones(spark), [(1, T0 - dt.timedelta(hours=3), f"t{i}", "available") for i in range(4)]
+    req = [(f"r{i}", "u", 1, 2, T0 + dt.timedelta(seconds=120 * i), i, "A") for i in range(4)]
+    found = [sorted(match_requests(spark.createDataFrame(req, REQ), spark.createDataFrame(pos, POS), z, zone_proximity(z),
+                                   chunk_s=chunk).select("trip_id", "taxi_id").collect()) for chunk in (86_400, 3600)]
+    assert found[0] == found[1] and all(r["taxi_id"] for r in found[0])
