@@ -80,8 +80,8 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, 100):
+                batch = whole.slice(at, 100)
                 sets = shingle_sets([t or "" for t in batch.column(1).to_pylist()], words)
                 minima = signatures(sets)
                 bands = np.repeat(np.arange(1, BINS // ROWS + 1, dtype=np.uint64)[None], len(sets), 0)
@@ -105,8 +105,8 @@ def _full_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, 100):
+                batch = whole.slice(at, 100)
                 sets = shingle_sets([t or "" for t in batch.column(2).to_pylist()], words)
                 same = [_key(s) == k for s, k in zip(sets, batch.column(1).to_pylist())]  # ids may repeat
                 yield pa.RecordBatch.from_arrays(

@@ -29,7 +29,7 @@ FULL_SLACK = 2
 # Items one task packs at a time: about 100 bytes each.
 ITEMS_PER_TASK = 1_000_000
 # Words whose ids a Python worker remembers: about 200 bytes each.
-MEMO_WORDS = 800_000
+MEMO_WORDS = 500_000
 
 
 class WordTokenizer(dict):

@@ -25,7 +25,7 @@ from cityflow.llm.workers import worker_state
 from cityflow.llm.workspace import bounded_text_batches
 
 SPACE = "▁"
-MEMO_WORDS = 600_000
+MEMO_WORDS = 400_000
 _ALONE = -1  # a character that no piece has: it becomes its UTF-8 bytes
 
 

@@ -27,7 +27,7 @@ from cityflow.llm.workspace import Workspace, bounded_text_batches
 LENGTH = 100
 ANCHOR = 32
 # Bytes of text hashed at a time; places within them take 24 bits.
-CHUNK = 2 << 20
+CHUNK = 512 << 10
 # A segment's place: start (31 bits), anchor and last string from there (7 bits each), text mark (18 bits).
 _MARK_BITS = 18
 

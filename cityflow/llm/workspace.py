@@ -47,6 +47,6 @@ class Workspace:
         return out
 
 
-def bounded_text_batches(spark: SparkSession, mb: int = 32) -> None:
+def bounded_text_batches(spark: SparkSession, mb: int = 8) -> None:
     """Limit the Arrow batches sent to Python by size, so that long texts cannot pile up in one batch."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(mb << 20))
