@@ -32,7 +32,7 @@ MAX_BITS_APART = 30
 LARGE_SET = 256
 BROADCAST_IDS = 1_000_000
 # Members of a bucket compared at a time when its components are settled.
-BLOCK = 400
+BLOCK = 1000
 
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
