@@ -34,6 +34,8 @@ _TERM = r"(?<=\s)[\p{L}\p{N}]{3,40}(?=[\s.,;:!?])"
 MIN_CONTEXTS = 2
 # Share of a value's information content from which a term discloses it.
 DISCLOSURE = 0.9
+# Candidate pairs up to which their terms are sent to every executor, at 40 characters each at most.
+BROADCAST_PAIRS = 500_000
 
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
@@ -111,17 +113,20 @@ def _contexts(text: Column, spans: Column) -> Column:
     return F.transform(spans, around)
 
 
-def _disclosing(contexts: DataFrame, docs: DataFrame) -> DataFrame:
+def _disclosing(contexts: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
     """Pairs (entity, term) in which the term discloses the entity, from counts over the whole corpus.
 
     contexts: (entity, context, term). Equal surroundings, as in copies, count once as evidence, while
     every document with the term counts against it.
     """
-    pairs = contexts.distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).filter(
-        F.col("together") >= MIN_CONTEXTS)
+    pairs = work.save(contexts.distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).filter(
+        F.col("together") >= MIN_CONTEXTS), "pairs")
+    candidates = pairs.select("term").distinct()
+    if pairs.count() <= BROADCAST_PAIRS:  # the corpus' other words then go before any shuffle
+        candidates = F.broadcast(candidates)
     entities = contexts.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    terms = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
+    terms = words.join(candidates, "term", "left_semi").groupBy("term").agg(
         F.count("*").alias("n_term"))
     total = docs.agg(F.count("*").alias("total"))
     information = F.log2(F.col("total") / F.col("n_entity"))
@@ -149,7 +154,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     near = found.filter("_contexts is not null").select("_row", F.explode("_contexts").alias("c")).select(
         "_row", "c.entity", "c.context", F.explode("c.terms").alias("t"))
-    disclosing = _disclosing(near.select("entity", "context", "t.term"), text.select("text"))
+    disclosing = _disclosing(near.select("entity", "context", "t.term"), text.select("text"), work)
     revealing = near.select("_row", "entity", "t.*").join(disclosing, ["entity", "term"]).groupBy("_row").agg(
         F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value"))))
         .alias("revealing"))
