@@ -31,6 +31,8 @@ FEATURES = ["f_word_length", "f_marks", "f_capitals", "f_variety"]
 BLOCK_ROWS = 4000
 # Groups below this size use the estimate of their language, then that of all texts.
 MIN_GROUP_ROWS = 200
+# Groups up to which their sizes and estimates (some 200 bytes each) are sent to every executor.
+BROADCAST_GROUPS = 200_000
 # Normal quantile whose tail the distance cut leaves: only gross outliers go.
 CUT_Z = 6.5
 # Smallest standard deviation of a statistic: keeps the scatter regular where texts are alike.
@@ -136,9 +138,12 @@ def robust_estimates(measured: DataFrame, lang: str = "lang", source: str = "sou
     """Centre and inverse scatter (arrays) for every group key (level, g1, g2) with its number of rows."""
     d, keys = len(FEATURES), ["level", "g1", "g2"]
     rows = measured.select(F.explode(_levels(lang, source)).alias("k"), *FEATURES).select("k.*", *FEATURES)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("rows"))
+    sizes = Workspace(measured.sparkSession, "groups").save(rows.groupBy(*keys).agg(F.count("*").alias("rows")), "sizes")
+    by_group = F.broadcast if sizes.count() <= BROADCAST_GROUPS else lambda groups: groups
     blocks = F.greatest(F.lit(1), F.ceil(F.col("rows") / BLOCK_ROWS))
-    blocked = rows.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64(*FEATURES), blocks))
+    # Dealt by block, not by group: one group may hold most rows.
+    blocked = rows.join(by_group(sizes), keys).withColumn(
+        "block", F.pmod(F.xxhash64(*FEATURES), blocks)).repartition(*keys, "block")
 
     def block(frame: pd.DataFrame) -> pd.DataFrame:
         values = frame[FEATURES].to_numpy()
@@ -154,7 +159,7 @@ def robust_estimates(measured: DataFrame, lang: str = "lang", source: str = "sou
         F.array(*[F.sum(F.col("second")[i]) / weight for i in range(d * d)]).alias("scatter"))
 
     values = [F.col(f) for f in FEATURES]
-    within = rows.join(_inverted(start, keys), keys).filter(
+    within = rows.join(by_group(_inverted(start, keys)), keys).filter(
         _distance(F.col("center"), F.col("inverse"), values) <= chi_square(d, 2.5))
     sums = within.groupBy(*keys).agg(
         F.array(*[F.avg(v) for v in values]).alias("center"),
