@@ -42,6 +42,12 @@ class PieceCodec:
         self.ids = {piece: i for i, piece in self.text.items()}
         self.order = {i: -model.get_score(i) for i in normal}  # merges happen in this order
         self.longest = max(map(len, self.ids))
+        # Lengths of the pieces that end in the same three characters, longest first: few others need a lookup.
+        tails: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 2:
+                tails.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        self.lengths = {tail: tuple(sorted(found, reverse=True)) for tail, found in tails.items()}
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in everything if model.is_byte(i)}
         self.raw = [b""] * len(everything)
         for i, piece in self.text.items():
@@ -101,14 +107,18 @@ class PieceCodec:
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text in which spaces are already marked, given out as soon as they are final."""
-        ids, longest, stay_apart = self.ids, self.longest, self.stay_apart
+        ids, longest, lengths, apart = self.ids, self.longest, self.lengths, self.apart
         last, start, base = [_ALONE], [0], 0  # by boundary, from base on
         for end in range(1, len(text) + 1):
-            for begin in range(max(base, end - longest), end):
-                piece = ids.get(text[begin:end])
+            for length in lengths.get(text[max(end - 3, 0):end], (2, 1)):
+                begin = end - length
+                piece = ids.get(text[begin:end]) if begin >= base else None
                 if piece is not None:
                     before = last[begin - base]
-                    if begin == 0 or before == _ALONE or stay_apart(before, piece):
+                    if begin == 0 or before == _ALONE:
+                        break
+                    known = apart.get((before, piece))
+                    if self.stay_apart(before, piece) if known is None else known:
                         break
             else:
                 begin, piece = end - 1, _ALONE
