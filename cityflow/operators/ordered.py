@@ -2,26 +2,36 @@
 
 Spark's window functions need a partition key; a global running maximum or sum
 ordered by an id would otherwise collapse the table into one partition. Here the
-order key is cut into equal-width ranges (buckets). Each bucket is scanned by an
+order key is cut at its quantiles into ranges of similar row counts (buckets). Each bucket is scanned by an
 ordinary partitioned window, and the per-bucket totals -- one small row per
 bucket -- are combined into prefix values that are joined back.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 ROWS_PER_BUCKET = 1_000_000
 
 
-def _bucket_stats(source: DataFrame, order_col: str, rows_per_bucket: int) -> DataFrame:
-    """One row: order-key range and bucket count, computed in the plan (no driver round trip)."""
-    st = source.agg(F.min(order_col).cast("double").alias("_lo"), F.max(order_col).cast("double").alias("_hi"),
-                    F.count(F.lit(1)).alias("_n"))
-    return st.select("_lo", "_hi", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))).alias("_nb"),
-                     F.lit(1).alias("_k"))
+def _bucketed(df: DataFrame, order_col: str, source: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """Adds _bucket: ranges of the order key that hold about rows_per_bucket rows each, however the keys cluster.
+
+    Equal keys share a bucket; nulls, which sort first, are in the first one.
+    """
+    buckets = -(-source.count() // rows_per_bucket)
+    if buckets < 2:
+        return df.withColumn("_bucket", F.lit(0).cast("long"))
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = source.select(F.col(order_col).cast("double").alias("_key")).approxQuantile("_key", shares, 0.1 / buckets)
+    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)}), math.inf]
+    cut = Bucketizer(splits=splits, inputCol="_key", outputCol="_at", handleInvalid="keep")
+    return cut.transform(df.withColumn("_key", F.col(order_col).cast("double"))).withColumn(
+        "_bucket", F.when(F.col("_key").isNull(), 0).otherwise(F.col("_at")).cast("long")).drop("_key", "_at")
 
 
 def running_aggregate(df: DataFrame, order_col: str, value_col: str, out_col: str, how: str = "max",
@@ -31,19 +41,13 @@ def running_aggregate(df: DataFrame, order_col: str, value_col: str, out_col: st
 
     Rows are ordered by `order_col` (unique keys give a total order). With
     inclusive=True the row itself is included. The first row gets null for
-    max and 0 for sum when exclusive. Null values are ignored. The key range
-    is taken from `order_source` when given (a cheaper frame holding the same
+    max and 0 for sum when exclusive. Null values are ignored. The quantiles
+    are taken from `order_source` when given (a cheaper frame holding the same
     keys, such as the raw log's id column), else from `df`.
     """
-    stats = _bucket_stats(order_source if order_source is not None else df.select(order_col), order_col,
-                          rows_per_bucket)
     agg = F.max if how == "max" else F.sum
     frame_end = Window.currentRow if inclusive else -1
-    span = F.col("_hi") - F.col("_lo")
-    raw = F.floor((F.col(order_col) - F.col("_lo")) / span * F.col("_nb"))
-    bucket = F.when(span > 0, F.least(F.greatest(raw, F.lit(0)), F.col("_nb") - 1)).otherwise(F.lit(0)).cast("long")
-    x = df.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k") \
-          .withColumn("_bucket", bucket).drop("_k", "_lo", "_hi", "_nb")
+    x = _bucketed(df, order_col, order_source if order_source is not None else df.select(order_col), rows_per_bucket)
     w_order = Window.partitionBy("_bucket").orderBy(order_col)
     w_in = w_order.rowsBetween(Window.unboundedPreceding, frame_end)
     w_all = w_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -219,7 +219,7 @@ def route_geometry(routes: DataFrame, nodes: DataFrame, edges: DataFrame, tol: f
             .select("origin_node", "dest_node", "geometry", F.col("n_nodes").alias("n_segments"))
 
 
-def route_pairs_by_joins(pairs: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def route_pairs_by_joins(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Shortest directed routes by frontier relaxation with joins, for graphs too large to broadcast.
 
     State holds the best (length, path) per (origin, node); each round extends
@@ -236,8 +236,9 @@ def route_pairs_by_joins(pairs: DataFrame, edges: DataFrame, max_rounds: int = 1
                         F.array(F.col("origin")).alias("path"))
     state = cut_lineage(state)
     frontier = state
-    for _ in range(max_rounds):
-        cand = frontier.join(g, "node").select(
+    while True:
+        # no node twice in a path: edges without length could otherwise go round forever
+        cand = frontier.join(g, "node").where(~F.array_contains("path", F.col("next"))).select(
             "origin", F.col("next").alias("node"), (F.col("dist") + F.col("length_m")).alias("dist"),
             F.concat("path", F.array(F.col("next"))).alias("path"))
         best = state.unionByName(cand).groupBy("origin", "node").agg(

@@ -20,7 +20,7 @@ def write_version(df: DataFrame, path: str, version: int, fmt: str = "parquet",
     w.save(f"{path.rstrip('/')}/version={int(version)}")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers present under path (through the Hadoop file system, so any store works)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -36,7 +36,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def next_version(spark: SparkSession, path: str) -> int:
-    v = _versions(spark, path)
+    v = versions(spark, path)
     return (v[-1] + 1) if v else 0
 
 

@@ -22,7 +22,7 @@ from cityflow.config import CITY, FALLBACK_SECONDS, LATENESS_SECONDS, LEASE_SECO
 from cityflow.operators import events as ev
 from cityflow.operators.dispatch import STALE_SECONDS, match_requests, trip_records, unmatched
 from cityflow.operators.zones import zone_proximity
-from cityflow.sources.sinks import write_version
+from cityflow.sources.sinks import versions, write_version
 from cityflow.streaming.normalizer import read_positions
 
 
@@ -42,10 +42,9 @@ class TripMatcherJob:
         self.city = city
 
     def _prior(self, batch_id: int, since) -> DataFrame | None:
-        try:
-            o = self.spark.read.option("basePath", f"{self.out}/outcomes").parquet(f"{self.out}/outcomes")
-        except Exception:  # nothing written yet
+        if not versions(self.spark, f"{self.out}/outcomes"):
             return None
+        o = self.spark.read.option("basePath", f"{self.out}/outcomes").parquet(f"{self.out}/outcomes")
         return o.where((F.col("version") < batch_id) & F.col("taxi_id").isNotNull()
                        & (F.col("matched_at") >= F.lit(since))).select("trip_id", "taxi_id", "matched_at", "last_ping")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cityflow.config import CITY, CITY_BOX, LATENESS_SECONDS, MAX_SPEED_KMH
 from cityflow.operators import events as ev
 from cityflow.operators.zones import zone_index
-from cityflow.sources.sinks import read_upserted, write_version
+from cityflow.sources.sinks import read_upserted, versions, write_version
 
 POSITION_KEYS = ["city", "zone_id", "event_time", "taxi_id"]
 
@@ -35,12 +35,10 @@ class GpsNormalizerJob:
 
     def _seen_max_us(self, batch_id: int) -> int | None:
         """Largest event time (epoch us) written by earlier micro-batches."""
-        try:
-            prog = self.spark.read.option("basePath", f"{self.out}/progress").parquet(f"{self.out}/progress")
-        except Exception:  # no progress written yet
+        if not versions(self.spark, f"{self.out}/progress"):
             return None
-        r = prog.where(F.col("version") < batch_id).agg(F.max("max_event_us")).first()
-        return r[0] if r else None
+        prog = self.spark.read.option("basePath", f"{self.out}/progress").parquet(f"{self.out}/progress")
+        return prog.where(F.col("version") < batch_id).agg(F.max("max_event_us")).first()[0]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = ev.parse_pings(batch).persist()

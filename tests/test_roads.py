@@ -92,3 +92,12 @@ def test_join_relaxation_matches_dijkstra(spark, sf001):
         if a[k]["route_m"] is not None:
             assert math.isclose(a[k]["route_m"], b[k]["route_m"], rel_tol=1e-9)
             assert a[k]["path"] == b[k]["path"]
+
+
+def test_join_relaxation_ends_on_edges_without_length(spark):
+    # a made-up loop 1 -> 0 -> 1 of length 0 beside the way from 1 to 9
+    edges = spark.createDataFrame([(1, 0, 0, 0.0, None), (0, 1, 0, 0.0, None), (1, 5, 0, 2.0, None), (5, 9, 0, 1.0, None)],
+                                  "src long, dst long, edge_key long, length_m double, geometry array<array<double>>")
+    pairs = spark.createDataFrame([(1, 9)], "origin_node long, dest_node long")
+    found = rd.route_pairs_by_joins(pairs, edges).first()
+    assert (found["route_m"], found["path"]) == (3.0, [1, 5, 9])

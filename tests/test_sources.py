@@ -9,6 +9,7 @@ from cityflow.functions.timefmt import add_calendar
 from cityflow.operators import events as ev
 from cityflow.operators.fleet import latency_report
 from cityflow.plans import live
+from cityflow.sources.logs import arrival_id
 from cityflow.sources.tracks import read_trip_csv
 
 
@@ -54,3 +55,12 @@ def test_calendar_and_latency(spark):
     assert c[5]["is_friday"] and c[5]["year_month"] == "2024-01" and c[7]["iso_week"] == 1
     rep = latency_report(df, "t", "r", target_s=5).first()
     assert rep["n"] == 2 and rep["p50_s"] == 4.0 and rep["passes"]
+
+
+def test_arrival_ids_follow_broker_time_across_partitions(spark):
+    rows = [(dt.datetime(2026, 5, 1, 8, 0, 0, 2000), 0, 900), (dt.datetime(2026, 5, 1, 8, 0, 0, 1000), 7, 8191),
+            (dt.datetime(2026, 5, 1, 8, 0, 0, 2000), 0, 901), (dt.datetime(2026, 5, 1, 8, 0, 0, 2000), 3, 5)]
+    log = spark.createDataFrame(rows, "timestamp timestamp, partition int, offset long")
+    ids = log.select("partition", "offset", arrival_id(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("i"))
+    assert [(r["partition"], r["offset"]) for r in ids.orderBy("i").collect()] == [(7, 8191), (0, 900), (0, 901), (3, 5)]
+    assert ids.where("i <= 0").count() == 0

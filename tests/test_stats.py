@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityflow.operators import stats as st
-from cityflow.operators.ordered import running_aggregate
+from cityflow.operators.ordered import _bucketed, running_aggregate
 
 
 def _ks(a, b):
@@ -55,3 +55,16 @@ def test_ks_matches_numpy(spark):
     assert r["n_a"] == 700 and r["n_b"] == 500
     assert math.isclose(r["d_stat"], d, rel_tol=1e-12)
     assert math.isclose(r["p_value"], p, rel_tol=1e-6, abs_tol=1e-12)
+
+
+def test_clustered_keys_are_dealt_evenly(spark):
+    """99 of 100 keys lie in a hundredth of the range; no bucket holds more than a few times its share."""
+    df = spark.range(10_000).select(F.when(F.col("id") % 100 == 0, F.col("id") * 100).otherwise(F.col("id")).alias("k"))
+    sizes = [r["count"] for r in _bucketed(df, "k", df, 500).groupBy("_bucket").count().collect()]
+    assert len(sizes) > 10 and max(sizes) < 1500
+
+
+def test_null_keys_come_first(spark):
+    df = spark.createDataFrame([(None, 5), (1, 1), (2, 1), (3, 1), (4, 1)], "k long, v long")
+    out = running_aggregate(df, "k", "v", "s", how="sum", inclusive=True, rows_per_bucket=2)
+    assert {r["k"]: r["s"] for r in out.collect()} == {None: 5, 1: 6, 2: 7, 3: 8, 4: 9}
