@@ -2,9 +2,14 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern. Information theory finds what else gives them away: a term that across
-the corpus keeps turning up beside one protected value carries most of that
-value's information. A term t discloses a value e when PMI(e; t) reaches a set
-share of the information content of e; it is then removed beside that value.
+the corpus keeps standing in the same documents as a protected value carries
+most of that value's information. A term t discloses a value e when PMI(e; t),
+counted over whole documents, reaches a set share of the information content of
+e; it is then removed wherever it stands in a document with that value.
+
+One document is no evidence of company: every rare word in it would qualify. For
+values that occur in one document only, the terms that disclose are those spelled
+in the value, as names are in e-mail addresses; these need a smaller share.
 Everything is SQL functions; no Python runs on the executors.
 """
 
@@ -27,26 +32,26 @@ PATTERNS = {
 _NEEDED = {"email": "@", "phone": "+"}
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
-# Whole words within this many characters of a protected value are its context.
-CONTEXT_CHARS = 60
-_TERM = r"(?<=\s)[\p{L}\p{N}]{3,40}(?=[\s.,;:!?])"
-# Different contexts in which a term must meet a value before their company counts as evidence.
-MIN_CONTEXTS = 2
-# Share of a value's information content from which a term discloses it.
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+# Documents in which a term must meet a value before their company counts as evidence.
+MIN_TOGETHER = 2
+# Share of a value's information content from which a term discloses it, and the same for terms spelled in it.
 DISCLOSURE = 0.9
-# Candidate pairs up to which their terms are sent to every executor, at 40 characters each at most.
-BROADCAST_PAIRS = 500_000
+SPELLED_DISCLOSURE = 0.5
+# Terms in more than one of so many documents are sent to every executor: at most this times the words of a document.
+FREQUENT = 1000
 
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
-def _located(text: Column, pattern: str, kind: str) -> Column:
+def _located(text: Column, pattern: str | Column, kind: str) -> Column:
     """Matches from left to right as (kind, start, end, value); code points, end exclusive.
 
     The pieces between matches give the positions: every start is the length of
     all that came before it.
     """
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
     start = F.struct(F.lit(0).cast("long").alias("at"), F.expr(f"cast(array() as {_SPAN})").alias("spans"))
 
     def add(state: Column, pair: Column) -> Column:
@@ -95,44 +100,72 @@ def pattern_spans(text: Column) -> dict[str, Column]:
     return spans
 
 
-def _terms(part: Column, shift: Column) -> Column:
-    """Lower-case terms of a part of a text that starts at shift."""
-    return F.transform(_located(part, _TERM, "term"), lambda t: F.struct(
-        F.lower(t["value"]).alias("term"), (t["start"] + shift).alias("start"), (t["end"] + shift).alias("end")))
+def _words(text: Column) -> Column:
+    """Distinct lower-case terms of a text."""
+    words = F.split(F.lower(text), _LETTER.replace("[", "[^", 1) + "+")
+    return F.array_distinct(F.filter(words, lambda w: F.char_length(w).between(3, 40)))
 
 
-def _contexts(text: Column, spans: Column) -> Column:
-    """For every span its value, a hash of the text around it and the terms there with their places."""
-    def around(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, (first + 1).cast("int"), (span["start"] - first).cast("int"))
-        after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(CONTEXT_CHARS))
-        terms = F.concat(_terms(before, first), _terms(after, span["end"]))
-        return F.struct(span["value"].alias("entity"), F.xxhash64(before, after).alias("context"), terms.alias("terms"))
+def _most_documents(total: int, n_value: Column, share: float) -> Column:
+    """Documents a term may stand in and still disclose a value that it always accompanies."""
+    return F.pow(n_value, F.lit(share)) * float(total) ** (1 - share)
 
-    return F.transform(spans, around)
 
+def _disclosing(found: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs (_row, term): the terms that disclose a protected value of the row.
 
-def _disclosing(contexts: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs (entity, term) in which the term discloses the entity, from counts over the whole corpus.
-
-    contexts: (entity, context, term). Equal surroundings, as in copies, count once as evidence, while
-    every document with the term counts against it.
+    Equal texts with values count as one document, so copies are no evidence.
     """
-    pairs = work.save(contexts.distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).filter(
-        F.col("together") >= MIN_CONTEXTS), "pairs")
-    candidates = pairs.select("term").distinct()
-    if pairs.count() <= BROADCAST_PAIRS:  # the corpus' other words then go before any shuffle
-        candidates = F.broadcast(candidates)
-    entities = contexts.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    terms = words.join(candidates, "term", "left_semi").groupBy("term").agg(
-        F.count("*").alias("n_term"))
-    total = docs.agg(F.count("*").alias("total"))
-    information = F.log2(F.col("total") / F.col("n_entity"))
-    pmi = F.log2(F.col("total") * F.col("together") / (F.col("n_entity") * F.greatest("n_term", "together")))
-    return pairs.join(entities, "entity").join(terms, "term").join(F.broadcast(total)).filter(
-        (information > 0) & (pmi >= DISCLOSURE * information)).select("entity", "term")
+    holds, words = F.size("base") > 0, _words(F.col("text"))
+    entity = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["value"].alias("value")))
+    holders = work.save(found.filter(holds).select(
+        F.xxhash64("text").alias("copy"), words.alias("words"), F.array_distinct(entity).alias("entities"))
+        .dropDuplicates(["copy"]), "holders")
+    others = found.filter(~holds)
+    total = holders.count() + others.count()
+    seen = holders.select(F.lit(True).alias("holds"), F.explode("words").alias("term")).unionByName(
+        others.select(F.lit(False).alias("holds"), F.explode(words).alias("term")))
+    terms = work.save(seen.groupBy("term").agg(F.count("*").alias("n_term"), F.max("holds").alias("holds")).filter(
+        "holds and n_term > 1").drop("holds"), "terms")
+    values = holders.select("copy", F.explode("entities").alias("entity"))
+    # Values in exactly the same documents have the same company and count as one set.
+    entities = work.save(values.groupBy("entity").agg(
+        F.count("*").alias("n_value"), F.bit_xor(F.xxhash64("copy")).alias("set")).filter(
+        F.col("n_value") < total), "entities")
+
+    sets = values.join(entities.filter(F.col("n_value") >= MIN_TOGETHER), "entity").groupBy("copy").agg(
+        F.collect_set(F.struct("set", "n_value")).alias("sets"), F.max("n_value").alias("most"))
+    frequent = terms.filter(F.col("n_term") > total / FREQUENT).withColumnRenamed("n_term", "n_frequent")
+    rare = terms.filter(F.col("n_term") <= total / FREQUENT)
+    near = holders.select("copy", "words").join(sets, "copy").select(
+        "copy", "sets", "most", F.explode("words").alias("term"))
+    near = near.join(F.broadcast(frequent), "term", "left").filter(
+        F.col("n_frequent").isNull() | (F.col("n_frequent") <= _most_documents(total, F.col("most"), DISCLOSURE)))
+    company = near.join(rare, "term", "left").withColumn("n_term", F.coalesce("n_frequent", "n_term")).filter(
+        "n_term is not null").select("copy", "term", "n_term", F.explode("sets").alias("s")).select(
+        "copy", "term", "n_term", "s.*")
+    company = work.save(company.filter(
+        F.col("n_term") <= _most_documents(total, F.col("n_value"), DISCLOSURE)), "company")
+    pmi = F.log2(F.lit(float(total)) * F.col("together") / (F.col("n_value") * F.col("n_term")))
+    pairs = company.groupBy("set", "n_value", "term", "n_term").agg(F.count("*").alias("together")).filter(
+        (F.col("together") >= MIN_TOGETHER) & (pmi >= DISCLOSURE * F.log2(F.lit(float(total)) / F.col("n_value"))))
+    by_company = company.join(pairs.select("set", "n_value", "term"), ["set", "n_value", "term"], "left_semi")
+
+    name = F.regexp_replace(F.substring_index("entity.value", "@", 1), r"[^\p{L}\p{M}]+", " ")
+    spelled = entities.filter("entity.kind = 'email'").select("entity", "n_value", F.explode(_words(name)).alias("term"))
+    spelled = spelled.join(terms, "term", "left").filter(
+        F.coalesce("n_term", F.lit(1)) <= _most_documents(total, F.col("n_value"), SPELLED_DISCLOSURE))
+    disclosing = by_company.select("copy", "term").unionByName(
+        values.join(spelled.select("entity", "term"), "entity").select("copy", "term")).distinct()
+    return found.filter(holds).select("_row", F.xxhash64("text").alias("copy")).join(disclosing, "copy").select("_row", "term")
+
+
+def _revealing(text: Column, base: Column, terms: Column) -> Column:
+    """Spans of the given terms outside the pattern spans."""
+    pattern = F.concat(F.lit(f"(?iu)(?<!{_LETTER})(?:"), F.array_join(terms, "|"), F.lit(f")(?!{_LETTER})"))
+    outside = F.filter(_located(text, pattern, "term"), lambda t: ~F.exists(
+        base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    return F.transform(outside, lambda t: t.withField("value", F.lower(t["value"])))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -149,19 +182,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = found.select("*", F.concat(*[f"_{k}" for k in spans]).alias("base"))
     found = work.save(found.select(
         F.monotonically_increasing_id().alias("_row"), *[F.col(f"`{c}`") for c in docs.columns],
-        *[F.size(f"_{k}").cast("long").alias(f"n_{k}") for k in spans], "base",
-        F.when(F.size("base") > 0, _contexts(F.col("text"), F.col("base"))).alias("_contexts")), "found")
-
-    near = found.filter("_contexts is not null").select("_row", F.explode("_contexts").alias("c")).select(
-        "_row", "c.entity", "c.context", F.explode("c.terms").alias("t"))
-    disclosing = _disclosing(near.select("entity", "context", "t.term"), text.select("text"), work)
-    revealing = near.select("_row", "entity", "t.*").join(disclosing, ["entity", "term"]).groupBy("_row").agg(
-        F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value"))))
-        .alias("revealing"))
+        *[F.size(f"_{k}").cast("long").alias(f"n_{k}") for k in spans], "base"), "found")
+
+    terms = _disclosing(found, work).groupBy("_row").agg(F.array_sort(F.collect_set("term")).alias("_terms"))
+    revealing = F.when(F.col("_terms").isNotNull(), _revealing(F.col("text"), F.col("base"), F.col("_terms")))
     nothing = F.expr(f"cast(array() as {_SPAN})")
-    return found.join(revealing, "_row", "left").select(
+    return found.join(terms, "_row", "left").select(
         *[F.col(f"`{c}`") for c in docs.columns if c in kept or c == "text"], *[f"n_{k}" for k in spans], "base",
-        F.coalesce("revealing", nothing).alias("revealing"))
+        F.coalesce(revealing, nothing).alias("revealing"))
 
 
 def spans_text(spans: Column) -> Column:
