@@ -46,7 +46,7 @@ def can_qualify(queries: np.ndarray, block: np.ndarray, k: int) -> np.ndarray:
     upward, downward = np.maximum(queries, 0), np.minimum(queries, 0)
     alive = np.ones((len(queries), n), bool)
     for depth in DEPTHS:
-        read = int(depth * n)
+        read = max(1, int(depth * n))
         high, low = lists[n - read], lists[read - 1]  # last values read from the top and from the bottom
         seen_high, seen_low = block >= high, block <= low
         upper = _dot(upward, np.where(seen_high, block, high)) + _dot(downward, np.where(seen_low, block, low))
