@@ -3,7 +3,8 @@
 Every 100-byte string has an anchor: the 32-byte string inside it with the least
 hash. Equal strings have equal anchors, so suffixes need sorting only among those
 with one anchor, and neighbouring strings with the same anchor form a segment.
-Segments seen before as a whole are duplicates at once. Where segments share an
+Segments seen before as a whole, by a 128-bit digest of their bytes, are
+duplicates at once. Where segments share an
 anchor but differ, their suffixes are merge-sorted. Two suffixes are compared by
 binary search for their common extension over prefix hashes, and equal ones are
 verified byte by byte.
@@ -63,7 +64,7 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 
 def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Text number, anchor hash, segment hash, start, anchor and last string (both from the start) of all segments."""
+    """Text number, anchor hash, digest (two columns), start, anchor and last string (both from the start) of all segments."""
     window = LENGTH - ANCHOR + 1
     for numbers, offsets, ends, joined in _chunks(texts):
         data = np.frombuffer(joined, np.uint8)
@@ -82,9 +83,11 @@ def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         first = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1]))))
         last = np.append(first[1:], len(start)) - 1
         begin, end, anchor, part = start[first], start[last], anchor[first], part[first]
-        whole = mix(hashes.of(begin, end + LENGTH) ^ (anchor - begin).astype(np.uint64))
+        whole = np.frombuffer(b"".join(
+            hashlib.blake2b(joined[a:b], digest_size=16).digest()
+            for a, b in zip(begin.tolist(), (end + LENGTH).tolist())), np.int64).reshape(-1, 2)
         before = np.concatenate(([0], ends))[part]
-        yield numbers[part], grams[anchor], whole >> np.uint64(32), begin - before + offsets[part], anchor - begin, end - begin
+        yield numbers[part], grams[anchor], whole, begin - before + offsets[part], anchor - begin, end - begin
 
 
 def _find_segments(docs: DataFrame) -> DataFrame:
@@ -95,11 +98,11 @@ def _find_segments(docs: DataFrame) -> DataFrame:
             marks = np.array([zlib.crc32(t) & ((1 << _MARK_BITS) - 1) for t in texts])
             for number, anchor, whole, start, to_anchor, to_last in segments(texts):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(whole.astype(np.uint32).view(np.int32)),
+                    [pa.array(anchor.view(np.int64)), pa.array(whole[:, 0]), pa.array(whole[:, 1]),
                      pa.array(ids[number]), pa.array(_place(start, to_anchor, to_last, marks[number]))],
-                    ["anchor", "whole", "doc_id", "place"])
+                    ["anchor", "whole", "whole2", "doc_id", "place"])
 
-    return docs.select("doc_id", "data").mapInArrow(find, "anchor long, whole int, doc_id long, place long")
+    return docs.select("doc_id", "data").mapInArrow(find, "anchor long, whole long, whole2 long, doc_id long, place long")
 
 
 def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +116,12 @@ def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = [batch.column(i).to_numpy() for i in range(4)]
+        rows = [batch.column(i).to_numpy() for i in range(5)]
         if carried:
             rows = [np.concatenate(([c], r)) for c, r in zip(carried, rows)]
-        anchor, whole, doc, place = rows
-        new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])))
+        anchor, whole, whole2, doc, place = rows
+        new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])
+                              | (whole2[1:] != whole2[:-1])))
         first = np.flatnonzero(new)
         own = first[np.cumsum(new) - 1]
         repeated = (doc != doc[own]) | (place >> 32 != place[own] >> 32)
@@ -130,7 +134,7 @@ def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[given]) for x in (anchor, doc, place, repeated)], names)
         carried, carried_shares = [x[last] for x in rows], bool(shares[-1])
     if carried and carried_shares:
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (carried[0], carried[2], carried[3], False)], names)
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (carried[0], carried[3], carried[4], False)], names)
 
 
 def common_extension(hashes: PrefixHashes, left: np.ndarray, right: np.ndarray, limit: int = LENGTH) -> np.ndarray:
@@ -244,7 +248,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_repeats(docs: DataFrame, work: Workspace) -> DataFrame:
     """doc_id, mark and repeated spans (start, end) of rows (doc_id, data); spans may overlap."""
     found = work.save(
-        _find_segments(docs).repartition("anchor").sortWithinPartitions("anchor", "whole", "doc_id", "place")
+        _find_segments(docs).repartition("anchor").sortWithinPartitions("anchor", "whole", "whole2", "doc_id", "place")
         .mapInArrow(_classify, "anchor long, doc_id long, place long, repeated boolean"), "segments")
     start = F.shiftright("place", 32)
     mark = F.col("place").bitwiseAND((1 << _MARK_BITS) - 1)
