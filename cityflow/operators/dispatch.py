@@ -15,7 +15,8 @@ city history, to stay distributed:
    its next ping. A group is bounded by one chunk of fleet activity, whatever
    the length of the history.
 3. Leases across chunk edges: a taxi booked again before its lease ended,
-   without a new ping, loses the later booking.
+   without a new ping, loses the later booking. Only the requests that lose one
+   are replayed again, around the edges and with all other bookings known.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import types as T
 
 from cityflow.config import (DISPATCH_FARE, DISPATCH_SPEED_KMH, FALLBACK_SECONDS, LEASE_SECONDS, MIN_ETA_SECONDS)
 from cityflow.functions.geo import haversine_km
+from cityflow.session import cut_lineage
 
 # How far back a streaming matcher looks for positions.
 STALE_SECONDS = 300
@@ -81,6 +83,11 @@ def _replay(proximity: dict, fallback_s: int, lease_s: int):
     def step(reqs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
         if reqs.empty:
             return pd.DataFrame([], columns=cols)
+        held: dict = {}  # by taxi, bookings made before this replay with the ping they rest on
+        known = spans["booked"].notna()
+        for taxi, since, ping in zip(*(spans.loc[known, c].to_numpy() for c in ("taxi_id", "booked", "start"))):
+            held.setdefault(taxi, []).append((since, ping))
+        spans = spans[~known]
         waiting = {}  # by zone, spans that have not begun, the next one last
         for z, g in spans.groupby("zone_id"):
             g = g.sort_values(["start", "taxi_id"], ascending=False)
@@ -90,6 +97,16 @@ def _replay(proximity: dict, fallback_s: int, lease_s: int):
         booked: dict = {}
         out = []
 
+        def lease_end(span, at):
+            """When the lease ends that keeps the taxi from being booked at `at`, if there is one."""
+            since = booked.get(span[1])
+            if since is not None and since + lease > at and span[0] <= since:
+                return since + lease
+            for since, ping in held.get(span[1], ()):
+                if since - lease < at < since + lease and span[0] <= since and (since <= at or ping <= at):
+                    return since + lease
+            return None
+
         def pick(z, at):
             """The free taxi of the zone with the oldest last ping; `at` never goes back."""
             if z not in waiting:
@@ -100,11 +117,10 @@ def _replay(proximity: dict, fallback_s: int, lease_s: int):
                 heapq.heappush(free[z], heapq.heappop(leased[z])[1])
             while free[z]:
                 span = free[z][0]
-                since = booked.get(span[1])
                 if span[2] <= at:
                     heapq.heappop(free[z])
-                elif since is not None and since + lease > at and span[0] <= since:
-                    heapq.heappush(leased[z], (since + lease, heapq.heappop(free[z])))
+                elif (until := lease_end(span, at)) is not None:
+                    heapq.heappush(leased[z], (until, heapq.heappop(free[z])))
                 else:
                     booked[span[1]] = at
                     return span[1], span[0]
@@ -139,25 +155,18 @@ def _replay(proximity: dict, fallback_s: int, lease_s: int):
 def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame, proximity: DataFrame,
                    fallback_s: int = FALLBACK_SECONDS, lease_s: int = LEASE_SECONDS, stale_s: int | None = None,
                    speed_kmh: float = DISPATCH_SPEED_KMH, min_eta_s: int = MIN_ETA_SECONDS,
-                   chunk_s: int = 86_400, prior: DataFrame | None = None) -> DataFrame:
+                   chunk_s: int = 300, prior: DataFrame | None = None) -> DataFrame:
     """One row per request: matched taxi (or nulls), zone it came from, ETA and the SLA flag.
 
     `prior` (trip_id, taxi_id, matched_at, last_ping) holds bookings made earlier, e.g. by previous
-    micro-batches; their leases are honoured by the lease check.
+    micro-batches; their leases are honoured.
     """
     c_us = F.lit(chunk_s * 1_000_000)
     req = requests.select("trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at", "msg_id",
                           "call_type")
     spans = availability(positions, stale_s)
-    # each span joins every chunk whose attempts (request time .. + delay) it can serve
-    first = F.floor((F.unix_micros("start") - F.lit(fallback_s * 1_000_000)) / c_us)
     latest = req.agg((F.max("requested_at") + F.expr(f"INTERVAL {fallback_s} SECONDS")).alias("latest"))
     spans = spans.join(F.broadcast(latest)).where(F.col("start") <= F.col("latest"))
-    last = F.greatest(first, F.floor(F.unix_micros(F.least(F.coalesce("end", "latest"), "latest")) / c_us))
-    spans_c = spans.select("taxi_id", "zone_id", "start", "end", F.explode(F.sequence(first, last)).alias("_c"))
-    reqs_c = req.select("trip_id", "origin_zone", "requested_at", "msg_id",
-                        F.floor(F.unix_micros("requested_at") / c_us).alias("_c"))
-    spans_c = spans_c.join(reqs_c.select("_c").distinct(), "_c", "left_semi")
     order: dict[int, list] = {}
     for r in sorted(proximity.select("zone_id", "other_zone_id", "rank").collect(),
                     key=lambda r: (r["zone_id"], r["rank"])):
@@ -165,25 +174,41 @@ def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame,
     # the replay is CPU-bound while its input is small: pin the partition count so adaptive
     # coalescing keeps chunks spread over the cluster
     n = max(requests.sparkSession.sparkContext.defaultParallelism * 2, 1)
-    m = reqs_c.repartition(n, "_c").groupBy("_c").cogroup(spans_c.repartition(n, "_c").groupBy("_c")).applyInPandas(
-        _replay(order, fallback_s, lease_s), _REPLAY_SCHEMA)
-    # leases across chunk edges: a taxi booked again before its lease ended, without a new ping, loses the later booking
-    m = m.withColumn("_new", F.lit(True))
-    if prior is not None:
-        m = m.unionByName(prior.select("trip_id", "taxi_id", F.lit(None).cast("int").alias("taxi_zone"), "last_ping",
-                                       "matched_at", F.lit(None).cast("boolean").alias("same_zone"),
-                                       F.lit(False).alias("_new")))
-    w = Window.partitionBy("taxi_id").orderBy("matched_at", "trip_id")
-    lease = F.expr(f"INTERVAL {lease_s} SECONDS")
-    m = m.withColumn("_prev", F.lag("matched_at").over(w)) \
-         .withColumn("_next", F.lead(F.struct("matched_at", "last_ping", "_new")).over(w))
-    clash = F.col("_prev").isNotNull() & (F.col("matched_at") < F.col("_prev") + lease) \
-        & (F.col("last_ping") <= F.col("_prev"))
-    # a booking already committed earlier (prior) that falls inside this one's lease wins over it
-    clash_next = F.col("_next").isNotNull() & ~F.col("_next._new") \
-        & (F.col("_next.matched_at") < F.col("matched_at") + lease) & (F.col("_next.last_ping") <= F.col("matched_at"))
-    m = m.where(~F.coalesce(clash, F.lit(False)) & ~F.coalesce(clash_next, F.lit(False)) & F.col("_new")) \
-         .drop("_prev", "_next", "_new")
+
+    def replay(reqs: DataFrame, known: DataFrame | None, shift_s: int) -> DataFrame:
+        """Bookings of the requests, by chunks that begin shift_s early; `lost` where another chunk's booking goes first."""
+        def chunk(ts, add_s: int = 0):
+            return F.floor((F.unix_micros(ts) + F.lit((shift_s + add_s) * 1_000_000)) / c_us)
+
+        reqs_c = reqs.select("trip_id", "origin_zone", "requested_at", "msg_id", chunk("requested_at").alias("_c"))
+        # each span joins every chunk whose attempts (request time .. + delay) it can serve
+        first = chunk("start", -fallback_s)
+        last = F.greatest(first, chunk(F.least(F.coalesce("end", "latest"), "latest")))
+        spans_c = spans.select("taxi_id", "zone_id", "start", "end", F.lit(None).cast("timestamp").alias("booked"),
+                               F.explode(F.sequence(first, last)).alias("_c"))
+        if known is not None:
+            near = F.sequence(chunk("matched_at", -lease_s - fallback_s), chunk("matched_at", lease_s))
+            spans_c = spans_c.unionByName(known.select(
+                "taxi_id", F.lit(None).cast("int").alias("zone_id"), F.col("last_ping").alias("start"),
+                F.lit(None).cast("timestamp").alias("end"), F.col("matched_at").alias("booked"), F.explode(near).alias("_c")))
+        spans_c = spans_c.join(reqs_c.select("_c").distinct(), "_c", "left_semi")
+        m = reqs_c.repartition(n, "_c").groupBy("_c").cogroup(spans_c.repartition(n, "_c").groupBy("_c")).applyInPandas(
+            _replay(order, fallback_s, lease_s), _REPLAY_SCHEMA)
+        w = Window.partitionBy("taxi_id").orderBy("matched_at", "trip_id")
+        before = F.lag("matched_at").over(w)
+        clash = (F.col("matched_at") < before + F.expr(f"INTERVAL {lease_s} SECONDS")) & (F.col("last_ping") <= before)
+        return cut_lineage(m.withColumn("lost", F.coalesce(clash, F.lit(False))))
+
+    m = replay(req, prior, 0)
+    lost, kept, shift_s = m.where("lost"), m.where("not lost").drop("lost"), 0
+    while not lost.isEmpty():
+        shift_s = chunk_s // 2 - shift_s  # the last edges now lie inside a chunk
+        known = kept.select("trip_id", "taxi_id", "matched_at", "last_ping")
+        if prior is not None:
+            known = known.unionByName(prior.select(*known.columns))
+        m = replay(req.join(lost.select("trip_id"), "trip_id", "left_semi"), known, shift_s)
+        lost, kept = m.where("lost"), kept.unionByName(m.where("not lost").drop("lost"))
+    m = kept
     # ETA from the taxi's zone centroid to the origin centroid
     cz = zones.select(F.col("zone_id").alias("taxi_zone"), F.col("centroid_lon").alias("t_lon"),
                       F.col("centroid_lat").alias("t_lat"))

@@ -69,3 +69,12 @@ def test_silent_taxi_stays_free_and_chunks_do_not_matter(spark):
     found = [sorted(match_requests(spark.createDataFrame(req, REQ), spark.createDataFrame(pos, POS), z, zone_proximity(z),
                                    chunk_s=chunk).select("trip_id", "taxi_id").collect()) for chunk in (86_400, 3600)]
     assert found[0] == found[1] and all(r["taxi_id"] for r in found[0])
+
+
+def test_booking_lost_at_a_chunk_edge_is_replayed(spark):
+    z, edge = _zones(spark), dt.datetime(2024, 3, 4, 8, 5)
+    pos = spark.createDataFrame([(1, edge - dt.timedelta(seconds=60 - i), f"t{i}", "available") for i in range(3)], POS)
+    req = spark.createDataFrame([(f"r{i}", "u", 1, 2, edge + dt.timedelta(seconds=s), i, "A")
+                                 for i, s in enumerate((-2, -1, 1))], REQ)
+    found = match_requests(req, pos, z, zone_proximity(z), chunk_s=300)
+    assert sorted((r["trip_id"], r["taxi_id"]) for r in found.collect()) == [("r0", "t0"), ("r1", "t1"), ("r2", "t2")]
