@@ -134,18 +134,34 @@ def _levels(lang: str, source: str) -> Column:
                    F.struct(F.lit(0).alias("level"), F.lit("").alias("g1"), F.lit("").alias("g2")))
 
 
+def deal_blocks(measured: DataFrame, sizes: DataFrame, lang: str, source: str) -> DataFrame:
+    """Rows of every group key with their block: distinct feature vectors with their number of copies there.
+
+    Copies of one text are counted first and then spread evenly over the blocks of
+    the group, so that each block is a fair sample of some BLOCK_ROWS rows.
+    """
+    keys = ["level", "g1", "g2"]
+    counted = measured.groupBy(lang, source, *FEATURES).agg(F.count("*").alias("all_copies"))
+    dealt = counted.select(F.explode(_levels(lang, source)).alias("k"), F.xxhash64(lang, source, *FEATURES).alias("first"),
+                           "all_copies", *FEATURES).select("k.*", "first", "all_copies", *FEATURES).join(sizes, keys)
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("rows") / BLOCK_ROWS)).cast("long")
+    dealt = dealt.withColumn("blocks", blocks).withColumn(
+        "turn", F.explode(F.sequence(F.lit(0).cast("long"), F.least("all_copies", "blocks") - 1)))
+    return dealt.select(*keys, *FEATURES, F.expr("pmod(pmod(first, blocks) + turn, blocks)").alias("block"),
+                        F.expr("(all_copies - turn + blocks - 1) div blocks").alias("copies"))
+
+
 def robust_estimates(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Centre and inverse scatter (arrays) for every group key (level, g1, g2) with its number of rows."""
     d, keys = len(FEATURES), ["level", "g1", "g2"]
     rows = measured.select(F.explode(_levels(lang, source)).alias("k"), *FEATURES).select("k.*", *FEATURES)
     sizes = Workspace(measured.sparkSession, "groups").save(rows.groupBy(*keys).agg(F.count("*").alias("rows")), "sizes")
     by_group = F.broadcast if sizes.count() <= BROADCAST_GROUPS else lambda groups: groups
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("rows") / BLOCK_ROWS))
     # Dealt by block, not by group: one group may hold most rows.
-    blocked = rows.join(by_group(sizes), keys).withColumn(
-        "block", F.pmod(F.xxhash64(*FEATURES), blocks)).repartition(*keys, "block")
+    blocked = deal_blocks(measured, by_group(sizes), lang, source).repartition(*keys, "block")
 
     def block(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.loc[frame.index.repeat(frame["copies"])]
         values = frame[FEATURES].to_numpy()
         center, scatter = concentrate(values[np.lexsort(values.T)])
         return pd.DataFrame({**{k: [frame[k].iat[0]] for k in keys}, "n": [len(frame)],
