@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 from cityflow.llm import duplicates, language, packing, privacy, queries, repeats
 from cityflow.llm.workspace import Workspace
 
-# Below this cosine a text shares no more with any learned language than chance.
-LEAST_LIKENESS = 0.05
-
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in one of the languages that the labelled ones teach."""
+    """Documents with a language; short texts stay, however little they share with the labelled ones."""
     training = docs.select(F.col("doc_id").alias("id"), "text", "lang")
     judged = language.predict_language(docs, language.fit_prototypes(training))
-    return judged.filter(F.col("score") >= LEAST_LIKENESS).select(*docs.columns)
+    return judged.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,0 +1,11 @@
+"""Stages of the corpus pipeline on made-up texts."""
+
+from corpus_pipeline import in_known_language
+
+
+def test_short_texts_keep_their_place(spark):
+    short = ["Avec.", "Jazz.", "Kiwi.", "Fjord.", "Quiz.", "Yak.", "Zulu.", "Oboe."]
+    rows = [(0, "the other thing that they then gathered there", "en"), (1, "123 456", None)]
+    rows += [(i, text, None) for i, text in enumerate(short, 2)]
+    kept = in_known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, *range(2, 10)]
