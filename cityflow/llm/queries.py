@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityflow.llm import duplicates, language, packing, pieces, privacy, quality, repeats, topk, toxicity, webpages
+from cityflow.llm import (duplicates, language, licenses, packing, pieces, privacy, quality, repeats, topk, toxicity,
+                          webpages)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -77,3 +78,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs).select(
         "doc_id", (F.octet_length("kept") + length).cast("long").alias("n_bytes"), length.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in every document; the score is 1 for a name, else the best covered notice's share."""
+    found = licenses.scan_licenses(read(spark, data_dir, "documents"))
+    named = F.transform("names", lambda n: n["label"])
+    quoted = F.transform("notices", lambda n: n["label"])
+    places = F.transform("names", lambda n: n["word"])
+    covered = F.coalesce(F.array_max(F.transform("notices", lambda n: n["cover"])), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"),
+        F.when(F.size("names") > 0, 1.0).otherwise(covered).alias("score"))
