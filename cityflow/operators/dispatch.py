@@ -1,226 +1,222 @@
-"""Batch dispatch: match ride requests to free taxis, in the origin zone first, then after a delay in the
-nearest other zone with a free taxi.
-
-Matching is sequential in nature (each match changes the next request's
-choices), so it is replayed in event-time order -- but per time chunk, not per
-city history, to stay distributed:
-
-1. Availability: each position holds from its event time until the taxi's
-   next ping; spans whose status is 'available' are the supply.
-2. Replay: requests are grouped by chunk of request time (`chunk_s`); each
-   group receives its requests and the availability spans overlapping the
-   chunk and replays them in time order: a request takes the free taxi of its
-   zone with the oldest last ping, else `fallback_s` later the first free taxi
-   of the nearest other zone. A match leases the taxi for `lease_s` or until
-   its next ping. A group is bounded by one chunk of fleet activity, whatever
-   the length of the history.
-3. Leases across chunk edges: a taxi booked again before its lease ended,
-   without a new ping, loses the later booking. Only the requests that lose one
-   are replayed again, around the edges and with all other bookings known.
+"""Dispatch: match ride requests to free taxis, in the origin zone first, then after a delay in the nearest
+other zone with a free taxi.
+
+A taxi holds its last known position until its next ping; it is free while its status there is 'available'.
+A request takes the free taxi of its zone with the oldest last ping, else `fallback_s` later the first free
+taxi of the nearest other zone. A match leases the taxi for `lease_s` or until its next ping.
+
+Each match changes the next request's choices, so events are replayed in the order of their time.
+`Dispatcher` holds what that needs: the fleet, the leases and the waiting requests. The streaming matcher keeps
+it in Spark's state store. The batch job cuts the log into parts of similar size in time and replays them side
+by side: a part starts from the fleet as its earlier parts leave it. Leases and waiting requests that cross an
+edge are handed on, and parts that started without them are replayed until every part has what the one before
+it hands on. A long history therefore costs one fleet for each part, however long taxis are silent.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cityflow.config import (DISPATCH_FARE, DISPATCH_SPEED_KMH, FALLBACK_SECONDS, LEASE_SECONDS, MIN_ETA_SECONDS)
 from cityflow.functions.geo import haversine_km
+from cityflow.operators.ordered import bucketed
 from cityflow.session import cut_lineage
 
-# How far back a streaming matcher looks for positions.
-STALE_SECONDS = 300
+SECOND = 1_000_000  # times are whole microseconds
+EVENTS_PER_PART = 1_000_000
 
 
-def next_time(df: DataFrame, key: str, ts_col: str, tie_col: str, bucket_s: int = 3600, out_col: str = "next_ts") -> DataFrame:
-    """Next `ts_col` of the same key, spread over key x time buckets so that a busy key is many groups.
+class Dispatcher:
+    """A city's fleet, leases and waiting requests at one moment, moved on event by event.
 
-    The last row of a bucket takes the first time of the key's next bucket that has rows.
+    `emit(trip_id, taxi_id, zone, last_ping, matched_at, same_zone)` gets the outcome of every request; taxi,
+    zone, ping and time are None where no taxi was found. Of events at one time, pings come first, then waiting
+    requests, then new ones.
     """
-    x = df.withColumn("_b", F.floor(F.unix_micros(ts_col) / F.lit(bucket_s * 1_000_000)))
-    x = x.withColumn("_lead", F.lead(ts_col).over(Window.partitionBy(key, "_b").orderBy(ts_col, tie_col)))
-    first = x.groupBy(key, "_b").agg(F.min(ts_col).alias("_first"))
-    after = first.select(key, "_b", F.lead("_first").over(Window.partitionBy(key).orderBy("_b")).alias("_after"))
-    return x.join(after, [key, "_b"]).withColumn(out_col, F.coalesce("_lead", "_after")).drop("_b", "_lead", "_after")
 
+    def __init__(self, nearest: dict[int, list[int]], fallback_s: int, lease_s: int, emit: Callable[..., None]):
+        self.nearest, self.emit = nearest, emit
+        self.fallback, self.lease = fallback_s * SECOND, lease_s * SECOND
+        self.fleet: dict[str, tuple[int, int, bool]] = {}  # last ping, zone, available
+        self.booked: dict[str, int] = {}                   # since when; a later ping ends it
+        self.waiting: list[tuple[int, int, str, int]] = []  # due, msg_id, trip_id, zone
+        self._free: dict[int, list[tuple[int, str]]] = {}   # by zone, the oldest ping first; checked when taken
+        self._leased: dict[int, list[tuple[int, int, str]]] = {}
+
+    def ping(self, at: int, zone: int, taxi: str, available: bool) -> None:
+        """A position; one older than the last known is ignored."""
+        if taxi in self.fleet and (at, zone) < self.fleet[taxi][:2]:
+            return
+        self.fleet[taxi] = (at, zone, available)
+        if self.booked.get(taxi, at) < at:
+            del self.booked[taxi]
+        if available:
+            heapq.heappush(self._free.setdefault(zone, []), (at, taxi))
+
+    def request(self, at: int, msg_id: int, trip: str, zone: int, asked_at: int | None = None) -> None:
+        """A request tried at a time, its own unless it came late; without a taxi it waits, counted from its own time."""
+        if not self._take(zone, at, trip, True):
+            heapq.heappush(self.waiting, ((at if asked_at is None else asked_at) + self.fallback, msg_id, trip, zone))
+
+    def retry(self, before: int) -> None:
+        """Waiting requests that are due before a time try the other zones, nearest first."""
+        while self.waiting and self.waiting[0][0] < before:
+            due, _, trip, zone = heapq.heappop(self.waiting)
+            if not any(self._take(other, due, trip, False) for other in self.nearest.get(zone, ())):
+                self.emit(trip, None, None, None, None, None)
+
+    def _take(self, zone: int, at: int, trip: str, same_zone: bool) -> bool:
+        free, leased = self._free.get(zone, []), self._leased.setdefault(zone, [])
+        while leased and leased[0][0] <= at:
+            heapq.heappush(free, heapq.heappop(leased)[1:])
+        while free:
+            ping, taxi = free[0]
+            since = self.booked.get(taxi)
+            if self.fleet[taxi] != (ping, zone, True):
+                heapq.heappop(free)
+            elif since is not None and since + self.lease > at:
+                heapq.heappush(leased, (since + self.lease, *heapq.heappop(free)))
+            else:
+                self.booked[taxi] = at
+                self.emit(trip, taxi, zone, ping, at, same_zone)
+                return True
+        return False
 
-def availability(positions: DataFrame, stale_s: int | None = None) -> DataFrame:
-    """(taxi_id, zone_id, start, end): spans during which a taxi's latest position is 'available'.
 
-    A position holds from its event time until the taxi's next ping (end null: no later ping), with
-    stale_s at most that many seconds.
-    """
-    p = positions.select("taxi_id", "zone_id", "event_time", "status")
-    end = F.col("next_ts")
-    if stale_s is not None:
-        end = F.least(end, F.col("event_time") + F.expr(f"INTERVAL {int(stale_s)} SECONDS"))
-    return next_time(p, "taxi_id", "event_time", "zone_id").where(F.lower("status") == "available").select(
-        "taxi_id", "zone_id", F.col("event_time").alias("start"), end.alias("end")).where(
-        F.col("end").isNull() | (F.col("end") > F.col("start")))
-
-
-MATCH_COLUMNS = ["trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at", "msg_id", "taxi_id",
-                 "taxi_zone", "last_ping", "matched_at", "eta_seconds", "matched_within_sla"]
-
-_REPLAY_SCHEMA = T.StructType([
-    T.StructField("trip_id", T.StringType()), T.StructField("taxi_id", T.StringType()),
-    T.StructField("taxi_zone", T.IntegerType()), T.StructField("last_ping", T.TimestampType()),
-    T.StructField("matched_at", T.TimestampType()), T.StructField("same_zone", T.BooleanType()),
-])
-
-
-def _replay(proximity: dict, fallback_s: int, lease_s: int):
-    """Ordered replay of one time chunk: requests try their zone at once, other zones after the delay."""
-    cols = ["trip_id", "taxi_id", "taxi_zone", "last_ping", "matched_at", "same_zone"]
-    fb = pd.Timedelta(seconds=fallback_s)
-    lease = pd.Timedelta(seconds=lease_s)
-
-    def step(reqs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
-        if reqs.empty:
-            return pd.DataFrame([], columns=cols)
-        held: dict = {}  # by taxi, bookings made before this replay with the ping they rest on
-        known = spans["booked"].notna()
-        for taxi, since, ping in zip(*(spans.loc[known, c].to_numpy() for c in ("taxi_id", "booked", "start"))):
-            held.setdefault(taxi, []).append((since, ping))
-        spans = spans[~known]
-        waiting = {}  # by zone, spans that have not begun, the next one last
-        for z, g in spans.groupby("zone_id"):
-            g = g.sort_values(["start", "taxi_id"], ascending=False)
-            waiting[int(z)] = list(zip(g["start"].to_numpy(), g["taxi_id"], g["end"].fillna(pd.Timestamp.max).to_numpy()))
-        free: dict = {z: [] for z in waiting}    # begun, the oldest ping first
-        leased: dict = {z: [] for z in waiting}  # begun, but the taxi is booked until the time in front
-        booked: dict = {}
-        out = []
-
-        def lease_end(span, at):
-            """When the lease ends that keeps the taxi from being booked at `at`, if there is one."""
-            since = booked.get(span[1])
-            if since is not None and since + lease > at and span[0] <= since:
-                return since + lease
-            for since, ping in held.get(span[1], ()):
-                if since - lease < at < since + lease and span[0] <= since and (since <= at or ping <= at):
-                    return since + lease
-            return None
-
-        def pick(z, at):
-            """The free taxi of the zone with the oldest last ping; `at` never goes back."""
-            if z not in waiting:
-                return None
-            while waiting[z] and waiting[z][-1][0] <= at:
-                heapq.heappush(free[z], waiting[z].pop())
-            while leased[z] and leased[z][0][0] <= at:
-                heapq.heappush(free[z], heapq.heappop(leased[z])[1])
-            while free[z]:
-                span = free[z][0]
-                if span[2] <= at:
-                    heapq.heappop(free[z])
-                elif (until := lease_end(span, at)) is not None:
-                    heapq.heappush(leased[z], (until, heapq.heappop(free[z])))
-                else:
-                    booked[span[1]] = at
-                    return span[1], span[0]
-            return None
-
-        # at equal times a due fallback goes before a new request (kind 1 before 2)
-        events = [(t, 2, m, trip, int(z)) for trip, z, t, m in
-                  zip(reqs["trip_id"], reqs["origin_zone"], reqs["requested_at"], reqs["msg_id"])]
-        heap = events
-        heapq.heapify(heap)
-        while heap:
-            t, kind, m, trip, z = heapq.heappop(heap)
-            if kind == 2:
-                hit = pick(z, np.datetime64(t))
-                if hit is not None:
-                    out.append((trip, hit[0], z, hit[1], t, True))
-                else:
-                    heapq.heappush(heap, (t + fb, 1, m, trip, z))
+# What a part of the log is replayed from: the fleet, leases and waiting requests at its start, then its events.
+KNOWN, LEASE, WAITING, PING, REQUEST, END = range(6)
+_EVENT = "part long, kind int, at long, zone int, id string, msg_id long, available boolean"
+_OUTCOME = f"{_EVENT}, trip_id string, last_ping long, same_zone boolean"
+
+
+def nearest_zones(proximity: DataFrame) -> dict[int, list[int]]:
+    """The other zones of every zone, nearest first."""
+    order: dict[int, list[int]] = {}
+    for r in sorted(proximity.select("zone_id", "rank", "other_zone_id").collect()):
+        order.setdefault(int(r["zone_id"]), []).append(int(r["other_zone_id"]))
+    return order
+
+
+def _replay_part(nearest: dict[int, list[int]], fallback_s: int, lease_s: int):
+    def replay(rows: pd.DataFrame) -> pd.DataFrame:
+        part, out = int(rows["part"].iloc[0]), []
+
+        def emit(trip, taxi, zone, ping, at, same_zone):
+            out.append((part, REQUEST, at, zone, taxi, 0, None, trip, ping, same_zone))
+
+        city = Dispatcher(nearest, fallback_s, lease_s, emit)
+        rows = rows.assign(live=rows["kind"] >= PING).sort_values(["live", "at", "kind", "zone", "msg_id", "id"])
+        for kind, at, zone, name, msg_id, available in zip(
+                *(rows[c].tolist() for c in ("kind", "at", "zone", "id", "msg_id", "available"))):
+            if kind in (KNOWN, PING):
+                if kind == PING:
+                    city.retry(at)
+                city.ping(at, int(zone), name, available)
+            elif kind == REQUEST:
+                city.retry(at + 1)
+                city.request(at, int(msg_id), name, int(zone))
+            elif kind == LEASE:
+                city.booked[name] = at
+            elif kind == WAITING:
+                heapq.heappush(city.waiting, (at, int(msg_id), name, int(zone)))
             else:
-                for other in proximity.get(z, ()):
-                    hit = pick(other, np.datetime64(t))
-                    if hit is not None:
-                        out.append((trip, hit[0], other, hit[1], t, False))
-                        break
-        res = pd.DataFrame(out, columns=cols)
-        res["last_ping"] = pd.to_datetime(res["last_ping"])
-        res["matched_at"] = pd.to_datetime(res["matched_at"])
-        return res
-    return step
+                city.retry(at)
+                out += [(part, LEASE, since, None, taxi, 0, None, None, None, None)
+                        for taxi, since in city.booked.items() if since + city.lease > at]
+                out += [(part, WAITING, due, zone, trip, msg_id, None, None, None, None)
+                        for due, msg_id, trip, zone in city.waiting]
+                city.waiting = []
+        city.retry(1 << 62)
+        return pd.DataFrame(out, columns=[c.split()[0] for c in _OUTCOME.split(", ")])
+    return replay
+
+
+def _fleet_at_start(events: DataFrame, parts: DataFrame) -> DataFrame:
+    """The last position before each part of every taxi seen in an earlier one."""
+    last = events.filter(F.col("kind") == PING).groupBy("id", "part").agg(
+        F.max_by(F.struct("at", "zone", "available"), F.struct("at", "zone")).alias("p"))
+    to = F.coalesce(F.lead("part").over(Window.partitionBy("id").orderBy("part")), F.col("final"))
+    held = last.crossJoin(F.broadcast(parts.agg(F.max("part").alias("final")))).withColumn("to", to)
+    return held.filter("part < to").select(
+        F.explode(F.sequence(F.col("part") + 1, "to")).alias("part"), F.lit(KNOWN).alias("kind"), "p.at", "p.zone", "id",
+        F.lit(0).cast("long").alias("msg_id"), "p.available")
+
+
+def _digests(carried: DataFrame, name: str) -> DataFrame:
+    return carried.groupBy("part").agg(F.struct(F.count("*"), F.bit_xor(F.xxhash64("kind", "at", "zone", "id"))).alias(name))
+
+
+def replay_log(positions: DataFrame, requests: DataFrame, nearest: dict[int, list[int]], fallback_s: int, lease_s: int,
+               events_per_part: int = EVENTS_PER_PART) -> DataFrame:
+    """Outcome of every request: trip_id, taxi_id, taxi_zone, last_ping, matched_at and same_zone (nulls: no taxi)."""
+    at, none = (lambda c: F.unix_micros(c).alias("at")), F.lit(None)
+    pings = positions.select(F.lit(PING).alias("kind"), at("event_time"), F.col("zone_id").cast("int").alias("zone"),
+                             F.col("taxi_id").alias("id"), F.lit(0).cast("long").alias("msg_id"),
+                             F.coalesce(F.lower("status") == "available", F.lit(False)).alias("available"))
+    asked = requests.select(F.lit(REQUEST).alias("kind"), at("requested_at"), F.col("origin_zone").cast("int").alias("zone"),
+                            F.col("trip_id").alias("id"), F.col("msg_id").cast("long"), none.cast("boolean").alias("available"))
+    events = cut_lineage(pings.unionByName(asked))
+    columns = [c.split()[0] for c in _EVENT.split(", ")]
+    events = bucketed(events, "at", events, events_per_part).withColumnRenamed("_bucket", "part").select(*columns)
+    parts = cut_lineage(events.groupBy("part").agg(F.min("at").alias("start")))
+    after = F.lead("start").over(Window.orderBy("part"))  # one row for each part
+    ends = parts.select("part", F.lit(END).alias("kind"), after.alias("at"), none.cast("int").alias("zone"),
+                        none.cast("string").alias("id"), F.lit(0).cast("long").alias("msg_id"), none.cast("boolean").alias("available")
+                        ).filter("at is not null")
+    several = not ends.isEmpty()
+    whole = events.unionByName(_fleet_at_start(events, parts)).unionByName(ends) if several else events
+
+    def replay(rows: DataFrame) -> DataFrame:
+        return cut_lineage(rows.groupBy("part").applyInPandas(_replay_part(nearest, fallback_s, lease_s), _OUTCOME))
+
+    outcomes = replay(whole)
+    begun_with = outcomes.limit(0).select(*columns)
+    while several:
+        handed_on = outcomes.filter(F.col("kind") != REQUEST).withColumn("part", F.col("part") + 1).select(*columns)
+        wrong = cut_lineage(_digests(handed_on, "now").join(_digests(begun_with, "then"), "part", "full").filter(
+            ~F.col("now").eqNullSafe(F.col("then"))).select("part"))
+        if wrong.isEmpty():
+            break
+        again = replay(whole.unionByName(handed_on).join(F.broadcast(wrong), "part", "left_semi"))
+        outcomes = cut_lineage(outcomes.join(F.broadcast(wrong), "part", "left_anti").unionByName(again))
+        begun_with = handed_on
+    return outcomes.filter(F.col("kind") == REQUEST).select(
+        "trip_id", F.col("id").alias("taxi_id"), F.col("zone").alias("taxi_zone"),
+        F.timestamp_micros("last_ping").alias("last_ping"), F.timestamp_micros("at").alias("matched_at"), "same_zone")
+
+
+REQUEST_COLUMNS = ["trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at", "msg_id"]
+MATCH_COLUMNS = [*REQUEST_COLUMNS, "taxi_id", "taxi_zone", "last_ping", "matched_at"]
+
+
+def with_arrival(outcomes: DataFrame, zones: DataFrame, speed_kmh: float = DISPATCH_SPEED_KMH,
+                 min_eta_s: int = MIN_ETA_SECONDS) -> DataFrame:
+    """Adds the ETA, from the centroid of the taxi's zone to that of the origin, and the SLA flag (same zone)."""
+    def centroid(zone: str, prefix: str) -> DataFrame:
+        return zones.select(F.col("zone_id").alias(zone), F.col("centroid_lon").alias(f"{prefix}_lon"),
+                            F.col("centroid_lat").alias(f"{prefix}_lat"))
+
+    out = outcomes.join(centroid("taxi_zone", "t"), "taxi_zone", "left").join(centroid("origin_zone", "o"), "origin_zone", "left")
+    eta = F.greatest(F.lit(min_eta_s), F.floor(haversine_km("t_lon", "t_lat", "o_lon", "o_lat") / speed_kmh * 3600))
+
+    def if_matched(value: Column) -> Column:
+        return F.when(F.col("taxi_id").isNotNull(), value)
+
+    return out.select(*MATCH_COLUMNS, "call_type", if_matched(eta.cast("int")).alias("eta_seconds"),
+                      if_matched(F.col("same_zone")).alias("matched_within_sla"))
 
 
 def match_requests(requests: DataFrame, positions: DataFrame, zones: DataFrame, proximity: DataFrame,
-                   fallback_s: int = FALLBACK_SECONDS, lease_s: int = LEASE_SECONDS, stale_s: int | None = None,
-                   speed_kmh: float = DISPATCH_SPEED_KMH, min_eta_s: int = MIN_ETA_SECONDS,
-                   chunk_s: int = 300, prior: DataFrame | None = None) -> DataFrame:
-    """One row per request: matched taxi (or nulls), zone it came from, ETA and the SLA flag.
-
-    `prior` (trip_id, taxi_id, matched_at, last_ping) holds bookings made earlier, e.g. by previous
-    micro-batches; their leases are honoured.
-    """
-    c_us = F.lit(chunk_s * 1_000_000)
-    req = requests.select("trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at", "msg_id",
-                          "call_type")
-    spans = availability(positions, stale_s)
-    latest = req.agg((F.max("requested_at") + F.expr(f"INTERVAL {fallback_s} SECONDS")).alias("latest"))
-    spans = spans.join(F.broadcast(latest)).where(F.col("start") <= F.col("latest"))
-    order: dict[int, list] = {}
-    for r in sorted(proximity.select("zone_id", "other_zone_id", "rank").collect(),
-                    key=lambda r: (r["zone_id"], r["rank"])):
-        order.setdefault(int(r["zone_id"]), []).append(int(r["other_zone_id"]))
-    # the replay is CPU-bound while its input is small: pin the partition count so adaptive
-    # coalescing keeps chunks spread over the cluster
-    n = max(requests.sparkSession.sparkContext.defaultParallelism * 2, 1)
-
-    def replay(reqs: DataFrame, known: DataFrame | None, shift_s: int) -> DataFrame:
-        """Bookings of the requests, by chunks that begin shift_s early; `lost` where another chunk's booking goes first."""
-        def chunk(ts, add_s: int = 0):
-            return F.floor((F.unix_micros(ts) + F.lit((shift_s + add_s) * 1_000_000)) / c_us)
-
-        reqs_c = reqs.select("trip_id", "origin_zone", "requested_at", "msg_id", chunk("requested_at").alias("_c"))
-        # each span joins every chunk whose attempts (request time .. + delay) it can serve
-        first = chunk("start", -fallback_s)
-        last = F.greatest(first, chunk(F.least(F.coalesce("end", "latest"), "latest")))
-        spans_c = spans.select("taxi_id", "zone_id", "start", "end", F.lit(None).cast("timestamp").alias("booked"),
-                               F.explode(F.sequence(first, last)).alias("_c"))
-        if known is not None:
-            near = F.sequence(chunk("matched_at", -lease_s - fallback_s), chunk("matched_at", lease_s))
-            spans_c = spans_c.unionByName(known.select(
-                "taxi_id", F.lit(None).cast("int").alias("zone_id"), F.col("last_ping").alias("start"),
-                F.lit(None).cast("timestamp").alias("end"), F.col("matched_at").alias("booked"), F.explode(near).alias("_c")))
-        spans_c = spans_c.join(reqs_c.select("_c").distinct(), "_c", "left_semi")
-        m = reqs_c.repartition(n, "_c").groupBy("_c").cogroup(spans_c.repartition(n, "_c").groupBy("_c")).applyInPandas(
-            _replay(order, fallback_s, lease_s), _REPLAY_SCHEMA)
-        w = Window.partitionBy("taxi_id").orderBy("matched_at", "trip_id")
-        before = F.lag("matched_at").over(w)
-        clash = (F.col("matched_at") < before + F.expr(f"INTERVAL {lease_s} SECONDS")) & (F.col("last_ping") <= before)
-        return cut_lineage(m.withColumn("lost", F.coalesce(clash, F.lit(False))))
-
-    m = replay(req, prior, 0)
-    lost, kept, shift_s = m.where("lost"), m.where("not lost").drop("lost"), 0
-    while not lost.isEmpty():
-        shift_s = chunk_s // 2 - shift_s  # the last edges now lie inside a chunk
-        known = kept.select("trip_id", "taxi_id", "matched_at", "last_ping")
-        if prior is not None:
-            known = known.unionByName(prior.select(*known.columns))
-        m = replay(req.join(lost.select("trip_id"), "trip_id", "left_semi"), known, shift_s)
-        lost, kept = m.where("lost"), kept.unionByName(m.where("not lost").drop("lost"))
-    m = kept
-    # ETA from the taxi's zone centroid to the origin centroid
-    cz = zones.select(F.col("zone_id").alias("taxi_zone"), F.col("centroid_lon").alias("t_lon"),
-                      F.col("centroid_lat").alias("t_lat"))
-    oz = zones.select(F.col("zone_id").alias("origin_zone"), F.col("centroid_lon").alias("o_lon"),
-                      F.col("centroid_lat").alias("o_lat"))
-    out = req.join(m, "trip_id", "left").join(F.broadcast(cz), "taxi_zone", "left") \
-             .join(F.broadcast(oz), "origin_zone", "left")
-    km = haversine_km("t_lon", "t_lat", "o_lon", "o_lat")
-    eta = F.greatest(F.lit(min_eta_s), F.floor(km / speed_kmh * 3600)).cast("int")
-    return out.select(*[c for c in MATCH_COLUMNS if c not in ("eta_seconds", "matched_within_sla")], "call_type",
-                      F.when(F.col("taxi_id").isNotNull(), eta).alias("eta_seconds"),
-                      F.when(F.col("taxi_id").isNotNull(), F.col("same_zone")).alias("matched_within_sla"))
+                   fallback_s: int = FALLBACK_SECONDS, lease_s: int = LEASE_SECONDS,
+                   events_per_part: int = EVENTS_PER_PART) -> DataFrame:
+    """One row per request (unique by trip_id): matched taxi (or nulls), its zone, ETA and the SLA flag."""
+    found = replay_log(positions, requests, nearest_zones(proximity), fallback_s, lease_s, events_per_part)
+    return with_arrival(requests.select(*REQUEST_COLUMNS, "call_type").join(found, "trip_id", "left"), zones)
 
 
 def trip_records(outcomes: DataFrame, city: str, fare: float = DISPATCH_FARE) -> DataFrame:

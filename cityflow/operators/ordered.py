@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 1_000_000
 
 
-def _bucketed(df: DataFrame, order_col: str, source: DataFrame, rows_per_bucket: int) -> DataFrame:
+def bucketed(df: DataFrame, order_col: str, source: DataFrame, rows_per_bucket: int) -> DataFrame:
     """Adds _bucket: ranges of the order key that hold about rows_per_bucket rows each, however the keys cluster.
 
     Equal keys share a bucket; nulls, which sort first, are in the first one.
@@ -47,7 +47,7 @@ def running_aggregate(df: DataFrame, order_col: str, value_col: str, out_col: st
     """
     agg = F.max if how == "max" else F.sum
     frame_end = Window.currentRow if inclusive else -1
-    x = _bucketed(df, order_col, order_source if order_source is not None else df.select(order_col), rows_per_bucket)
+    x = bucketed(df, order_col, order_source if order_source is not None else df.select(order_col), rows_per_bucket)
     w_order = Window.partitionBy("_bucket").orderBy(order_col)
     w_in = w_order.rowsBetween(Window.unboundedPreceding, frame_end)
     w_all = w_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

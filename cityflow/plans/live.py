@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.config import CITY, CITY_BOX, LATENESS_SECONDS, MAX_SPEED_KMH, POSITION_TTL_SECONDS, WINDOW_SECONDS
@@ -250,13 +250,17 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched(match_outcomes(spark, data_dir))
 
 
+def unmatched_message_value() -> Column:
+    """An unmatched request as a JSON message."""
+    return F.to_json(F.struct("trip_id", "rider_id", "origin_zone", "destination_zone",
+                              F.date_format("requested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("requested_at"),
+                              "call_type", "status")).alias("value")
+
+
 def unmatched_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unkeyed JSON messages for requests that found no taxi."""
-    u = unmatched_requests(spark, data_dir)
-    value = F.to_json(F.struct("trip_id", "rider_id", "origin_zone", "destination_zone",
-                               F.date_format("requested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("requested_at"),
-                               "call_type", "status"))
-    return u.select(F.lit(None).cast("string").alias("msg_key"), "trip_id", value.alias("value"))
+    return unmatched_requests(spark, data_dir).select(
+        F.lit(None).cast("string").alias("msg_key"), "trip_id", unmatched_message_value())
 
 
 def match_quality(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -63,18 +63,30 @@ def test_invariants_on_sample(spark, sf001):
             assert b >= a + dt.timedelta(seconds=10) or ping > a
 
 
-def test_silent_taxi_stays_free_and_chunks_do_not_matter(spark):
+def test_silent_taxi_stays_free_and_parts_do_not_matter(spark):
     z, pos = _zones(spark), [(1, T0 - dt.timedelta(hours=3), f"t{i}", "available") for i in range(4)]
     req = [(f"r{i}", "u", 1, 2, T0 + dt.timedelta(seconds=120 * i), i, "A") for i in range(4)]
     found = [sorted(match_requests(spark.createDataFrame(req, REQ), spark.createDataFrame(pos, POS), z, zone_proximity(z),
-                                   chunk_s=chunk).select("trip_id", "taxi_id").collect()) for chunk in (86_400, 3600)]
+                                   events_per_part=n).select("trip_id", "taxi_id").collect()) for n in (1000, 2)]
     assert found[0] == found[1] and all(r["taxi_id"] for r in found[0])
 
 
-def test_booking_lost_at_a_chunk_edge_is_replayed(spark):
+def test_leases_and_waiting_requests_cross_edges(spark):
     z, edge = _zones(spark), dt.datetime(2024, 3, 4, 8, 5)
     pos = spark.createDataFrame([(1, edge - dt.timedelta(seconds=60 - i), f"t{i}", "available") for i in range(3)], POS)
-    req = spark.createDataFrame([(f"r{i}", "u", 1, 2, edge + dt.timedelta(seconds=s), i, "A")
-                                 for i, s in enumerate((-2, -1, 1))], REQ)
-    found = match_requests(req, pos, z, zone_proximity(z), chunk_s=300)
-    assert sorted((r["trip_id"], r["taxi_id"]) for r in found.collect()) == [("r0", "t0"), ("r1", "t1"), ("r2", "t2")]
+    # the fourth request waits for the lease of t0, which ends before its second try in another zone
+    req = spark.createDataFrame([(f"r{i}", "u", zone, 2, edge + dt.timedelta(seconds=s), i, "A")
+                                 for i, (zone, s) in enumerate([(1, -2), (1, -1), (1, 1), (2, 4)])], REQ)
+    for n in (1000, 1):
+        found = match_requests(req, pos, z, zone_proximity(z), events_per_part=n)
+        assert sorted((r["trip_id"], r["taxi_id"]) for r in found.collect()) == [
+            ("r0", "t0"), ("r1", "t1"), ("r2", "t2"), ("r3", "t0")]
+
+
+def test_many_parts_give_the_outcomes_of_one(spark, sf001):
+    lp = live.LivePipeline(spark, sf001)
+    # a tenth of the fleet, so that leases and waiting requests matter at every edge
+    few, requests = lp.positions.where("crc32(taxi_id) % 10 = 0"), lp.unique_requests
+    one, many = (match_requests(requests, few, lp.zones, zone_proximity(lp.zones), events_per_part=n) for n in (10**6, 300))
+    assert one.where("taxi_id is null").count() > 0 and one.where("not matched_within_sla").count() > 0
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityflow.operators import stats as st
-from cityflow.operators.ordered import _bucketed, running_aggregate
+from cityflow.operators.ordered import bucketed, running_aggregate
 
 
 def _ks(a, b):
@@ -60,7 +60,7 @@ def test_ks_matches_numpy(spark):
 def test_clustered_keys_are_dealt_evenly(spark):
     """99 of 100 keys lie in a hundredth of the range; no bucket holds more than a few times its share."""
     df = spark.range(10_000).select(F.when(F.col("id") % 100 == 0, F.col("id") * 100).otherwise(F.col("id")).alias("k"))
-    sizes = [r["count"] for r in _bucketed(df, "k", df, 500).groupBy("_bucket").count().collect()]
+    sizes = [r["count"] for r in bucketed(df, "k", df, 500).groupBy("_bucket").count().collect()]
     assert len(sizes) > 10 and max(sizes) < 1500
 
 

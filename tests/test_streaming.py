@@ -1,15 +1,20 @@
 """Streaming jobs over file drops: stream equals batch across a restart from the checkpoint."""
 
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
+from cityflow.operators.dispatch import match_requests
+from cityflow.operators.zones import zone_proximity
 from cityflow.plans import live
 from cityflow.sources.logs import read_log_stream
 from cityflow.sources.tables import SCHEMAS
 from cityflow.streaming.archive import read_archive, start_archive
 from cityflow.streaming.demand import demand_stream, DemandJob, read_demand
 from cityflow.streaming.fleet_state import FleetStateJob, fleet_state_stream, read_fleet
+from cityflow.streaming.matcher import TripMatcherJob, read_outcomes
 from cityflow.streaming.normalizer import GpsNormalizerJob, read_positions, read_reject_counts
 from cityflow.operators.zones import load_zones
 
@@ -90,30 +95,74 @@ def test_archive_round_trip(spark, sf0001, scratch_dir):
     assert SCHEMAS["ping_log"]["payload"].dataType.simpleString() == "string"
 
 
-def test_matcher_stream_books_each_taxi_once_per_lease(spark, sf001, scratch_dir):
-    from cityflow.streaming.matcher import TripMatcherJob, read_outcomes, request_stream
-    live_out = os.path.join(scratch_dir, "live")
-    zones = load_zones(spark.read.parquet(f"{sf001}/zone_rows.parquet"))
-    inbox = os.path.join(scratch_dir, "pings")
-    _drop_chunks(spark, f"{sf001}/ping_log.parquet", inbox, 1, 0, 1)
-    GpsNormalizerJob(spark, zones, live_out).start(read_log_stream(spark, inbox, "ping_log"),
-                                                   os.path.join(scratch_dir, "ck_n"), {"availableNow": True}) \
-        .awaitTermination()
-    req_inbox = os.path.join(scratch_dir, "requests")
-    _drop_chunks(spark, f"{sf001}/request_log.parquet", req_inbox, 3, 0, 3)
-    out = os.path.join(scratch_dir, "matcher")
-    q = TripMatcherJob(spark, zones, live_out, out).start(
-        request_stream(read_log_stream(spark, req_inbox, "request_log", 1)), os.path.join(scratch_dir, "ck_m"),
-        {"availableNow": True})
-    q.awaitTermination()
-    o = read_outcomes(spark, out)
-    assert o.count() == o.select("trip_id").distinct().count() > 0
-    rows = o.where(F.col("taxi_id").isNotNull()).select("taxi_id", "matched_at", "last_ping").collect()
-    by_taxi = {}
-    for r in rows:
-        by_taxi.setdefault(r["taxi_id"], []).append((r["matched_at"], r["last_ping"]))
-    import datetime as dt
-    for lst in by_taxi.values():
-        lst.sort()
-        for (a, _), (b, ping) in zip(lst, lst[1:]):
-            assert b >= a + dt.timedelta(seconds=10) or ping > a
+ZONE_LINES = [(1, "1", "A", "0.00", "0.01", "0", "0.01"), (2, "2", "B", "0.02", "0.03", "0", "0.01")]
+ZONE_FIELDS = "line_no int, zone_id string, zone_name string, lon_min string, lon_max string, lat_min string, lat_max string"
+POSITIONS = "event_time timestamp, zone_id int, taxi_id string, status string"
+REQUESTS = ("requested_at timestamp, msg_id long, trip_id string, rider_id string, origin_zone int, destination_zone int, "
+            "call_type string")
+
+
+class MatcherRun:
+    """A trip matcher that reads one file of positions and of requests per micro-batch and can be restarted."""
+
+    def __init__(self, spark, zones, folder):
+        self.spark, self.zones, self.folder = spark, zones, folder
+        self.out = os.path.join(folder, "matcher")
+
+    def put(self, positions, requests):
+        positions.coalesce(1).write.mode("append").parquet(os.path.join(self.folder, "positions"))
+        requests.coalesce(1).write.mode("append").parquet(os.path.join(self.folder, "requests"))
+
+    def run(self):
+        """Everything that has arrived, in a new process of the job; outcomes so far by trip."""
+        read = self.spark.readStream.option("maxFilesPerTrigger", 1)
+        requests = read.schema(REQUESTS).parquet(os.path.join(self.folder, "requests")) \
+                       .withWatermark("requested_at", "180 seconds").dropDuplicatesWithinWatermark(["trip_id"])
+        TripMatcherJob(self.spark, self.zones, self.out).start(
+            read.schema(POSITIONS).parquet(os.path.join(self.folder, "positions")), requests,
+            os.path.join(self.folder, "checkpoint"), {"availableNow": True}).awaitTermination()
+        return read_outcomes(self.spark, self.out)
+
+
+def test_a_waiting_request_is_tried_again_after_a_restart(spark, scratch_dir):
+    t0 = dt.datetime(2024, 3, 4, 8)
+    at = lambda s: t0 + dt.timedelta(seconds=s)
+    job = MatcherRun(spark, load_zones(spark.createDataFrame(ZONE_LINES, ZONE_FIELDS)), scratch_dir)
+
+    def put(positions, requests):
+        job.put(spark.createDataFrame([(at(s), zone, taxi, status) for s, zone, taxi, status in positions], POSITIONS),
+                spark.createDataFrame([(at(s), n, trip, "u", zone, 3 - zone, "A") for s, n, trip, zone in requests], REQUESTS))
+
+    # r1 takes the taxi of zone 1; r2 finds none there and waits until second 6
+    put([(0, 1, "near", "available"), (0, 2, "far", "busy")], [(0, 1, "r1", 1), (1, 2, "r2", 1)])
+    first = {r["trip_id"]: r for r in job.run().collect()}
+    assert list(first) == ["r1"] and first["r1"]["taxi_id"] == "near" and first["r1"]["matched_within_sla"]
+    # the taxi of zone 2 becomes free in time; r3 comes when both are leased and nobody is free until second 13
+    put([(5, 2, "far", "available")], [(8, 3, "r3", 1), (8, 3, "r3", 1)])
+    second = {r["trip_id"]: r for r in job.run().collect()}
+    assert sorted(second) == ["r1", "r2"]
+    assert second["r2"]["taxi_id"] == "far" and second["r2"]["matched_at"] == at(6) and not second["r2"]["matched_within_sla"]
+    # both taxis went off duty before r3 was due, so it stays without one
+    put([(11, 1, "near", "busy"), (12, 2, "far", "offline"), (30, 2, "far", "offline")], [])
+    third = {r["trip_id"]: r for r in job.run().collect()}
+    assert sorted(third) == ["r1", "r2", "r3"] and third["r3"]["taxi_id"] is None
+    assert [json.loads(r["value"])["trip_id"] for r in spark.read.json(f"{job.out}/unmatched").collect()] == ["r3"]
+
+
+def test_matcher_stream_equals_batch_across_restarts(spark, sf001, scratch_dir):
+    lp = live.LivePipeline(spark, sf001)
+    # a tenth of the fleet, so that leases and waiting requests matter
+    positions = lp.positions.where("crc32(taxi_id) % 10 = 0").select("event_time", "zone_id", "taxi_id", "status").persist()
+    requests = lp.unique_requests.select(*[c.split()[0] for c in REQUESTS.split(", ")]).persist()
+    job = MatcherRun(spark, lp.zones, scratch_dir)
+    for hours in ((0, 6), (6, 12), (12, 24), (24, 72)):
+        part = [df.where(F.unix_timestamp(c).between(*(1709510400 + 3600 * h - e for h, e in zip(hours, (0, 1)))))
+                for df, c in ((positions, "event_time"), (requests, "requested_at"))]
+        job.put(*part)
+        if hours[1] in (12, 72):
+            streamed = job.run()
+    day = requests.where("requested_at >= timestamp'2024-03-04'")
+    batch = match_requests(day, positions.where("event_time >= timestamp'2024-03-04'"), lp.zones, zone_proximity(lp.zones))
+    settled = streamed.count()
+    assert day.count() - 3 <= settled <= day.count()  # the last ones may still wait
+    assert streamed.exceptAll(batch).count() == 0
