@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityflow.config import WINDOW_SECONDS
@@ -12,24 +12,30 @@ DEMAND_COLUMNS = ["city", "zone_id", "window_start", "active_vehicles", "pending
                   "forecast_demand"]
 
 
-def zone_demand(positions: DataFrame, requests: DataFrame, city: str, window_s: int = WINDOW_SECONDS) -> DataFrame:
+def zone_demand(positions: DataFrame, requests: DataFrame, city: str, window_s: int = WINDOW_SECONDS,
+                arrived: str | None = None) -> DataFrame:
     """Per zone and epoch-aligned tumbling window: distinct vehicles (any status), requests and their ratio.
 
-    ratio = pending_requests / max(active_vehicles, 1); windows with neither give no row.
+    ratio = pending_requests / max(active_vehicles, 1); windows with neither give no row. With `arrived`, the
+    name of the arrival time in both inputs, written_at is the latest arrival that the row counts.
     """
-    v = positions.select("zone_id", floor_seconds("event_time", window_s).alias("window_start"), "taxi_id") \
-                 .groupBy("zone_id", "window_start").agg(F.count_distinct("taxi_id").alias("active_vehicles"))
-    r = requests.select(F.col("origin_zone").alias("zone_id"),
-                        floor_seconds("requested_at", window_s).alias("window_start")) \
-                .groupBy("zone_id", "window_start").agg(F.count(F.lit(1)).alias("pending_requests"))
-    j = v.join(r, ["zone_id", "window_start"], "full")
+    def latest() -> list[Column]:
+        return [F.max(arrived).alias("_written")] if arrived else []
+
+    v = positions.withColumn("window_start", floor_seconds("event_time", window_s)) \
+                 .groupBy("zone_id", "window_start").agg(F.count_distinct("taxi_id").alias("active_vehicles"), *latest())
+    r = requests.withColumn("window_start", floor_seconds("requested_at", window_s)) \
+                .groupBy(F.col("origin_zone").alias("zone_id"), "window_start") \
+                .agg(F.count(F.lit(1)).alias("pending_requests"), *latest())
+    j = v.alias("v").join(r.alias("r"), ["zone_id", "window_start"], "full")
+    written = [F.greatest("v._written", "r._written").alias("written_at")] if arrived else []
     active = F.coalesce("active_vehicles", F.lit(0)).cast("int")
     pending = F.coalesce("pending_requests", F.lit(0)).cast("int")
     return j.select(
         F.lit(city).alias("city"), F.col("zone_id").cast("int").alias("zone_id"), "window_start",
         active.alias("active_vehicles"), pending.alias("pending_requests"),
         (pending / F.greatest(active, F.lit(1))).cast("double").alias("ratio"),
-        F.lit(0.0).alias("forecast_demand"),
+        F.lit(0.0).alias("forecast_demand"), *written,
     )
 
 

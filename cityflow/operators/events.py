@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cityflow.config import CITY_BOX, LATENESS_SECONDS, MAX_SPEED_KMH, Box
 from cityflow.functions.geo import in_box
-from cityflow.functions.text import clean_text, strip, to_int, to_number
+from cityflow.functions.text import INT_RE, clean_text, strip, to_int, to_number
 from cityflow.functions.timefmt import parse_iso_datetime
 from cityflow.operators.ordered import ROWS_PER_BUCKET, running_aggregate
 from cityflow.operators.zones import assign_zone
@@ -17,13 +17,10 @@ PING_FIELDS = ["taxi_id", "timestamp", "lat", "lon", "speed", "status", "trip_id
 # "_bad" receives the raw text of payloads that are not a JSON object (broken JSON, arrays, scalars)
 BAD = "_bad"
 JSON_OPTIONS = {"columnNameOfCorruptRecord": BAD, "mode": "PERMISSIVE"}
-PING_PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PING_FIELDS + [BAD]])
 
 REQUEST_FIELDS = [("trip_id", "tripId"), ("rider_id", "riderId"), ("origin_zone", "originZone"),
                   ("destination_zone", "destinationZone"), ("requested_at", "requestedAt"),
                   ("call_type", "callType")]
-REQUEST_PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for pair in REQUEST_FIELDS for n in pair] + [T.StructField(BAD, T.StringType())])
 
 PING_COLUMNS = ["msg_id", "taxi_id", "event_time", "lat", "lon", "speed", "status", "trip_id", "reject_reason"]
 REQUEST_COLUMNS = ["msg_id", "trip_id", "rider_id", "origin_zone", "destination_zone", "requested_at",
@@ -45,14 +42,21 @@ def parse_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def _whole(payload: F.Column) -> F.Column:
-    """The payload unless text follows its object, which the JSON parser would overlook."""
-    return F.when(strip(payload).endswith("}"), payload)
+def _payload(text: F.Column, fields: list[str]) -> F.Column:
+    """The text's fields as `found`; `_object` is false unless it is exactly one JSON object.
+
+    The JSON parser stops after the first value and would overlook what follows it. Inside an
+    outer object, anything behind the payload breaks the syntax or hides the closing field.
+    """
+    inner = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    outer = T.StructType([T.StructField("payload", inner), T.StructField("whole", T.BooleanType()),
+                          T.StructField(BAD, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"payload":'), text, F.lit(',"whole":true}')), outer, JSON_OPTIONS)
 
 
 def _is_object(parsed: F.Column) -> F.Column:
-    """True when the payload parsed as a JSON object (arrays, scalars, broken or empty text are not)."""
-    return parsed.isNotNull() & parsed[BAD].isNull()
+    """True when the text was one JSON object (arrays, scalars, broken, further or empty text are not)."""
+    return F.coalesce(parsed["whole"] & parsed["payload"].isNotNull() & parsed[BAD].isNull(), F.lit(False))
 
 
 def parse_pings(ping_log: DataFrame) -> DataFrame:
@@ -65,8 +69,8 @@ def parse_pings(ping_log: DataFrame) -> DataFrame:
     x = ping_log.select(
         "msg_id", "msg_key", "received_at",
         (p.isNull() | (strip(p) == "")).alias("_blank"),
-        F.from_json(_whole(p), PING_PAYLOAD_SCHEMA, JSON_OPTIONS).alias("j"),
-    ).withColumn("_object", _is_object(F.col("j"))).select(
+        _payload(p, PING_FIELDS).alias("o"),
+    ).withColumn("_object", _is_object(F.col("o"))).withColumn("j", F.col("o.payload")).select(
         "msg_id", "msg_key", "received_at", "_blank", "_object",
         clean_text("j.taxi_id").alias("taxi_id"),
         clean_text("j.timestamp").alias("ts_text"),
@@ -93,8 +97,8 @@ def parse_requests(request_log: DataFrame, default_call_type: str | None = None)
     """Typed ride requests with a reject reason; camelCase names win over snake_case."""
     p = F.col("payload")
     cols = {snake: F.coalesce(F.col(f"j.{camel}"), F.col(f"j.{snake}")) for snake, camel in REQUEST_FIELDS}
-    x = request_log.select("msg_id", "received_at", F.from_json(_whole(p), REQUEST_PAYLOAD_SCHEMA, JSON_OPTIONS).alias("j")) \
-                   .withColumn("_object", _is_object(F.col("j")))
+    x = request_log.select("msg_id", "received_at", _payload(p, [n for pair in REQUEST_FIELDS for n in pair]).alias("o")) \
+                   .withColumn("_object", _is_object(F.col("o"))).withColumn("j", F.col("o.payload"))
     call_type = clean_text(cols["call_type"])
     if default_call_type is not None:
         call_type = F.coalesce(call_type, F.lit(default_call_type))
@@ -216,36 +220,37 @@ POSITION_ALIASES = {
     "speed": ["speedKmh", "speed_kmh", "speed"],
     "lat": ["lat"], "lon": ["lon"], "status": ["status"], "city": ["city"],
 }
-POSITION_PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(a, T.StringType()) for names in POSITION_ALIASES.values() for a in names]
-    + [T.StructField(BAD, T.StringType())])
+POSITION_COLUMNS = ["city", "zone_id", "event_time", "taxi_id", "lat", "lon", "speed", "status"]
 
 
 def parse_positions(messages: DataFrame, default_city: str | None = None, value_col: str = "value") -> DataFrame:
     """Typed positions from JSON position messages (camelCase or snake_case names, numbers as text).
 
-    Event time comes from epoch milliseconds when given, else from the ISO timestamp. Rows missing the
-    zone, time or taxi get reject_reason 'bad_events'; text that is not a JSON object 'parse_errors'.
+    Event time comes from epoch milliseconds when given, else from the ISO timestamp; only the city has a
+    default. Adds reject_reason: 'parse_errors' for text that is not a JSON object, 'bad_events' for a blank
+    message and for any field missing or unusable. Rejected rows have no values.
     """
-    j = F.from_json(F.col(value_col), POSITION_PAYLOAD_SCHEMA, JSON_OPTIONS)
-    x = messages.withColumn("j", j)
-
-    def first(names, conv):
-        return F.coalesce(*[conv(F.col(f"j.{n}")) for n in names])
-
-    millis = first(POSITION_ALIASES["event_time_millis"], lambda c: F.trim(c).try_cast("long"))
-    event_time = F.coalesce(F.timestamp_millis(millis), parse_iso_datetime(clean_text("j.timestamp")))
-    city = first(POSITION_ALIASES["city"], clean_text)
-    if default_city is not None:
-        city = F.coalesce(city, F.lit(default_city))
-    x = x.select(
-        "*", _is_object(F.col("j")).alias("_object"),
-        city.alias("city"), first(POSITION_ALIASES["zone_id"], to_int).alias("zone_id"),
-        event_time.alias("event_time"), first(POSITION_ALIASES["taxi_id"], clean_text).alias("taxi_id"),
-        to_number("j.lat").alias("lat"), to_number("j.lon").alias("lon"),
-        first(POSITION_ALIASES["speed"], to_number).alias("speed"), clean_text("j.status").alias("status"))
-    reason = (F.when(~F.col("_object"), "parse_errors")
-              .when(F.col("zone_id").isNull() | F.col("event_time").isNull() | F.col("taxi_id").isNull(), "bad_events"))
-    keep = [c for c in messages.columns if c != value_col]
-    return parse_once(x.select(*keep, "city", "zone_id", "event_time", "taxi_id", "lat", "lon", "speed", "status",
-                               reason.alias("reject_reason")))
+    text, names = F.col(value_col), [a for aliases in POSITION_ALIASES.values() for a in aliases]
+    blank = text.isNull() | (strip(text) == "")
+    x = messages.withColumn("o", _payload(text, names)).withColumn("_object", _is_object(F.col("o"))) \
+                .withColumn("j", F.col("o.payload"))
+
+    def first(field, conv):
+        return F.coalesce(*[conv(F.col(f"j.{n}")) for n in POSITION_ALIASES[field]])
+
+    millis = first("event_time_millis", lambda c: F.when(strip(c).rlike(INT_RE), strip(c).try_cast("long")))
+    values = {
+        "city": F.coalesce(first("city", clean_text), F.lit(default_city)), "zone_id": first("zone_id", to_int),
+        "event_time": F.coalesce(F.timestamp_millis(millis), parse_iso_datetime(clean_text("j.timestamp"))),
+        "taxi_id": first("taxi_id", clean_text), "lat": to_number("j.lat"), "lon": to_number("j.lon"),
+        "speed": first("speed", to_number), "status": clean_text("j.status")}
+    x = x.select(*[c for c in messages.columns if c != value_col], blank.alias("_blank"), "_object",
+                 *[v.alias(f"_{c}") for c, v in values.items()])
+    missing = F.lit(False)
+    for c in POSITION_COLUMNS:
+        missing = missing | F.col(f"_{c}").isNull()
+    reason = F.when(F.col("_blank"), "bad_events").when(~F.col("_object"), "parse_errors").when(missing, "bad_events")
+    x = x.withColumn("reject_reason", reason)
+    ok = F.col("reject_reason").isNull()
+    return parse_once(x.select(*[c for c in messages.columns if c != value_col],
+                               *[F.when(ok, F.col(f"_{c}")).alias(c) for c in POSITION_COLUMNS], "reject_reason"))

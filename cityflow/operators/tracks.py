@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from cityflow.config import CITY_FRAME, EARTH_RADIUS_KM, TRACK_FRAME, Box
 from cityflow.functions.geo import haversine_km, remap_point
+from cityflow.functions.text import strip
 from cityflow.operators.zones import assign_zone
 
 TRACK_COLUMNS = ["trip_id", "call_type", "origin_call", "origin_stand", "taxi_id", "start_epoch", "day_type",
@@ -39,7 +40,7 @@ def dedup_tracks(tracks: DataFrame) -> DataFrame:
     trimming. Winner per trip: earliest start_epoch, most points, smallest
     polyline text, then smallest remaining columns in table order.
     """
-    poly = F.trim("polyline")
+    poly = strip("polyline")
     usable = (F.coalesce(~F.col("missing_data"), F.lit(True)) & poly.isNotNull() & (poly != "") & (poly != "[]"))
     t = tracks.where(usable).withColumn("_n", F.coalesce(F.size(parse_polyline()), F.lit(-1)))
     order = F.struct("start_epoch", (-F.col("_n")).alias("_m"), "polyline", "call_type", "origin_call",

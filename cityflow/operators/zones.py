@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cityflow.config import EARTH_RADIUS_KM
 from cityflow.functions.geo import haversine_km
-from cityflow.functions.text import to_int, to_number
+from cityflow.functions.text import strip, to_int, to_number
 from cityflow.session import bounded_broadcast
 
 ZONE_CELL_DEG = 0.01
@@ -35,7 +35,7 @@ def load_zones(zone_rows: DataFrame) -> DataFrame:
     z = zone_rows.select(
         "line_no",
         to_int("zone_id").alias("zone_id"),
-        F.trim("zone_name").alias("zone_name"),
+        strip("zone_name").alias("zone_name"),
         to_number("lon_min").alias("a_lon"), to_number("lon_max").alias("b_lon"),
         to_number("lat_min").alias("a_lat"), to_number("lat_max").alias("b_lat"),
     ).where(F.col("zone_id").isNotNull() & F.col("a_lon").isNotNull() & F.col("b_lon").isNotNull()

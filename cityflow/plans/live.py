@@ -6,6 +6,7 @@ functions are the named queries, each taking (spark, data_dir).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,18 +20,22 @@ from cityflow.operators.zones import ZONE_CATALOG_COLUMNS, load_zones, zone_inde
 from cityflow.session import cut_lineage, ensure_utc, spread
 from cityflow.sources.tables import Tables
 
-POSITION_COLUMNS = ["city", "zone_id", "event_time", "taxi_id", "lat", "lon", "speed", "status"]
+POSITION_COLUMNS = ev.POSITION_COLUMNS
 
 
 class LivePipeline:
-    """The live jobs' intermediate tables for one data folder, built lazily and shared."""
+    """The live jobs' intermediate tables for one data folder, built lazily and shared.
 
-    def __init__(self, spark: SparkSession, data_dir: str, city: str = CITY, lateness_s: int = LATENESS_SECONDS,
-                 window_s: int = WINDOW_SECONDS, max_speed: float = MAX_SPEED_KMH, box=CITY_BOX,
-                 default_call_type: str | None = None):
+    Without lateness_s no message is late. `tables` gives the input tables by name, where they are not in a folder.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | None, city: str = CITY,
+                 lateness_s: int | None = LATENESS_SECONDS, window_s: int = WINDOW_SECONDS,
+                 max_speed: float = MAX_SPEED_KMH, box=CITY_BOX, default_call_type: str | None = None,
+                 tables: Callable[[str], DataFrame] | None = None):
         ensure_utc(spark)
         self.spark = spark
-        self.tables = Tables(spark, data_dir)
+        self.tables = tables or Tables(spark, data_dir)
         self.city = city
         self.lateness_s = lateness_s
         self.window_s = window_s
@@ -56,10 +61,14 @@ class LivePipeline:
         reject counts all read them, and typed rows are far cheaper to re-read than JSON to re-parse."""
         return cut_lineage(ev.parse_pings(spread(self.ping_log)))
 
+    def _tag_late(self, valid: DataFrame, time_col: str, log: DataFrame) -> DataFrame:
+        if self.lateness_s is None:
+            return valid.withColumns({"watermark": F.lit(None).cast("timestamp"), "is_late": F.lit(False)})
+        return ev.tag_late(valid, time_col, self.lateness_s, order_source=log.select("msg_id"))
+
     @cached_property
     def late_tagged_pings(self) -> DataFrame:
-        valid = self.parsed_pings.where(F.col("reject_reason").isNull())
-        return ev.tag_late(valid, "event_time", self.lateness_s, order_source=self.ping_log.select("msg_id"))
+        return self._tag_late(self.parsed_pings.where(F.col("reject_reason").isNull()), "event_time", self.ping_log)
 
     @cached_property
     def classified_pings(self) -> DataFrame:
@@ -93,14 +102,14 @@ class LivePipeline:
 
     @cached_property
     def on_time_requests(self) -> DataFrame:
-        """Valid requests, one per trip, without those late against the request watermark."""
-        tagged = ev.tag_late(self.valid_requests, "requested_at", self.lateness_s,
-                             order_source=self.request_log.select("msg_id"))
-        return ev.dedup_requests(tagged.where(~F.col("is_late")).drop("watermark", "is_late"))
+        """The first valid request of every trip, unless it is late against the request watermark."""
+        tagged = self._tag_late(self.valid_requests, "requested_at", self.request_log)
+        return ev.dedup_requests(tagged).where(~F.col("is_late")).drop("watermark", "is_late")
 
     @cached_property
     def demand(self) -> DataFrame:
-        return dm.zone_demand(self.positions, self.on_time_requests, self.city, self.window_s)
+        """Demand windows; written_at is the arrival of the last message that a row counts."""
+        return dm.zone_demand(self.positions, self.on_time_requests, self.city, self.window_s, "received_at")
 
     def as_of(self):
         """Default 'now' of the live queries: the latest arrival in the ping log."""
@@ -217,6 +226,12 @@ def position_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("msg_id", F.col("taxi_id").alias("msg_key"), value.alias("value"))
 
 
+def parse_position_messages(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
+    """Published position messages read back into typed positions."""
+    messages = position_messages(spark, data_dir).select("msg_id", "value")
+    return ev.parse_positions(messages, city).select("msg_id", *ev.POSITION_COLUMNS, "reject_reason")
+
+
 def demand_message_rows(demand: DataFrame) -> DataFrame:
     value = F.to_json(F.struct(
         "city", F.col("zone_id").alias("zoneId"), F.unix_millis("window_start").alias("windowStart"),

@@ -96,6 +96,45 @@ def test_ping_examples(spark):
     assert out[5]["reject_reason"] == "bad_events"
 
 
+def test_text_behind_the_object_is_an_error(spark):
+    good = ('{"taxi_id":"1","timestamp":"2024-03-04T00:00:00Z","lat":33.5,"lon":-7.5,"speed":3,"status":"busy"}')
+    payloads = [good, f" {good}\n", good + good, f"{good} x}}", f"{good},{good}", f"[{good}]", good[:-1], f"{good}]", '"text"', "7"]
+    df = spark.createDataFrame([(i, None, None, p) for i, p in enumerate(payloads)],
+                               "msg_id long, msg_key string, received_at timestamp, payload string")
+    out = {r["msg_id"]: r["reject_reason"] for r in ev.parse_pings(df).collect()}
+    assert [out[i] for i in range(len(payloads))] == [None, None] + ["parse_errors"] * 8
+    requests = ev.parse_requests(df.drop("msg_key")).where("msg_id between 2 and 9").select("reject_reason").distinct()
+    assert [r[0] for r in requests.collect()] == ["parse_errors"]
+
+
+def test_published_positions_are_read_back_and_incomplete_ones_rejected(spark, sf0001):
+    published = live.LivePipeline(spark, sf0001).accepted_positions
+    back = live.parse_position_messages(spark, sf0001)
+    assert back.where("reject_reason is not null").count() == 0
+    columns = ["msg_id", *ev.POSITION_COLUMNS]
+    # messages carry the time to the second or finer, as the ping gave it
+    assert back.select(*columns).exceptAll(published.select(*columns)).count() == 0 and back.count() == published.count()
+    whole = {"zoneId": 3, "eventTimeMillis": "1709510400000", "taxiId": "t", "lat": 33.5, "lon": -7.5, "speedKmh": 4, "status": "busy"}
+    rows = [(0, json.dumps(whole))] + [(i, json.dumps({k: v for k, v in whole.items() if k != key}))
+                                       for i, key in enumerate(whole, 1)] + [(8, None), (9, " "), (10, "{}{}"), (11, "no")]
+    out = ev.parse_positions(spark.createDataFrame(rows, "msg_id long, value string"), "c").collect()
+    reasons = {r["msg_id"]: r["reject_reason"] for r in out}
+    assert reasons == {0: None, **{i: "bad_events" for i in range(1, 10)}, 10: "parse_errors", 11: "parse_errors"}
+    assert all(r["taxi_id"] is None and r["city"] is None for r in out if r["reject_reason"])
+
+
+def test_only_the_first_message_of_a_trip_counts(spark):
+    def request(at, trip):
+        return json.dumps({"tripId": trip, "riderId": "r", "originZone": 1, "destinationZone": 2, "callType": "A", "requestedAt": at})
+
+    # the first message of trip b is late, its copy claims a later time
+    payloads = [request("2024-03-04T10:00:00Z", "a"), request("2024-03-04T09:00:00Z", "b"), request("2024-03-04T10:00:01Z", "b")]
+    log = spark.createDataFrame([(i, _ts("2024-03-04 10:00:00"), p) for i, p in enumerate(payloads)],
+                                "msg_id long, received_at timestamp, payload string")
+    timely = live.LivePipeline(spark, None, tables={"request_log": log}.__getitem__).on_time_requests
+    assert [r["trip_id"] for r in timely.collect()] == ["a"]
+
+
 def test_request_names_and_rules(spark):
     # made-up request messages for the test
     rows = [(1, '{"tripId":"a","riderId":"r","originZone":"3","destinationZone":4,"requestedAt":"2024-03-04T00:00:00Z",'

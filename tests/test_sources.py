@@ -37,7 +37,8 @@ def test_position_aliases(spark):
     # made-up position messages using the other accepted names
     rows = [(1, '{"zoneId":"3","eventTimeMillis":1709510400000,"taxiId":"t1","speedKmh":"12.5","lat":33.5,"lon":-7.6,'
                 '"status":"busy"}'),
-            (2, '{"arrondissement_id":4,"timestamp":"2024-03-04T00:00:00Z","taxi_id":"t2","speed":1}'),
+            (2, '{"arrondissement_id":4,"timestamp":"2024-03-04T00:00:00Z","taxi_id":"t2","speed":1,'
+                '"lat":33.5,"lon":-7.6,"status":"busy"}'),
             (3, '{"zone_id":4,"taxi_id":"t3"}'), (4, "[]")]
     out = {r["msg_id"]: r for r in ev.parse_positions(spark.createDataFrame(rows, "msg_id long, value string"),
                                                        default_city="c").collect()}

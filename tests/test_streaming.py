@@ -12,7 +12,7 @@ from cityflow.plans import live
 from cityflow.sources.logs import read_log_stream
 from cityflow.sources.tables import SCHEMAS
 from cityflow.streaming.archive import read_archive, start_archive
-from cityflow.streaming.demand import demand_stream, DemandJob, read_demand
+from cityflow.streaming.demand import DemandJob, demand_stream, read_demand, read_timely_requests, start_request_gate
 from cityflow.streaming.fleet_state import FleetStateJob, fleet_state_stream, read_fleet
 from cityflow.streaming.matcher import TripMatcherJob, read_outcomes
 from cityflow.streaming.normalizer import GpsNormalizerJob, read_positions, read_reject_counts
@@ -61,22 +61,17 @@ def test_normalizer_stream_equals_batch_across_restart(spark, sf001, scratch_dir
     want_fleet = live.live_fleet_state(spark, sf001)
     assert fleet.exceptAll(want_fleet).count() == 0 and want_fleet.exceptAll(fleet).count() == 0
 
-    # demand: the stream only ever drops events behind its watermark, so its windows never exceed the
-    # batch counts over the same positions and all unique requests
-    from cityflow.operators.demand import zone_demand
-    lp = live.LivePipeline(spark, sf001)
-    everything = zone_demand(lp.positions, lp.unique_requests, "casablanca")
+    # demand: late and repeated requests are left out as in the batch query, across a restart
     req_inbox = os.path.join(scratch_dir, "req_inbox")
-    _drop_chunks(spark, f"{sf001}/request_log.parquet", req_inbox, 2, 0, 2)
-    pos_stream = spark.readStream.schema(POSITION_STREAM_SCHEMA).parquet(f"{out}/positions")
-    dq = DemandJob(out).start(demand_stream(pos_stream, read_log_stream(spark, req_inbox, "request_log")),
-                              os.path.join(scratch_dir, "ck_demand"), {"availableNow": True})
-    dq.awaitTermination()
-    d = read_demand(spark, out).alias("s").join(everything.alias("b"), ["zone_id", "window_start"], "left")
-    assert d.count() > 0
-    assert d.where(F.col("b.active_vehicles").isNull()).count() == 0
-    assert d.where((F.col("s.active_vehicles") > F.col("b.active_vehicles"))
-                   | (F.col("s.pending_requests") > F.col("b.pending_requests"))).count() == 0
+    for first, last in ((0, 2), (2, 4)):
+        _drop_chunks(spark, f"{sf001}/request_log.parquet", req_inbox, 4, first, last)
+        pos_stream = spark.readStream.schema(POSITION_STREAM_SCHEMA).parquet(f"{out}/positions")
+        start_request_gate(read_log_stream(spark, req_inbox, "request_log", 1), out, os.path.join(scratch_dir, "ck_gate"),
+                           {"availableNow": True}).awaitTermination()
+        DemandJob(out).start(demand_stream(pos_stream, read_timely_requests(spark, out)), os.path.join(scratch_dir, "ck_demand"),
+                             {"availableNow": True}).awaitTermination()
+    streamed, batch = read_demand(spark, out), live.LivePipeline(spark, sf001).demand.select(*read_demand(spark, out).columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
 def test_archive_round_trip(spark, sf0001, scratch_dir):
