@@ -1,9 +1,6 @@
 """Road graph operators: nearest-node snapping, shortest paths and route geometry.
 
-The road graph is a city-sized dimension; the trips are what grows. Snapping
-probes a grid-cell index of nodes (each node listed in its 3x3 neighbourhood),
-widening the cell only for the few points whose nearest node is not provably
-inside the searched block. Shortest paths are computed once per distinct
+The road graph is a city-sized dimension; the trips are what grows. Shortest paths are computed once per distinct
 (origin node, destination node) pair, grouped by origin so one Dijkstra run
 serves all destinations of an origin.
 """
@@ -11,7 +8,6 @@ serves all destinations of an origin.
 from __future__ import annotations
 
 import heapq
-import math
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityflow.functions.geo import haversine_km
+from cityflow.operators.nearest import with_nearest_site
 from cityflow.session import BROADCAST_MAX_ROWS, bounded_broadcast, cut_lineage
 
 SNAP_CELL_DEG = 0.005
@@ -30,74 +27,13 @@ def node_extent(nodes: DataFrame) -> DataFrame:
                      F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"))
 
 
-def _node_cell_index(nodes: DataFrame, cell: float) -> DataFrame:
-    """(cx, cy) -> nodes of that cell and its eight neighbours."""
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    n = nodes.select("node_id", "lon", "lat", F.floor(F.col("lon") / cell).alias("x"),
-                     F.floor(F.col("lat") / cell).alias("y"), F.explode(offsets).alias("o"))
-    n = n.select((F.col("x") + F.col("o.dx")).alias("_cx"), (F.col("y") + F.col("o.dy")).alias("_cy"),
-                 F.struct("node_id", "lon", "lat").alias("node"))
-    return n.groupBy("_cx", "_cy").agg(F.collect_list("node").alias("cands"))
-
-
-def _nearest(cands_col: str, lon: str, lat: str) -> F.Column:
-    """(d2, node_id, lon, lat) of the candidate nearest in squared degrees, ties by smallest node id."""
-    return F.array_min(F.transform(cands_col, lambda c: F.struct(
-        (F.pow(c["lon"] - F.col(lon), 2) + F.pow(c["lat"] - F.col(lat), 2)).alias("d2"),
-        c["node_id"].alias("node_id"), c["lon"].alias("n_lon"), c["lat"].alias("n_lat"))))
-
-
 def snap_to_nodes(points: DataFrame, nodes: DataFrame, lon: str = "lon", lat: str = "lat",
-                  cell: float = SNAP_CELL_DEG, rounds: int = 4, prefix: str = "") -> DataFrame:
-    """Nearest road node (Euclidean degrees, ties by smallest id) for every point.
-
-    Adds {prefix}node_id and {prefix}snap_m. Round r probes the 3x3 cell block
-    around the point with cell size cell x 3^r and accepts the best node when
-    it is strictly nearer than one cell (nothing outside the block can then be
-    nearer). Each round is a left join whose key is null for points already
-    resolved, so the rows flow through one chain of broadcast joins without
-    branching. A last round with one cell spanning the whole node extent (the
-    point's cell clamped into it) resolves whatever is left exactly.
-    """
-    ext = nodes.agg(F.min("lon"), F.max("lon"), F.min("lat"), F.max("lat"), F.count(F.lit(1))).first()
-    # every index lists each node at most nine times: broadcast when that bound is small enough
-    small = 9 * ext[4] <= BROADCAST_MAX_ROWS
-
-    def index(size):
-        idx = _node_cell_index(nodes, size)
-        return F.broadcast(idx) if small else idx
-
-    x = points
-    best = F.lit(None)
-    size = cell
-    for r in range(rounds):
-        idx = index(size) \
-            .withColumnRenamed("_cx", f"_cx{r}").withColumnRenamed("_cy", f"_cy{r}").withColumnRenamed("cands", f"_c{r}")
-        todo = best.isNull()
-        x = x.withColumn(f"_cx{r}", F.when(todo, F.floor(F.col(lon) / size))) \
-             .withColumn(f"_cy{r}", F.when(todo, F.floor(F.col(lat) / size))) \
-             .join(idx, [f"_cx{r}", f"_cy{r}"], "left")
-        cand = _nearest(f"_c{r}", lon, lat)
-        ok = cand.isNotNull() & (cand["d2"] < F.lit(size * size))
-        x = x.withColumn(f"_b{r}", F.when(todo & ok, cand)).drop(f"_cx{r}", f"_cy{r}", f"_c{r}")
-        best = F.coalesce(*[F.col(f"_b{i}") for i in range(r + 1)])
-        size *= 3
-    if ext[0] is not None:
-        span = max(ext[1] - ext[0], ext[3] - ext[2], cell) * 1.01
-        gx, gy = int(math.floor(ext[0] / span)), int(math.floor(ext[2] / span))
-        idx = index(span).where(
-            (F.col("_cx") == gx) & (F.col("_cy") == gy)).withColumnRenamed("cands", "_call")
-        todo = best.isNull() & F.col(lon).isNotNull() & F.col(lat).isNotNull()
-        x = x.withColumn("_cx", F.when(todo, F.lit(gx))).withColumn("_cy", F.when(todo, F.lit(gy))) \
-             .join(idx, ["_cx", "_cy"], "left")
-        x = x.withColumn("_ball", F.when(todo, _nearest("_call", lon, lat))).drop("_cx", "_cy", "_call")
-        best = F.coalesce(best, F.col("_ball"))
-    x = x.withColumn("_best", best)
-    x = x.withColumn(f"{prefix}node_id", F.col("_best.node_id")) \
-         .withColumn(f"{prefix}snap_m", haversine_km(F.col(lon), F.col(lat), F.col("_best.n_lon"),
-                                                    F.col("_best.n_lat")) * 1000.0)
-    return x.drop("_best", "_ball", *[f"_b{i}" for i in range(rounds)])
+                  cell: float = SNAP_CELL_DEG, prefix: str = "") -> DataFrame:
+    """Nearest road node (Euclidean degrees, ties by smallest id) for every point: {prefix}node_id, {prefix}snap_m."""
+    sites = nodes.select(F.col("node_id").alias("site_id"), F.col("lon").alias("x"), F.col("lat").alias("y"))
+    x = with_nearest_site(points, sites, lon, lat, cell, "_node")
+    metres = haversine_km(F.col(lon), F.col(lat), F.col("_node.x"), F.col("_node.y")) * 1000.0
+    return x.withColumn(f"{prefix}node_id", F.col("_node.site_id")).withColumn(f"{prefix}snap_m", metres).drop("_node")
 
 
 def shortest_edges(edges: DataFrame) -> DataFrame:

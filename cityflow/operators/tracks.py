@@ -7,7 +7,7 @@ step needs to shuffle points to regroup a trip; only the dedup shuffles, by trip
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,43 +140,46 @@ def _haversine_np(lon1, lat1, lon2, lat2, r=EARTH_RADIUS_KM):
     return 2 * r * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
 
 
-def resample_arrays(lon: np.ndarray, lat: np.ndarray, step_s: int = SECONDS_PER_POINT,
-                    max_points: int = MAX_RESAMPLED_POINTS) -> tuple[np.ndarray, np.ndarray]:
-    """Points equally spaced by distance along one track, one per `step_s` seconds of travel, ends kept."""
-    m = len(lon)
-    seconds = (m - 1) * SECONDS_PER_POINT
-    n = int(min(max(int(np.round(seconds / step_s)) + 1, 2), max_points))
-    if m == 0:
-        return np.array([]), np.array([])
-    seg = _haversine_np(lon[:-1], lat[:-1], lon[1:], lat[1:]) if m > 1 else np.zeros(0)
-    cum = np.concatenate([[0.0], np.cumsum(seg)])
-    total = cum[-1]
-    if m == 1 or total == 0:
-        return np.full(n, lon[0]), np.full(n, lat[0])
-    targets = np.arange(n) * total / (n - 1)
+def resample_paths(lon: np.ndarray, lat: np.ndarray, sizes: np.ndarray, step_s: int = SECONDS_PER_POINT,
+                   max_points: int = MAX_RESAMPLED_POINTS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Points equally spaced by distance along each track, one per `step_s` seconds of travel, ends kept.
+
+    lon and lat hold the points of all tracks one after the other, sizes how many each has (one at least). The
+    distances run on from track to track, so one sorted search places the new points of all of them.
+    """
+    first = np.concatenate(([0], np.cumsum(sizes)[:-1])).astype(np.int64)
+    last = first + sizes - 1
+    seg = np.append(_haversine_np(lon[:-1], lat[:-1], lon[1:], lat[1:]), 0.0)
+    seg[last] = 0.0  # no way leads from one track to the next
+    run = np.concatenate(([0.0], np.cumsum(seg)[:-1]))  # distance at each point
+    n = np.clip(np.round((sizes - 1) * SECONDS_PER_POINT / step_s).astype(np.int64) + 1, 2, max_points)
+    track = np.repeat(np.arange(len(sizes)), n)
+    k = np.arange(len(track)) - np.repeat(np.cumsum(n) - n, n)
+    target = run[first][track] + k * ((run[last] - run[first]) / (n - 1))[track]
     # the first segment whose end reaches the target holds it (the earlier segment wins at a joint)
-    j = np.clip(np.searchsorted(cum[1:], targets, side="left"), 0, m - 2)
-    seglen = seg[j]
-    frac = np.where(seglen > 0, (targets - cum[j]) / np.where(seglen > 0, seglen, 1.0), 0.0)
-    out_lon = lon[j] + frac * (lon[j + 1] - lon[j])
-    out_lat = lat[j] + frac * (lat[j + 1] - lat[j])
-    out_lon[0], out_lat[0] = lon[0], lat[0]
-    out_lon[-1], out_lat[-1] = lon[-1], lat[-1]
-    return out_lon, out_lat
-
-
-RESAMPLED_TYPE = T.StructType([T.StructField("lon", T.ArrayType(T.DoubleType())),
-                               T.StructField("lat", T.ArrayType(T.DoubleType()))])
-
-
-@F.pandas_udf(RESAMPLED_TYPE)
-def _resample_udf(lons: pd.Series, lats: pd.Series) -> pd.DataFrame:
-    out_lon, out_lat = [], []
-    for lo, la in zip(lons, lats):
-        a, b = resample_arrays(np.asarray(lo, dtype=float), np.asarray(la, dtype=float))
-        out_lon.append(a)
-        out_lat.append(b)
-    return pd.DataFrame({"lon": out_lon, "lat": out_lat})
+    j = np.searchsorted(run, target, side="left") - 1
+    j = np.clip(j, first[track], np.maximum(last - 1, first)[track])
+    to = np.minimum(j + 1, last[track])
+    share = np.divide(target - run[j], seg[j], out=np.zeros(len(track)), where=seg[j] > 0).clip(0, 1)
+    out = [c[j] + share * (c[to] - c[j]) for c in (lon, lat)]
+    moved = (run[last] > run[first])[track]
+    for c, values in zip((lon, lat), out):
+        starts, ends = (k == 0) | ~moved, (k == n[track] - 1) & moved
+        values[starts], values[ends] = c[first[track]][starts], c[last[track]][ends]
+    return out[0], out[1], n
+
+
+RESAMPLED_TYPE = T.StructType([T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("lon", "lat")])
+
+
+@F.arrow_udf(RESAMPLED_TYPE)
+def _resample_udf(lons: pa.Array, lats: pa.Array) -> pa.Array:
+    sizes = lons.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    if not len(sizes):
+        return pa.StructArray.from_arrays([lons, lats], ["lon", "lat"])
+    lon, lat, n = resample_paths(*(c.flatten().to_numpy(zero_copy_only=False) for c in (lons, lats)), sizes)
+    offsets = pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32())
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(c)) for c in (lon, lat)], ["lon", "lat"])
 
 
 def resample_tracks(tracks: DataFrame, src: Box = TRACK_FRAME, dst: Box = CITY_FRAME) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from cityflow.operators import roads as rd
-from cityflow.operators.districts import assign_district, with_area_centroid
+from cityflow.operators.districts import assign_district, district_cover, with_area_centroid
 from cityflow.plans import city
 
 
@@ -20,6 +20,18 @@ def test_snap_matches_brute_force(spark, sf001):
         assert got[p["id"]] == best["node_id"]
 
 
+def test_far_points_find_their_nearest_node(spark):
+    import random
+    rng = random.Random(8)
+    # two towns far apart and one lonely node; points anywhere between and around them
+    nodes = [(n, x + rng.random() / 50, y + rng.random() / 50) for n, (x, y) in enumerate([(0, 0), (3, -2)] * 40)] + [(99, 9.0, 9.0)]
+    points = [(i, rng.uniform(-30, 30), rng.uniform(-30, 30)) for i in range(200)] + [(200, None, 1.0)]
+    got = rd.snap_to_nodes(spark.createDataFrame(points, "id long, lon double, lat double"),
+                           spark.createDataFrame(nodes, "node_id long, lon double, lat double")).collect()
+    want = {i: min(nodes, key=lambda n: ((n[1] - x) ** 2 + (n[2] - y) ** 2, n[0]))[0] for i, x, y in points[:-1]}
+    assert {r["id"]: r["node_id"] for r in got} == {**want, 200: None}
+
+
 def _bellman_ford(edges, origin):
     dist = {origin: 0.0}
     for _ in range(len(edges)):
@@ -81,6 +93,35 @@ def test_district_inside_edge_and_nearest(spark):
     assert math.isclose(c[2][0], 2.5) and math.isclose(c[2][1], 0.5)
 
 
+def _inside(ring, x, y):
+    """Ray casting, edges included."""
+    odd = False
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+        if abs((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)) <= 1e-12 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2):
+            return True
+        odd ^= (y1 > y) != (y2 > y) and x < (x2 - x1) * (y - y1) / (y2 - y1) + x1
+    return odd
+
+
+def test_districts_match_a_test_of_every_polygon(spark, sf001):
+    shapes = spark.read.parquet(f"{sf001}/district_shapes.parquet")
+    rings = {r["district_id"]: r["ring"] for r in shapes.collect()}
+    centre = {r["district_id"]: (r["cx"], r["cy"]) for r in with_area_centroid(shapes).collect()}
+    corners = [tuple(p) for ring in rings.values() for p in ring]
+    pts = spark.range(3000).select((F.lit(-7.85) + F.rand(5) * 0.5).alias("lon"), (F.lit(33.35) + F.rand(6) * 0.4).alias("lat"))
+    pts = pts.unionByName(spark.createDataFrame(corners, "lon double, lat double"))
+    covered = 0
+    for r in assign_district(pts, shapes, "lon", "lat").collect():
+        x, y = r["lon"], r["lat"]
+        inside = sorted(d for d, ring in rings.items() if _inside(ring, x, y))
+        want = (inside[0], "inside") if inside else (
+            min(centre, key=lambda d: ((centre[d][0] - x) ** 2 + (centre[d][1] - y) ** 2, d)), "nearest")
+        assert (r["district_id"], r["method"]) == want, (x, y)
+        covered += bool(inside)
+    cover = district_cover(shapes).select(F.explode("_districts").alias("d")).select(F.col("d.edges").isNull().alias("inner"))
+    assert covered > 400 and cover.where("inner").count() > cover.where("not inner").count()
+
+
 def test_join_relaxation_matches_dijkstra(spark, sf001):
     m = city.CityModel(spark, sf001)
     pairs = m.trip_nodes.limit(60)

@@ -56,12 +56,24 @@ def test_track_length_and_resample_match_numpy(spark, sf001):
 
 
 def test_resample_spacing():
-    lon = np.array([0.0, 0.01, 0.03])
-    lat = np.zeros(3)
-    a, b = tr.resample_arrays(lon, lat)
-    assert len(a) == 3 and np.allclose(a, [0.0, 0.015, 0.03]) and np.allclose(b, 0)
-    a, b = tr.resample_arrays(np.array([1.0]), np.array([2.0]))
-    assert list(a) == [1.0, 1.0] and list(b) == [2.0, 2.0]
+    tracks = [([0.0, 0.01, 0.03], [0.0, 0.0, 0.0]), ([1.0], [2.0]), ([5.0, 5.0, 5.0], [1.0, 1.0, 1.0]), ([0.03, 0.0], [0.0, 0.0])]
+    lon, lat, n = tr.resample_paths(*(np.concatenate([t[i] for t in tracks]) for i in (0, 1)), np.array([3, 1, 3, 2]))
+    assert list(n) == [3, 2, 3, 2]
+    assert np.allclose(lon, [0.0, 0.015, 0.03, 1.0, 1.0, 5.0, 5.0, 5.0, 0.03, 0.0])
+    assert np.allclose(lat, [0.0] * 3 + [2.0] * 2 + [1.0] * 3 + [0.0] * 2)
+
+
+def test_resampled_batches_match_single_tracks():
+    rng = np.random.default_rng(1)
+    tracks = [np.cumsum(rng.normal(0, 0.001, (m, 2)) * (rng.random((m, 1)) > 0.2), 0) + 30 for m in rng.integers(1, 600, 80)]
+    lon, lat, n = tr.resample_paths(*np.concatenate(tracks).T, np.array([len(t) for t in tracks]))
+    ends = np.cumsum(n)
+    for t, end, count in zip(tracks, ends, n):
+        way = np.concatenate(([0.0], np.cumsum([_hav(*a, *b) for a, b in zip(t, t[1:])])))
+        at = np.linspace(0, way[-1], min(max(len(t), 2), 400))
+        assert count == len(at)
+        for c, got in zip(t.T, (lon, lat)):
+            assert np.allclose(got[end - count:end], np.interp(at, way, c), atol=1e-9)
 
 
 def test_replay_pings_speed(spark):
