@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cityflow.config import POSITION_TTL_SECONDS
 from cityflow.functions.timefmt import seconds_between_exact
+from cityflow.operators.ordered import next_value
 from cityflow.operators.stats import rank_values
 from cityflow.operators.zones import assign_zone, zone_index
-from cityflow.session import cut_lineage
+from cityflow.session import bounded_broadcast, cut_lineage
 
 
 def _ts(value):
@@ -52,6 +53,61 @@ def fleet_activity(positions: DataFrame, start, end) -> DataFrame:
                    .select("zone_id", F.col("n_pings").cast("bigint"), F.col("n_taxis").cast("bigint"))
 
 
+def _timeline(positions: DataFrame) -> DataFrame:
+    """Positions of every taxi with the one after it (`next`) and the seconds between them (gap_s).
+
+    Of several positions at one time the one in the lowest zone counts.
+    """
+    at = ["taxi_id", "event_time"]
+    p = positions.groupBy(*at).agg(F.min_by(F.struct("zone_id", F.lower("status").alias("status")), "zone_id").alias("p"))
+    p = p.select(*at, "p.zone_id", "p.status", F.struct("event_time", "p.zone_id").alias("here"))
+    return next_value(p, "taxi_id", "event_time", "here").withColumn(
+        "gap_s", seconds_between_exact("event_time", "next.event_time"))
+
+
+def blackouts(positions: DataFrame, min_gap_s: float = 120.0) -> DataFrame:
+    """Stretches of min_gap_s or more between two positions of a taxi that was not off duty."""
+    on_duty = F.coalesce(F.col("status") != "offline", F.lit(True))
+    return _timeline(positions).where((F.col("gap_s") >= min_gap_s) & on_duty).select(
+        "taxi_id", F.col("event_time").alias("silent_from"), F.col("next.event_time").alias("silent_to"), "gap_s",
+        F.col("zone_id").alias("zone_before"), F.col("next.zone_id").alias("zone_after"))
+
+
+def empty_cruising(positions: DataFrame, max_gap_s: float = 120.0) -> DataFrame:
+    """Seconds that taxis drive empty and with passengers, and the empty share, per zone and hour (zone 0: the city).
+
+    The time until a taxi's next position has the status, zone and hour of the earlier one; gaps of max_gap_s or
+    more count for nothing.
+    """
+    t = _timeline(positions).where((F.col("gap_s") < max_gap_s) & F.col("status").isin("available", "busy"))
+
+    def seconds(status: str):
+        return F.coalesce(F.sum(F.when(F.col("status") == status, F.col("gap_s"))), F.lit(0.0))
+
+    zones = t.groupBy("zone_id", F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+        seconds("available").alias("empty_s"), seconds("busy").alias("busy_s"))
+    both = zones.rollup("hour_start", "zone_id").agg(F.sum("empty_s").alias("empty_s"), F.sum("busy_s").alias("busy_s"))
+    total = F.col("empty_s") + F.col("busy_s")
+    return both.where(F.col("hour_start").isNotNull() & (total > 0)).select(
+        F.coalesce("zone_id", F.lit(0)).alias("zone_id"), "hour_start", "empty_s", "busy_s", (F.col("empty_s") / total).alias("empty_share"))
+
+
+def live_trips(accepted: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips of the live positions in the layout of curated trips, with their end time; places are zone centroids."""
+    first = F.min_by("zone_id", F.struct("event_time", "zone_id"))
+    last = F.max_by("zone_id", F.struct("event_time", (-F.col("zone_id")).alias("low")))
+    t = accepted.where(F.col("trip_id") != "").groupBy("taxi_id", "trip_id").agg(
+        F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"),
+        F.count_distinct("event_time").cast("int").alias("n_points"), first.alias("origin_zone_id"), last.alias("dest_zone_id"))
+    for end in ("origin", "dest"):
+        place = zones.select(F.col("zone_id").alias(f"{end}_zone_id"), F.col("zone_name").alias(f"{end}_zone_name"),
+                             F.col("centroid_lon").alias(f"{end}_lon"), F.col("centroid_lat").alias(f"{end}_lat"))
+        t = t.join(bounded_broadcast(place), f"{end}_zone_id", "left")
+    return t.withColumns({"call_type": F.lit(None).cast("string"), "year_month": F.date_format("start_time", "yyyy-MM")}).select(
+        "trip_id", "call_type", "taxi_id", "start_time", "year_month", "n_points", "origin_lon", "origin_lat", "dest_lon",
+        "dest_lat", "origin_zone_id", "origin_zone_name", "dest_zone_id", "dest_zone_name", "end_time")
+
+
 def approx_distinct_taxis(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct taxis per zone and hour, with the exact ping count."""
     g = positions.groupBy("zone_id", F.date_trunc("hour", "event_time").alias("hour_start")) \

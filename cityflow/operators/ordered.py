@@ -63,3 +63,16 @@ def running_aggregate(df: DataFrame, order_col: str, value_col: str, out_col: st
     else:
         val = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
     return out.withColumn(out_col, val).drop("_bucket", "_within", "_btotal", "_before")
+
+
+def next_value(df: DataFrame, key: str, time_col: str, value_col: str, bucket_s: int = 3600) -> DataFrame:
+    """Adds `next`: value_col of the key's next row in time (times are unique per key; null at its last row).
+
+    Rows are windowed per key and time bucket, so a busy key is many groups; the last row of a bucket takes the
+    first value of the key's next bucket that has rows.
+    """
+    x = df.withColumn("_b", F.floor(F.unix_micros(time_col) / F.lit(bucket_s * 1_000_000)))
+    x = x.withColumn("_lead", F.lead(value_col).over(Window.partitionBy(key, "_b").orderBy(time_col)))
+    first = x.groupBy(key, "_b").agg(F.min_by(value_col, time_col).alias("_first"))
+    after = first.select(key, "_b", F.lead("_first").over(Window.partitionBy(key).orderBy("_b")).alias("_after"))
+    return x.join(after, [key, "_b"]).withColumn("next", F.coalesce("_lead", "_after")).drop("_b", "_lead", "_after")

@@ -43,6 +43,25 @@ def shortest_edges(edges: DataFrame) -> DataFrame:
                 .select("src", "dst", "e.edge_key", "e.length_m", "e.geometry")
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """The road graph as if every street could be driven in both directions."""
+    columns = ["src", "dst", "edge_key", "length_m", "geometry"]
+    return edges.select(*columns).union(edges.select("dst", "src", "edge_key", "length_m", F.reverse("geometry")))
+
+
+def segment_load(routes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Routed trips on every driven segment (src, dst) by the hour of their start, with the segment's length.
+
+    routes: path and start_time; trips without a path are left out.
+    """
+    n = F.size("path")
+    steps = F.arrays_zip(F.slice("path", 1, n - 1).alias("src"), F.slice("path", 2, n - 1).alias("dst"))
+    load = routes.where("path is not null").select(F.hour("start_time").alias("hour"), F.inline(steps)) \
+                 .groupBy("src", "dst", "hour").agg(F.count(F.lit(1)).alias("n_trips"))
+    return load.join(shortest_edges(edges).select("src", "dst", "length_m"), ["src", "dst"]).select(
+        "src", "dst", "hour", "n_trips", "length_m")
+
+
 def _path(pred: dict, node: int) -> list:
     out = [node]
     while node in pred:
@@ -160,8 +179,10 @@ def route_pairs_by_joins(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
     State holds the best (length, path) per (origin, node); each round extends
     only the nodes improved in the previous round by one edge and keeps, per
-    (origin, node), the least (length, node sequence). Rounds stop when nothing
-    improves (at most the number of edges on the longest shortest path).
+    (origin, node), the least (length, node sequence). Once an origin has a way
+    to all its destinations, nodes farther than the last of them go no further.
+    Rounds stop when nothing improves (at most the number of edges on the
+    longest shortest path).
     """
     spark = pairs.sparkSession
     g = shortest_edges(edges).select(F.col("src").alias("node"), F.col("dst").alias("next"), "length_m")
@@ -184,7 +205,11 @@ def route_pairs_by_joins(pairs: DataFrame, edges: DataFrame) -> DataFrame:
         improved = best.join(old, ["origin", "node"], "left").where(
             F.col("_od").isNull() | (F.struct("dist", "path") < F.struct("_od", "_op"))).select(*best.columns)
         state = best
-        frontier = cut_lineage(improved)
+        goals = want.select(F.col("origin_node").alias("origin"), F.col("dest_node").alias("node"))
+        reached = goals.join(best.select("origin", "node", "dist"), ["origin", "node"], "left").groupBy("origin").agg(
+            F.when(F.count("dist") == F.count("*"), F.max("dist")).alias("enough"))
+        useful = F.col("enough").isNull() | (F.col("dist") <= F.col("enough"))
+        frontier = cut_lineage(improved.join(reached, "origin").where(useful).drop("enough"))
         if frontier.limit(1).count() == 0:
             break
     found = state.select(F.col("origin").alias("origin_node"), F.col("node").alias("dest_node"),

@@ -51,11 +51,11 @@ def hourly_speed(hour_col) -> F.Column:
     return F.get(table, hour_col)
 
 
-def estimate_duration(trips: DataFrame, detour_factor: float = DETOUR_FACTOR) -> DataFrame:
-    """Driving km (route, else straight line x detour factor) and duration from hourly speeds and peak direction.
+def with_duration(trips: DataFrame, detour_factor: float = DETOUR_FACTOR) -> DataFrame:
+    """Adds km (route, else straight line x detour factor), routed, hour, speed_kmh and duration_s to trips.
 
-    Input needs trip_id, start_time, route_m (null when unrouted), straight km
-    `distance_km` and `inbound`.
+    Speeds depend on the hour and, at peak times, on the direction.
+    trips needs start_time, route_m (null when unrouted), straight km `distance_km` and `inbound`.
     """
     km = F.coalesce(F.col("route_m") / 1000.0, F.col("distance_km") * detour_factor)
     hour = F.hour("start_time")
@@ -65,14 +65,19 @@ def estimate_duration(trips: DataFrame, detour_factor: float = DETOUR_FACTOR) ->
               .when(hour.between(17, 20), F.when(inbound, 1.05).otherwise(0.80))
               .otherwise(1.0))
     speed = F.greatest(base * factor, F.lit(5.0))
-    x = trips.select("trip_id", km.alias("km"), F.col("route_m").isNotNull().alias("routed"),
-                     hour.alias("hour"), speed.alias("speed_kmh"))
+    x = trips.withColumns({"km": km, "routed": F.col("route_m").isNotNull(), "hour": hour, "speed_kmh": speed})
     return x.withColumn("duration_s", F.greatest(F.lit(60), F.floor(F.col("km") / F.col("speed_kmh") * 3600))
                         .cast("bigint"))
 
 
-def price_trips(estimates: DataFrame, day=DAY_TARIFF, night=NIGHT_TARIFF, min_fare: float = MIN_FARE) -> DataFrame:
-    """Day or night tariff (night: hour >= 20 or < 6), minimum fare, rounded to 0.5 with halves to even."""
+def estimate_duration(trips: DataFrame, detour_factor: float = DETOUR_FACTOR) -> DataFrame:
+    """Driving km, speed and duration of every trip."""
+    return with_duration(trips, detour_factor).select("trip_id", "km", "routed", "hour", "speed_kmh", "duration_s")
+
+
+def with_fare(estimates: DataFrame, day=DAY_TARIFF, night=NIGHT_TARIFF, min_fare: float = MIN_FARE) -> DataFrame:
+    """Adds is_night and fare: day or night tariff (night: hour >= 20 or < 6), minimum fare, rounded to 0.5 with
+    halves to even."""
     minutes = F.col("duration_s") / 60.0
     night_h = (F.col("hour") >= 20) | (F.col("hour") < 6)
 
@@ -80,7 +85,22 @@ def price_trips(estimates: DataFrame, day=DAY_TARIFF, night=NIGHT_TARIFF, min_fa
         return F.lit(t[0]) + F.lit(t[1]) * F.col("km") + F.lit(t[2]) * minutes
 
     fare = F.greatest(F.when(night_h, tariff(night)).otherwise(tariff(day)), F.lit(min_fare))
-    return estimates.select("trip_id", night_h.alias("is_night"), (F.bround(fare * 2, 0) / 2).alias("fare"))
+    return estimates.withColumns({"is_night": night_h, "fare": F.bround(fare * 2, 0) / 2})
+
+
+def price_trips(estimates: DataFrame, **tariff) -> DataFrame:
+    """Fare of every trip; the tariff as in with_fare."""
+    return with_fare(estimates, **tariff).select("trip_id", "is_night", "fare")
+
+
+def weekly_revenue(trips: DataFrame) -> DataFrame:
+    """Trips, driven km, driving time and fares per taxi and week (from Monday, UTC); missing values add nothing."""
+    def total(c: str):
+        return F.coalesce(F.sum(c), F.lit(0)).alias(c)
+
+    week = F.to_date(F.date_trunc("week", "start_time")).alias("week_start")
+    sums = trips.groupBy(week, "taxi_id").agg(F.count(F.lit(1)).alias("trips"), total("km"), total("duration_s"), total("fare"))
+    return sums.select("week_start", "taxi_id", "trips", "km", F.col("duration_s").alias("driving_s"), F.col("fare").alias("revenue"))
 
 
 def shift_times(curated: DataFrame, old_anchor: str = "2014-01-01", new_anchor: str = "2024-01-01",

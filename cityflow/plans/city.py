@@ -87,12 +87,14 @@ class CityModel:
         return self.trip_nodes.join(self.pair_routes, ["origin_node", "dest_node"], "left") \
                    .select("trip_id", "origin_node", "dest_node", "route_m", "n_nodes", "path")
 
+    def driven(self, routes: DataFrame) -> DataFrame:
+        """Trips with what is known of the route between their ends, and with distance, duration and fare."""
+        t = self.trips.withColumnsRenamed({"origin_node_id": "origin_node", "dest_node_id": "dest_node"})
+        return tp.with_fare(tp.with_duration(t.join(routes, ["origin_node", "dest_node"], "left")))
+
     @cached_property
     def estimates(self) -> DataFrame:
-        t = self.trips.select("trip_id", "start_time", "distance_km", "inbound",
-                              F.col("origin_node_id").alias("origin_node"), F.col("dest_node_id").alias("dest_node"))
-        r = t.join(self.pair_routes.select("origin_node", "dest_node", "route_m"), ["origin_node", "dest_node"], "left")
-        return tp.estimate_duration(r)
+        return self.driven(self.pair_routes.select("origin_node", "dest_node", "route_m"))
 
 
 def zone_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,25 +139,41 @@ def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CityModel(spark, data_dir).estimates
+    return CityModel(spark, data_dir).estimates.select("trip_id", "km", "routed", "hour", "speed_kmh", "duration_s")
 
 
 def price_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tp.price_trips(CityModel(spark, data_dir).estimates)
+    return CityModel(spark, data_dir).estimates.select("trip_id", "is_night", "fare")
+
+
+def road_segment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed trips on every road segment by hour of day."""
+    m = CityModel(spark, data_dir)
+    return rd.segment_load(m.routes.join(m.trips.select("trip_id", "start_time"), "trip_id"), m.edges)
+
+
+def one_way_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far one-way streets lengthen each trip or cut it off."""
+    m = CityModel(spark, data_dir)
+    open_ways = rd.route_pairs(m.trip_nodes, rd.both_ways(m.edges)).where("route_m is not null").select(
+        "origin_node", "dest_node", F.col("route_m").alias("open_m"))
+    both = open_ways.join(m.pair_routes.select("origin_node", "dest_node", "route_m"), ["origin_node", "dest_node"], "left")
+    return m.trip_nodes.join(both, ["origin_node", "dest_node"]).select(
+        "trip_id", "route_m", "open_m", F.try_divide("route_m", "open_m").alias("detour_factor"),
+        F.col("route_m").isNull().alias("cut_off"))
+
+
+def weekly_taxi_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly trips, distance, driving time and fares of each taxi, the basis of its commission."""
+    return tp.weekly_revenue(CityModel(spark, data_dir).estimates)
 
 
 def routed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated trips with snapped nodes, route, geometry, distance, duration and fare (the routing job's table)."""
     m = CityModel(spark, data_dir)
-    geo = rd.route_geometry(m.pair_routes, m.nodes, m.edges).select("origin_node", "dest_node", "geometry")
-    est = m.estimates
-    fare = tp.price_trips(est)
-    t = m.trips.drop("origin_clamped", "dest_clamped") \
-        .withColumnRenamed("origin_node_id", "origin_node").withColumnRenamed("dest_node_id", "dest_node")
-    return t.join(m.pair_routes, ["origin_node", "dest_node"], "left") \
-            .join(geo, ["origin_node", "dest_node"], "left") \
-            .join(est.select("trip_id", "km", "routed", "speed_kmh", "duration_s"), "trip_id", "left") \
-            .join(fare, "trip_id", "left")
+    shapes = rd.route_geometry(m.pair_routes, m.nodes, m.edges).select("origin_node", "dest_node", "geometry")
+    return m.driven(m.pair_routes.join(shapes, ["origin_node", "dest_node"], "left")).drop(
+        "origin_clamped", "dest_clamped", "hour")
 
 
 def run_route_matching(spark: SparkSession, data_dir: str, out_dir: str) -> int:

@@ -17,6 +17,7 @@ from cityflow.operators import analytics as an
 from cityflow.operators import kpis as kp
 from cityflow.operators import tracks as tr
 from cityflow.operators import trips as tp
+from cityflow.operators.quality import baseline_predictions, score_predictions
 from cityflow.operators.zones import containing_zones, load_zones, zone_index
 from cityflow.session import cut_lineage, ensure_utc, spread
 from cityflow.sources.tables import Tables
@@ -238,20 +239,31 @@ def run_weekly_kpis(spark: SparkSession, data_dir: str, kpi_dir: str, hourly_dir
     return {"kpi_dir": kpi_dir, "hourly_dir": hourly_dir}
 
 
+def _true_trips(h: TripHistory) -> DataFrame:
+    """Travel time ((n_points - 1) x 15 s), first and last point of every recorded trip, in the recording frame."""
+    t = h.tracks.withColumn("_arr", tr.parse_polyline()).where(F.size("_arr") > 0)
+    last = F.get("_arr", F.size("_arr") - 1)
+    return t.select("trip_id", "call_type", F.timestamp_seconds("start_epoch").alias("start_time"),
+                    ((F.size("_arr") - 1) * tr.SECONDS_PER_POINT).cast("double").alias("seconds"),
+                    F.get("_arr", 0)[0].alias("origin_lon"), F.get("_arr", 0)[1].alias("origin_lat"),
+                    last[0].alias("dest_lon"), last[1].alias("dest_lat"))
+
+
 def travel_time_scoring(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 7) -> DataFrame:
     """Held-out scoring of a baseline predictor of trip time and destination (RMSE seconds, mean haversine km).
 
-    Truth: travel time (n_points - 1) x 15 s and the last point, in the recording frame.
     Trips are split into train and test by a hash of trip_id.
     """
-    from cityflow.operators.quality import baseline_predictions, score_predictions
-    h = TripHistory(spark, data_dir)
-    t = h.tracks.withColumn("_arr", tr.parse_polyline()).where(F.size("_arr") > 0)
-    last = F.get("_arr", F.size("_arr") - 1)
-    t = t.select("trip_id", "call_type", F.timestamp_seconds("start_epoch").alias("start_time"),
-                 ((F.size("_arr") - 1) * tr.SECONDS_PER_POINT).cast("double").alias("seconds"),
-                 F.get("_arr", 0)[0].alias("origin_lon"), F.get("_arr", 0)[1].alias("origin_lat"),
-                 last[0].alias("dest_lon"), last[1].alias("dest_lat"))
+    t = _true_trips(TripHistory(spark, data_dir))
     u = F.pmod(F.xxhash64("trip_id", F.lit(seed)), F.lit(1000)) / 1000.0
     train, test = t.where(u >= test_share), t.where(u < test_share)
     return score_predictions(baseline_predictions(train, test), test.select("trip_id", "seconds", "dest_lon", "dest_lat"))
+
+
+def submitted_prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores for submitted predictions: the last one of every recorded trip; missing values are left out."""
+    h = TripHistory(spark, data_dir)
+    last = h.tables("trip_predictions").groupBy("trip_id").agg(
+        F.max_by(F.struct(F.col("travel_time_s").alias("pred_seconds"), F.col("dest_lon").alias("pred_lon"),
+                          F.col("dest_lat").alias("pred_lat")), "prediction_id").alias("p")).select("trip_id", "p.*")
+    return score_predictions(last, _true_trips(h).select("trip_id", "seconds", "dest_lon", "dest_lat"))

@@ -18,6 +18,7 @@ from cityflow.operators import events as ev
 from cityflow.operators import fleet as fl
 from cityflow.operators.zones import ZONE_CATALOG_COLUMNS, load_zones, zone_index, zone_proximity
 from cityflow.session import cut_lineage, ensure_utc, spread
+from cityflow.sources.sinks import folder_exists
 from cityflow.sources.tables import Tables
 
 POSITION_COLUMNS = ev.POSITION_COLUMNS
@@ -187,6 +188,34 @@ def recent_positions_now(spark: SparkSession, data_dir: str, as_of=None, seconds
     return fl.recent_positions(lp.positions, as_of if as_of is not None else lp.as_of(), seconds, zone_id)
 
 
+def gps_blackouts(spark: SparkSession, data_dir: str, min_gap_s: float = 120.0) -> DataFrame:
+    """Stretches in which a working taxi sent no usable position."""
+    return fl.blackouts(LivePipeline(spark, data_dir).positions, min_gap_s)
+
+
+def empty_cruising(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of working time that taxis drive without a passenger."""
+    return fl.empty_cruising(LivePipeline(spark, data_dir).positions)
+
+
+def live_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of the live positions in the layout of the curated trips."""
+    lp = LivePipeline(spark, data_dir)
+    return fl.live_trips(lp.accepted_positions, lp.zones)
+
+
+def run_live_trip_history(spark: SparkSession, data_dir: str, out_dir: str) -> int:
+    """Add live trips to a trip table partitioned by month; trips seen before are replaced, other months stay."""
+    new = cut_lineage(live_trip_history(spark, data_dir))
+    rows = new
+    if "year_month" in (spark.read.parquet(out_dir).columns if folder_exists(spark, out_dir) else []):
+        old = spark.read.schema(new.schema).parquet(out_dir).join(new.select("year_month").distinct(), "year_month", "left_semi")
+        # written elsewhere first: a table cannot be read while its partitions are replaced
+        rows = cut_lineage(old.join(new, ["taxi_id", "trip_id"], "left_anti").select(*new.columns).unionByName(new))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(out_dir)
+    return new.count()
+
+
 def fleet_activity_today(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Pings and distinct taxis per zone and overall; by default over the 24 hours before now."""
     import datetime as _dt

@@ -35,6 +35,11 @@ def _file_system(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
 def _folders(spark: SparkSession, path: str) -> list[str]:
     hpath, fs = _file_system(spark, path)
     if not fs.exists(hpath):

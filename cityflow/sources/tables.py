@@ -22,6 +22,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "trip_tracks": _schema(("trip_id", _S), ("call_type", _S), ("origin_call", _S), ("origin_stand", _S),
                            ("taxi_id", _S), ("start_epoch", _L), ("day_type", _S), ("missing_data", _B),
                            ("polyline", _S)),
+    "trip_predictions": _schema(("prediction_id", _L), ("trip_id", _S), ("travel_time_s", _D), ("dest_lon", _D),
+                                ("dest_lat", _D)),
     "metered_trips": _schema(("pickup_at", _TS), ("dropoff_at", _TS), ("trip_distance", _D), ("fare_amount", _D),
                              ("passenger_count", _D), ("pu_location_id", _L), ("do_location_id", _L)),
     "weather_hourly": _schema(("obs_time", _TS), ("temperature_2m", _D), ("precipitation", _D)),
