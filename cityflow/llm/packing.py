@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.llm.workers import worker_state
-from cityflow.llm.workspace import Workspace, bounded_text_batches
+from cityflow.llm.workspace import beside_others, Workspace, bounded_text_batches
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
@@ -48,7 +48,7 @@ class WordTokenizer(dict):
         super().__init__()
         self.whole = Tokenizer.from_file(path)
         self.tokenize = self.whole.model.tokenize
-        self.unusual = regex.compile(r"<\||[\x00-\x08\x0e-\x1f]").search
+        self.unusual = regex.compile(r"<\||[\x00-\x08\x0e-\x1f\x7f]").search
         self.parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+").findall
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = (b for b in range(256) if b not in shown)
@@ -165,8 +165,12 @@ def pack_pieces(pieces: DataFrame, work: Workspace, capacity: int = SEQUENCE_LEN
     """Adds sequence_id and offset to pieces (any columns, among them length, from 1 to capacity).
 
     Pieces of one sequence lie side by side from offset 0. An empty table gives
-    an empty one. Columns called key, bin or fill are not allowed.
+    an empty one.
     """
+    return beside_others(pieces, ["length"], lambda rows: _pack_pieces(rows, work, capacity, items_per_task))
+
+
+def _pack_pieces(pieces: DataFrame, work: Workspace, capacity: int, items_per_task: int) -> DataFrame:
     pieces = work.save(pieces.withColumn("key", F.monotonically_increasing_id()), "pieces")
     level = 0
     items = pieces.select("key", "length")

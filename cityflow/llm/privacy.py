@@ -15,10 +15,12 @@ Everything is SQL functions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityflow.llm.workspace import Workspace
+from cityflow.llm.workspace import Workspace, beside_others
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 # Patterns equal in effect to greedy ones, but without going back: linear on any text.
@@ -44,11 +46,12 @@ FREQUENT = 1000
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
-def _located(text: Column, pattern: str | Column, kind: str) -> Column:
-    """Matches from left to right as (kind, start, end, value); code points, end exclusive.
+def _located(text: Column, pattern: str | Column, kind: str, valid: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Valid matches from left to right as (kind, start, end, value); code points, end exclusive.
 
     The pieces between matches give the positions: every start is the length of
-    all that came before it.
+    all that came before it. The growing list is copied for valid matches only,
+    of which even a text full of numbers has few.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
@@ -58,7 +61,8 @@ def _located(text: Column, pattern: str | Column, kind: str) -> Column:
         begin = state["at"] + F.char_length(pair["between"])
         end = begin + F.char_length(pair["found"])
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["found"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        more = F.when(valid(pair["found"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), more.alias("spans"))
 
     pairs = F.arrays_zip(found.alias("found"), F.slice(between, F.lit(1), F.size(found)).alias("between"))
     return F.aggregate(pairs, start, add, lambda state: state["spans"])
@@ -86,17 +90,12 @@ _VALID = {
 }
 
 
-def _valid_span(kind: str):
-    return lambda span: _VALID[kind](span["value"])
-
-
 def pattern_spans(text: Column) -> dict[str, Column]:
     """Valid spans by kind, each from left to right."""
     nothing, spans = F.expr(f"cast(array() as {_SPAN})"), {}
     for kind, pattern in PATTERNS.items():
         present = F.instr(text, _NEEDED[kind]) > 0 if kind in _NEEDED else text.rlike(pattern)
-        valid = F.filter(_located(text, pattern, kind), _valid_span(kind))
-        spans[kind] = F.when(present, valid).otherwise(nothing)
+        spans[kind] = F.when(present, _located(text, pattern, kind, _VALID[kind])).otherwise(nothing)
     return spans
 
 
@@ -174,6 +173,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     docs has a column text, null counting as empty; its other columns stay.
     Spans are (kind, start, end, value) in code points, end exclusive.
     """
+    return beside_others(docs, ["text"], _find_personal_data)
+
+
+def _find_personal_data(docs: DataFrame) -> DataFrame:
     kept = [c for c in docs.columns if c != "text"]
     work = Workspace(docs.sparkSession, "privacy")
     text = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))

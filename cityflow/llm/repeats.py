@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityflow.llm.hashing import PrefixHashes, mix
-from cityflow.llm.workspace import Workspace, bounded_text_batches
+from cityflow.llm.workspace import Workspace, beside_others, bounded_text_batches
 
 LENGTH = 100
 ANCHOR = 32
@@ -278,8 +278,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", as_text: bool = False) -
     a document with a smaller id, or before in the same one. Texts are UTF-8
     bytes, null counting as empty; matches do not cross documents. Rows without
     an id lose nothing and count for no other. Rows that repeat an id and a text
-    get the same result. Columns called removed, kept, mark or data are not allowed.
+    get the same result.
     """
+    return beside_others(docs, ["doc_id", text], lambda rows: _remove_repeats(rows, text, as_text))
+
+
+def _remove_repeats(docs: DataFrame, text: str, as_text: bool) -> DataFrame:
     bounded_text_batches(docs.sparkSession)
     work = Workspace(docs.sparkSession, "repeats")
     data = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")

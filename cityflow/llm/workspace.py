@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +49,21 @@ class Workspace:
         return out
 
 
+def beside_others(rows: DataFrame, needed: list[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that needs some columns and keeps the rest, whatever the rest are called.
+
+    The other columns travel in one column of their own. Where the operator adds a column that rows has too, the
+    added one stays.
+    """
+    others = [c for c in rows.columns if c not in needed]
+    if not others:
+        return operator(rows)
+    out = operator(rows.select(*needed, F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others")))
+    added = [c for c in out.columns if c not in (*needed, "_others")]
+    return out.select(*[F.col(c) if c in needed else F.col("_others")[c].alias(c) for c in rows.columns if c not in added],
+                      *added)
+
+
 def bounded_text_batches(spark: SparkSession, mb: int = 8) -> None:
     """Limit the Arrow batches sent to Python by size, so that long texts cannot pile up in one batch."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(mb << 20))

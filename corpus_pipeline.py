@@ -11,19 +11,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.llm import duplicates, language, packing, privacy, queries, repeats
-from cityflow.llm.workspace import Workspace
+from cityflow.llm.workspace import Workspace, beside_others
+
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a language; short texts stay, however little they share with the labelled ones."""
-    training = docs.select(F.col("doc_id").alias("id"), "text", "lang")
-    judged = language.predict_language(docs, language.fit_prototypes(training))
-    return judged.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    """Documents with a language; short texts stay, however little they share with the labelled ones.
+
+    Where no document has a label there is no language to compare with, and every text with a letter stays.
+    """
+    prototypes = language.fit_prototypes(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    if not prototypes:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+
+    def judged(rows: DataFrame) -> DataFrame:
+        known = language.predict_language(rows, prototypes).filter(F.col("lang_pred") != language.UNDETERMINED)
+        return known.select(*rows.columns)
+
+    return beside_others(docs, COLUMNS, judged)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    return duplicates.drop_near_duplicates(docs)
+    return beside_others(docs, COLUMNS, duplicates.drop_near_duplicates)
 
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
@@ -33,14 +44,20 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that stand in an earlier one; those with nothing else go."""
-    cut = repeats.remove_repeats(docs, as_text=True).filter((F.size("removed") == 0) | (F.trim("kept") != ""))
-    return _with_text(cut, F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept")), docs.columns)
+    def cut(rows: DataFrame) -> DataFrame:
+        left = repeats.remove_repeats(rows, as_text=True).filter((F.size("removed") == 0) | (F.trim("kept") != ""))
+        return _with_text(left, F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept")), rows.columns)
+
+    return beside_others(docs, COLUMNS, cut)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind and revealing terms removed."""
-    found = privacy.find_personal_data(docs)
-    return _with_text(found, privacy.without_personal_data(F.col("text"), F.col("base"), F.col("revealing")), docs.columns)
+    def cleaned(rows: DataFrame) -> DataFrame:
+        text = privacy.without_personal_data(F.col("text"), F.col("base"), F.col("revealing"))
+        return _with_text(privacy.find_personal_data(rows), text, rows.columns)
+
+    return beside_others(docs, COLUMNS, cleaned)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ def test_copies_of_one_text_spread_over_all_blocks(spark, monkeypatch):
     monkeypatch.setattr(quality, "BLOCK_ROWS", 400)
     value = F.when(F.col("id") % 3 == 0, F.lit(0.5)).otherwise(F.rand(1))
     measured = spark.range(6000).select(F.lit("en").alias("lang"), F.lit("web").alias("source"),
-                                        *[value.alias(f) for f in quality.FEATURES]).localCheckpoint()
+                                        *[value.alias(f) for f in quality.FEATURES])
     sizes = spark.createDataFrame([(2, "en", "web", 6000), (1, "en", "", 6000), (0, "", "", 6000)],
                                   "level int, g1 string, g2 string, rows long")
     dealt = quality.deal_blocks(measured, sizes, "lang", "source").groupBy("level", "block").agg(

@@ -24,7 +24,7 @@ def table(spark, texts):
     return spark.createDataFrame(rows, COLUMNS)
 
 
-ODD = [None, "", " \n\t ", "word", "12 34 !!", "日本語 текст é", ENGLISH * 300, ENGLISH, ENGLISH, GERMAN, "a\x00b"]
+ODD = [None, "", " \n\t ", "word", "12 34 !!", "日本語 текст é", ENGLISH * 300, ENGLISH, ENGLISH, GERMAN, "a\x00b", "be\x7ffore"]
 
 
 def test_languages_are_told_apart(spark):
