@@ -1,25 +1,15 @@
-"""Road graph operators: nearest-node snapping, shortest paths and route geometry.
-
-The road graph is a city-sized dimension; the trips are what grows. Shortest paths are computed once per distinct
-(origin node, destination node) pair, grouped by origin so one Dijkstra run
-serves all destinations of an origin.
-"""
+"""Road graph operators: nearest-node snapping, segment load and route geometry."""
 
 from __future__ import annotations
 
-import heapq
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cityflow.functions.geo import haversine_km
 from cityflow.operators.nearest import with_nearest_site
-from cityflow.session import BROADCAST_MAX_ROWS, bounded_broadcast, cut_lineage
+from cityflow.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
 SNAP_CELL_DEG = 0.005
-MAX_GRAPH_EDGES = 5_000_000
 
 
 def node_extent(nodes: DataFrame) -> DataFrame:
@@ -62,93 +52,6 @@ def segment_load(routes: DataFrame, edges: DataFrame) -> DataFrame:
         "src", "dst", "hour", "n_trips", "length_m")
 
 
-def _path(pred: dict, node: int) -> list:
-    out = [node]
-    while node in pred:
-        node = pred[node]
-        out.append(node)
-    return out[::-1]
-
-
-def dijkstra(adj: dict, origin: int, targets: set) -> dict:
-    """Least-length paths from origin to each target; equal lengths keep the smallest node-id sequence.
-
-    Returns {target: (length, path tuple)} for reachable targets. Lengths are
-    positive, so a settled node's path is final; exact ties between two
-    candidate predecessors are broken by comparing their settled paths.
-    """
-    dist = {origin: 0.0}
-    pred: dict = {}
-    heap = [(0.0, origin)]
-    settled = set()
-    left = set(targets)
-    while heap and left:
-        d, u = heapq.heappop(heap)
-        if u in settled or d > dist[u]:
-            continue
-        settled.add(u)
-        left.discard(u)
-        for v, w in adj.get(u, ()):
-            if v in settled:
-                continue
-            nd = d + w
-            old = dist.get(v)
-            if old is None or nd < old:
-                dist[v] = nd
-                pred[v] = u
-                heapq.heappush(heap, (nd, v))
-            elif nd == old and _path(pred, u) < _path(pred, pred[v]):
-                pred[v] = u
-    return {t: (dist[t], tuple(_path(pred, t))) for t in targets if t in settled}
-
-
-ROUTE_SCHEMA = T.StructType([
-    T.StructField("origin_node", T.LongType()), T.StructField("dest_node", T.LongType()),
-    T.StructField("route_m", T.DoubleType()), T.StructField("n_nodes", T.IntegerType()),
-    T.StructField("path", T.ArrayType(T.LongType())),
-])
-
-
-def route_pairs(pairs: DataFrame, edges: DataFrame, max_edges: int = MAX_GRAPH_EDGES) -> DataFrame:
-    """Shortest directed route for each distinct (origin_node, dest_node) pair.
-
-    The reduced graph (one edge per node pair) is a bounded dimension shipped
-    to the tasks once as a broadcast variable; its size is checked first.
-    Pairs are grouped by origin, so each group holds at most one row per node.
-    Same node at both ends, or no path: nulls. Above the bound the search runs
-    as distributed frontier relaxation instead (`route_pairs_by_joins`).
-    """
-    g = shortest_edges(edges).select("src", "dst", "length_m")
-    n_edges = g.count()
-    if n_edges > max_edges:
-        return route_pairs_by_joins(pairs, edges)
-    adj: dict = {}
-    for r in g.toLocalIterator():
-        adj.setdefault(int(r["src"]), []).append((int(r["dst"]), float(r["length_m"])))
-    spark = pairs.sparkSession
-    bc = spark.sparkContext.broadcast(adj)
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        origin = int(pdf["origin_node"].iloc[0])
-        dests = [int(x) for x in pdf["dest_node"]]
-        found = dijkstra(bc.value, origin, set(dests) - {origin})
-        rows = []
-        for t in dests:
-            if t != origin and t in found:
-                d, path = found[t]
-                rows.append((origin, t, d, len(path), list(path)))
-            else:
-                rows.append((origin, t, None, None, None))
-        return pd.DataFrame(rows, columns=["origin_node", "dest_node", "route_m", "n_nodes", "path"])
-
-    distinct = pairs.select("origin_node", "dest_node").where(
-        F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull()).distinct()
-    # searches are CPU-bound while their input is tiny: pin the partition count so
-    # adaptive coalescing does not fold all origins into one task
-    n = max(spark.sparkContext.defaultParallelism * 2, 1)
-    return distinct.repartition(n, "origin_node").groupBy("origin_node").applyInPandas(solve, ROUTE_SCHEMA)
-
-
 def route_geometry(routes: DataFrame, nodes: DataFrame, edges: DataFrame, tol: float = 1e-4) -> DataFrame:
     """One line per routed pair: edge shapes chained along the path (reversed when drawn from the far end)."""
     r = routes.where(F.col("path").isNotNull())
@@ -172,49 +75,3 @@ def route_geometry(routes: DataFrame, nodes: DataFrame, edges: DataFrame, tol: f
     return g.select("origin_node", "dest_node", geom.alias("geometry")) \
             .join(routes.select("origin_node", "dest_node", "n_nodes"), ["origin_node", "dest_node"]) \
             .select("origin_node", "dest_node", "geometry", F.col("n_nodes").alias("n_segments"))
-
-
-def route_pairs_by_joins(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Shortest directed routes by frontier relaxation with joins, for graphs too large to broadcast.
-
-    State holds the best (length, path) per (origin, node); each round extends
-    only the nodes improved in the previous round by one edge and keeps, per
-    (origin, node), the least (length, node sequence). Once an origin has a way
-    to all its destinations, nodes farther than the last of them go no further.
-    Rounds stop when nothing improves (at most the number of edges on the
-    longest shortest path).
-    """
-    spark = pairs.sparkSession
-    g = shortest_edges(edges).select(F.col("src").alias("node"), F.col("dst").alias("next"), "length_m")
-    want = pairs.select("origin_node", "dest_node").where(
-        F.col("origin_node").isNotNull() & F.col("dest_node").isNotNull()).distinct()
-    state = want.select(F.col("origin_node").alias("origin")).distinct() \
-                .select("origin", F.col("origin").alias("node"), F.lit(0.0).alias("dist"),
-                        F.array(F.col("origin")).alias("path"))
-    state = cut_lineage(state)
-    frontier = state
-    while True:
-        # no node twice in a path: edges without length could otherwise go round forever
-        cand = frontier.join(g, "node").where(~F.array_contains("path", F.col("next"))).select(
-            "origin", F.col("next").alias("node"), (F.col("dist") + F.col("length_m")).alias("dist"),
-            F.concat("path", F.array(F.col("next"))).alias("path"))
-        best = state.unionByName(cand).groupBy("origin", "node").agg(
-            F.min(F.struct("dist", "path")).alias("b")).select("origin", "node", "b.dist", "b.path")
-        best = cut_lineage(best)
-        old = state.select("origin", "node", F.col("dist").alias("_od"), F.col("path").alias("_op"))
-        improved = best.join(old, ["origin", "node"], "left").where(
-            F.col("_od").isNull() | (F.struct("dist", "path") < F.struct("_od", "_op"))).select(*best.columns)
-        state = best
-        goals = want.select(F.col("origin_node").alias("origin"), F.col("dest_node").alias("node"))
-        reached = goals.join(best.select("origin", "node", "dist"), ["origin", "node"], "left").groupBy("origin").agg(
-            F.when(F.count("dist") == F.count("*"), F.max("dist")).alias("enough"))
-        useful = F.col("enough").isNull() | (F.col("dist") <= F.col("enough"))
-        frontier = cut_lineage(improved.join(reached, "origin").where(useful).drop("enough"))
-        if frontier.limit(1).count() == 0:
-            break
-    found = state.select(F.col("origin").alias("origin_node"), F.col("node").alias("dest_node"),
-                         F.col("dist").alias("route_m"), F.size("path").cast("int").alias("n_nodes"), "path")
-    out = want.join(found, ["origin_node", "dest_node"], "left")
-    same = F.col("origin_node") == F.col("dest_node")
-    return out.select("origin_node", "dest_node",
-                      *[F.when(~same, F.col(c)).alias(c) for c in ("route_m", "n_nodes", "path")])

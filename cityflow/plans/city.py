@@ -12,6 +12,7 @@ from cityflow.operators import roads as rd
 from cityflow.operators import trips as tp
 from cityflow.operators import zones as zn
 from cityflow.operators.districts import assign_district as _assign_district
+from cityflow.operators.routing import route_pairs
 from cityflow.plans.history import TripHistory
 from cityflow.session import cut_lineage
 
@@ -79,7 +80,7 @@ class CityModel:
     @cached_property
     def pair_routes(self) -> DataFrame:
         """Shortest route per distinct (origin node, dest node); checkpointed as three branches read it."""
-        return cut_lineage(rd.route_pairs(self.trip_nodes, self.edges))
+        return cut_lineage(route_pairs(self.trip_nodes, self.nodes, self.edges))
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -155,7 +156,7 @@ def road_segment_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_way_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far one-way streets lengthen each trip or cut it off."""
     m = CityModel(spark, data_dir)
-    open_ways = rd.route_pairs(m.trip_nodes, rd.both_ways(m.edges)).where("route_m is not null").select(
+    open_ways = route_pairs(m.trip_nodes, m.nodes, rd.both_ways(m.edges)).where("route_m is not null").select(
         "origin_node", "dest_node", F.col("route_m").alias("open_m"))
     both = open_ways.join(m.pair_routes.select("origin_node", "dest_node", "route_m"), ["origin_node", "dest_node"], "left")
     return m.trip_nodes.join(both, ["origin_node", "dest_node"]).select(

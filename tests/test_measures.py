@@ -13,6 +13,7 @@ from cityflow.operators import fleet as fl
 from cityflow.operators import metered as mt
 from cityflow.operators import quality as ql
 from cityflow.operators import roads as rd
+from cityflow.operators.routing import route_pairs
 from cityflow.operators import trips as tp
 from cityflow.operators.zones import load_zones
 from cityflow.plans import city, live
@@ -122,7 +123,7 @@ def test_detours_and_segment_load(spark, sf0001):
     edges = spark.createDataFrame([(1, 2, 0, 5.0, None), (2, 3, 0, 1.0, None), (3, 1, 0, 1.0, None)],
                                   "src long, dst long, edge_key int, length_m double, geometry array<array<double>>")
     pairs = spark.createDataFrame([(1, 2), (2, 1)], "origin_node long, dest_node long")
-    assert {r["route_m"] for r in rd.route_pairs(pairs, rd.both_ways(edges)).collect()} == {2.0}
+    assert {r["route_m"] for r in route_pairs(pairs, m.nodes, rd.both_ways(edges)).collect()} == {2.0}
     for r in city.one_way_detours(spark, sf0001).collect():
         assert r["cut_off"] == (r["route_m"] is None) and (r["cut_off"] or r["open_m"] <= r["route_m"] + 1e-6)
     load = city.road_segment_load(spark, sf0001).agg(F.sum(F.col("n_trips") * F.col("length_m"))).first()[0]

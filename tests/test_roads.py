@@ -1,6 +1,5 @@
 """Nearest-node snapping and shortest paths against brute force; geometry chaining and districts."""
 
-import heapq
 import math
 
 from pyspark.sql import functions as F
@@ -60,11 +59,6 @@ def test_routes_are_shortest(spark, sf001):
         assert math.isclose(sum(edges[(a, b)] for a, b in zip(path, path[1:])), r["route_m"], rel_tol=1e-9)
 
 
-def test_dijkstra_ties_take_smallest_sequence():
-    adj = {1: [(3, 1.0), (2, 1.0)], 2: [(4, 1.0)], 3: [(4, 1.0)]}
-    assert rd.dijkstra(adj, 1, {4})[4] == (2.0, (1, 2, 4))
-
-
 def test_geometry_chains_and_flips(spark):
     nodes = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0), (3, 2.0, 0.0)], "node_id long, lon double, lat double")
     edges = spark.createDataFrame([(1, 2, 0, 1.0, [[0.0, 0.0], [0.5, 0.1], [1.0, 0.0]]),
@@ -120,25 +114,3 @@ def test_districts_match_a_test_of_every_polygon(spark, sf001):
         covered += bool(inside)
     cover = district_cover(shapes).select(F.explode("_districts").alias("d")).select(F.col("d.edges").isNull().alias("inner"))
     assert covered > 400 and cover.where("inner").count() > cover.where("not inner").count()
-
-
-def test_join_relaxation_matches_dijkstra(spark, sf001):
-    m = city.CityModel(spark, sf001)
-    pairs = m.trip_nodes.limit(60)
-    a = {(r["origin_node"], r["dest_node"]): r for r in rd.route_pairs(pairs, m.edges).collect()}
-    b = {(r["origin_node"], r["dest_node"]): r for r in rd.route_pairs(pairs, m.edges, max_edges=0).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert (a[k]["route_m"] is None) == (b[k]["route_m"] is None)
-        if a[k]["route_m"] is not None:
-            assert math.isclose(a[k]["route_m"], b[k]["route_m"], rel_tol=1e-9)
-            assert a[k]["path"] == b[k]["path"]
-
-
-def test_join_relaxation_ends_on_edges_without_length(spark):
-    # a made-up loop 1 -> 0 -> 1 of length 0 beside the way from 1 to 9
-    edges = spark.createDataFrame([(1, 0, 0, 0.0, None), (0, 1, 0, 0.0, None), (1, 5, 0, 2.0, None), (5, 9, 0, 1.0, None)],
-                                  "src long, dst long, edge_key long, length_m double, geometry array<array<double>>")
-    pairs = spark.createDataFrame([(1, 9)], "origin_node long, dest_node long")
-    found = rd.route_pairs_by_joins(pairs, edges).first()
-    assert (found["route_m"], found["path"]) == (3.0, [1, 5, 9])
