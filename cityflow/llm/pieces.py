@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,9 @@ from cityflow.llm.workspace import bounded_text_batches
 
 SPACE = "▁"
 MEMO_WORDS = 400_000
+MEMO_CHARS = 40
 _ALONE = -1  # a character that no piece has: it becomes its UTF-8 bytes
+_BEFORE = "\uffff"  # stands before a text; no piece has it
 
 
 class PieceCodec:
@@ -49,11 +52,15 @@ class PieceCodec:
                 tails.setdefault(piece[-3:], {1, 2}).add(len(piece))
         self.lengths = {tail: tuple(sorted(found, reverse=True)) for tail, found in tails.items()}
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in everything if model.is_byte(i)}
-        self.raw = [b""] * len(everything)
+        raw = [b""] * len(everything)
         for i, piece in self.text.items():
-            self.raw[i] = piece.replace(SPACE, " ").encode()
+            raw[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.byte_ids.items():
-            self.raw[i] = bytes([byte])
+            raw[i] = bytes([byte])
+        self.raw = np.frombuffer(b"".join(raw), np.uint8)
+        self.raw_size = np.array([len(r) for r in raw], np.int32)
+        self.raw_start = np.cumsum(self.raw_size, dtype=np.int32) - self.raw_size
+        self.width = [len(self.text.get(i, SPACE)) for i in everything] + [1]  # the last is for _ALONE
         # No piece crosses from a word into the space before the next, or holds a line end: words stand alone.
         joined = any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self.ids)
         self.words = (lambda text: [text]) if joined else re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+").findall
@@ -105,64 +112,80 @@ class PieceCodec:
         self.apart[(left, right)] = result
         return result
 
-    def stream(self, text: str) -> Iterator[int]:
-        """Ids of a text in which spaces are already marked, given out as soon as they are final."""
-        ids, longest, lengths, apart = self.ids, self.longest, self.lengths, self.apart
-        last, start, base = [_ALONE], [0], 0  # by boundary, from base on
-        for end in range(1, len(text) + 1):
-            for length in lengths.get(text[max(end - 3, 0):end], (2, 1)):
-                begin = end - length
-                piece = ids.get(text[begin:end]) if begin >= base else None
-                if piece is not None:
-                    before = last[begin - base]
-                    if begin == 0 or before == _ALONE:
-                        break
-                    known = apart.get((before, piece))
-                    if self.stay_apart(before, piece) if known is None else known:
-                        break
-            else:
-                begin, piece = end - 1, _ALONE
-            last.append(piece)
-            start.append(begin)
-            if end - base >= 4 * longest:
-                alive = set(range(end - longest + 1, end + 1))
-                while len(alive) > 1:
-                    latest = max(alive)
-                    alive.remove(latest)
-                    alive.add(max(start[latest - base], base))
-                met = alive.pop()
-                yield from self._path(text, last, start, base, met)
-                del last[:met - base], start[:met - base]
-                base = met
-        yield from self._path(text, last, start, base, len(text))
-
-    def _path(self, text: str, last: list[int], start: list[int], base: int, end: int) -> list[int]:
+    def stream(self, text: str, last: list[int] | None = None) -> Iterator[int]:
+        """Ids of a text in which spaces are already marked, given out as soon as they are final.
+
+        last: the last piece by boundary (from 0 on) as far as it is known from a text that begins alike; the list
+        is continued up to the end of the first window.
+        """
+        find, lengths, apart, longest = self.ids.get, self.lengths.get, self.apart.get, self.longest
+        last, base, size = last or [_ALONE], 0, 4 * longest
+        while True:
+            window = text[base:base + size]
+            padded = _BEFORE * longest + window
+            for end in range(longest + len(last), len(padded) + 1):
+                for length in lengths(padded[end - 3:end], (2, 1)):
+                    piece = find(padded[end - length:end])
+                    if piece is not None:
+                        before = last[-length]
+                        if before == _ALONE:
+                            break
+                        known = apart((before, piece))
+                        if known or known is None and self.stay_apart(before, piece):
+                            break
+                else:
+                    piece = _ALONE
+                last.append(piece)
+            if base + len(window) == len(text):
+                yield from self._path(window, last, len(window))
+                return
+            alive = set(range(len(window) - longest + 1, len(window) + 1))
+            while len(alive) > 1:
+                latest = max(alive)
+                alive.remove(latest)
+                alive.add(max(latest - self.width[last[latest]], 0))
+            met = alive.pop()
+            yield from self._path(window, last, met)
+            last, base, size = last[met:], base + met, 4 * longest if met else size + 4 * longest
+
+    def _path(self, window: str, last: list[int], end: int) -> list[int]:
         path: list[int] = []
-        while end > base:
-            piece, begin = last[end - base], start[end - base]
-            path += [piece] if piece != _ALONE else [self.byte_ids[b] for b in reversed(text[begin:end].encode())]
-            end = begin
+        while end > 0:
+            piece = last[end]
+            path += [piece] if piece != _ALONE else [self.byte_ids[b] for b in reversed(window[end - 1].encode())]
+            end -= self.width[piece]
         return path[::-1]
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as 32-bit integers in machine order; each short word is searched once."""
-        if not text:
-            return b""
-        memo, out = self.memo, []
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text as 32-bit integers in machine order.
+
+        Each short word is searched once, in sorted order: what the word before it begins with is known already.
+        """
+        memo = self.memo
         if len(memo) > MEMO_WORDS:
             memo.clear()
             self.apart.clear()
-        for word in self.words(SPACE + text.replace(" ", SPACE)):
-            ids = memo.get(word)
-            if ids is None:
-                ids = array("i", self.stream(word)).tobytes()
-                if len(word) <= 40:
-                    memo[word] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        split = [self.words(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        last, before = [_ALONE], ""
+        for word in sorted({w for words in split for w in words if w not in memo and len(w) <= MEMO_CHARS}):
+            shared, most = 0, min(len(last) - 1, len(word))
+            while shared < most and word[shared] == before[shared]:
+                shared += 1
+            del last[shared + 1:]
+            memo[word] = array("i", self.stream(word, last)).tobytes()
+            before = word
+        return [b"".join([memo[w] if w in memo else array("i", self.stream(w)).tobytes() for w in words])
+                for words in split]
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """Texts of many id sequences that lie one after the other; ends: 0 and the end of each."""
+        sizes = self.raw_size[ids]
+        stops = np.cumsum(sizes, dtype=np.int32)
+        places = np.repeat(self.raw_start[ids] - (stops - sizes), sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        raw = self.raw[places].tobytes()
+        cuts = np.concatenate([np.zeros(1, np.int32), stops])[ends].tolist()
+        return [raw[a:b].decode("utf-8", "replace")[1:] for a, b in zip(cuts, cuts[1:])]
 
 
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
@@ -179,10 +202,10 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
-                encoded = [codec.encode(t) for t in texts]
+                encoded = codec.encode(texts)
                 ends = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
                 flat = np.frombuffer(b"".join(encoded), np.int32)
-                same = [codec.decode(flat[a:b].tolist()) == t for a, b, t in zip(ends, ends[1:], texts)]
+                same = [decoded == t for decoded, t in zip(codec.decode(flat, ends), texts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(same)],
                     ["doc_id", "ids", "round_trip"])
@@ -197,7 +220,10 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_state(("piece codec", model_file), lambda: PieceCodec(model_file))
         for batch in batches:
-            texts = [None if ids is None else codec.decode(ids) for ids in batch.column(1).to_pylist()]
+            lists = batch.column(1)
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+            decoded = codec.decode(lists.flatten().to_numpy(zero_copy_only=False), ends)
+            texts = [text if known else None for text, known in zip(decoded, lists.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(
