@@ -43,6 +43,14 @@ def test_unmarked_pages_lose_what_their_neighbour_has(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i}" for i in range(5)}
 
 
+def test_copies_of_an_unmarked_page_all_lose_the_template(spark):
+    story = "<div>Site name</div><div>Story</div><div>Imprint</div>"
+    rows = [(i, f"http://b.example/news/{i}", story) for i in range(6)]
+    rows.append((6, "http://b.example/news/6", story.replace("Story", "Other")))
+    found = webpages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: "Story" if i < 6 else "Other" for i in range(7)}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(50):
