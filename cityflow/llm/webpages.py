@@ -1,11 +1,11 @@
-"""Main text of web pages: marked-up articles, and page differencing where nothing is marked.
-
-Blocks inside an article or main element are the text, without the menus,
-forms, adverts or comments among them. Elements that hold the article, such as a
-form around the whole page, are no asides. On a page without such an element the
-template shows by comparison: pages of a host are sorted by URL path, each is
-aligned with its neighbour by the longest common subsequence of text blocks,
-and shared blocks are deleted.
+"""Main text of web pages by page differencing, checked against the markup.
+
+Menus, forms, adverts and comments named as such are no text. Elements that hold
+the article, such as a form around the whole page, are no asides. The template
+shows by comparison: the pages of a host are sorted by URL path, each is aligned
+with its neighbour by the longest common subsequence of text blocks, and shared
+blocks are deleted. Articles quote each other and share headings, so a shared
+block stays where an article or main element confirms that it is text.
 """
 
 from __future__ import annotations
@@ -38,7 +38,11 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
 |<(?P<end2>/?)(?P<name2>[a-z][^\s/>]*+)(?P<attributes2>[^>]*+)>
 |<[!?/][^>]*+>""", re.S | re.I | re.X)
 _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_OUT, _OPEN, _MAIN = range(3)
+# Where a block lies: in an aside, in no marked text, in an article or main element, there in an element whose name
+# hints at an aside (site-footer, share-buttons).
+_OUT, _OPEN, _MAIN, _HINTED = range(4)
+# What becomes of a block: it is text, it is text unless a neighbour shares it, it only serves the comparison.
+_SURE, _UNLESS_SHARED, _COMPARED = range(3)
 
 
 def _labels(attributes: str) -> set[str]:
@@ -47,12 +51,22 @@ def _labels(attributes: str) -> set[str]:
 
 
 def _is_aside(name: str, labels: set[str], around: int) -> bool:
-    return name in ASIDE or (name == "header" and around != _MAIN) or (
+    return name in ASIDE or (name == "header" and around < _MAIN) or (
         name not in ("body", "html", "main") and not labels.isdisjoint(ASIDE_WORDS))
 
 
+def _hints_at_aside(labels: set[str]) -> bool:
+    return any(not ASIDE_WORDS.isdisjoint(re.split("[-_]", label)) for label in labels)
+
+
 def page_blocks(page: str) -> tuple[bool, list[str]]:
-    """Whether the page marks its main text, and the blocks of it (else all undecided blocks) in page order.
+    """Whether the page marks its main text, and the blocks of it (else all undecided blocks) in page order."""
+    marked, blocks = judged_blocks(page)
+    return marked, [text for text, fate in blocks if fate != _COMPARED]
+
+
+def judged_blocks(page: str) -> tuple[bool, list[tuple[str, int]]]:
+    """Whether the page marks its main text, and all blocks outside asides with what the markup says of them.
 
     Where every article (or every main element) lies in asides, those around the
     least enclosed ones are no asides, and the page is read again with them.
@@ -65,24 +79,26 @@ def page_blocks(page: str) -> tuple[bool, list[str]]:
             least = min(map(len, asides))
             more.update(*(a for a in asides if len(a) == least))
         if not more:
-            return marked, blocks
+            fates = {_OPEN: _COMPARED if marked else _UNLESS_SHARED, _MAIN: _SURE, _HINTED: _UNLESS_SHARED}
+            return marked, [(text, fates[region]) for text, region in blocks]
         holders |= more
 
 
-def _read_page(page: str, holders: frozenset[int]) -> tuple[bool, list[str], dict[str, list[tuple[int, ...]]]]:
-    """As page_blocks, and for every article and main element the places of the asides that it is or lies in.
+def _read_page(page: str, holders: frozenset[int]) -> tuple[bool, list[tuple[str, int]], dict[str, list[tuple[int, ...]]]]:
+    """Whether main text is marked, the blocks outside asides with their region, and the articles and main elements.
 
+    For each of the latter stand the places of the asides that it is or lies in.
     holders: places of elements that are no asides whatever their name.
     """
     enclosed: dict[str, list[tuple[int, ...]]] = {}
     asides: tuple[int, ...] = ()
-    found: tuple[list[str], list[str], list[str]] = ([], [], [])
+    found: list[tuple[str, int]] = []
     stack, open_names, text, region, marked = [], Counter(), [], _OPEN, False
 
     def flush() -> None:
         block = " ".join("".join(text).split())
-        if block:
-            found[region].append(block)
+        if block and region != _OUT:
+            found.append((block, region))
         text.clear()
 
     def close(name: str) -> None:
@@ -126,6 +142,8 @@ def _read_page(page: str, holders: frozenset[int]) -> tuple[bool, list[str], dic
             if main:
                 enclosed.setdefault("article" if name == "article" else "main", []).append(around)
             inner = _OUT if around else _MAIN if main else region
+            if inner == _MAIN and not main and name in BLOCKS and _hints_at_aside(labels):
+                inner = _HINTED
             if inner != region:
                 flush()
             stack.append((name, region, asides))
@@ -135,43 +153,60 @@ def _read_page(page: str, holders: frozenset[int]) -> tuple[bool, list[str], dic
     if region != _OUT:
         text.append(html.unescape(page[at:]))
     flush()
-    return marked, found[_MAIN if marked else _OPEN], enclosed
+    return marked, found, enclosed
+
 
+def shared_lines(lines: list, other: list) -> set[int]:
+    """Places in `lines` of a longest common subsequence with `other` (bit-parallel, one row per line of other).
 
-def shared_lines(lines: list[str], other: list[str]) -> set[int]:
-    """Places in `lines` of a longest common subsequence with `other` (bit-parallel, one row per line of other)."""
-    places: dict[str, int] = {}
-    for i, line in enumerate(lines):
-        places[line] = places.get(line, 0) | 1 << i
-    full = (1 << len(lines)) - 1
+    Equal beginnings and ends belong to it, lines that only one side has do not; the search is for the rest.
+    """
+    start, end = 0, 0
+    shorter = min(len(lines), len(other))
+    while start < shorter and lines[start] == other[start]:
+        start += 1
+    while end < shorter - start and lines[-1 - end] == other[-1 - end]:
+        end += 1
+    shared = {*range(start), *range(len(lines) - end, len(lines))}
+    there = set(other[start:len(other) - end])
+    kept = [i for i in range(start, len(lines) - end) if lines[i] in there]
+    places: dict = {}
+    for at, i in enumerate(kept):
+        places[lines[i]] = places.get(lines[i], 0) | 1 << at
+    full = (1 << len(kept)) - 1
     row, rows = full, []
-    for line in other:
-        hit = row & places.get(line, 0)
-        row = ((row + hit) | (row - hit)) & full
-        rows.append(row)
-    shared, i, j = set(), len(lines) - 1, len(other) - 1
+    for line in other[start:len(other) - end]:
+        if line in places:
+            hit = row & places[line]
+            row = ((row + hit) | (row - hit)) & full
+            rows.append(row)
+    i, j = len(kept) - 1, len(rows) - 1
     while i >= 0 and j >= 0:
         if rows[j] >> i & 1:
             i -= 1
         elif j and not rows[j - 1] >> i & 1:
             j -= 1
         else:
-            shared.add(i)
+            shared.add(kept[i])
             i, j = i - 1, j - 1
     return shared
 
 
-def _without_template(lines: list[str], neighbours: list[list[str]]) -> str:
-    """Text without the blocks shared with the first neighbour that is not a mere copy."""
+def _template(lines: list, neighbours: list[list]) -> set[int]:
+    """Places of the blocks shared with the first neighbour that is not a mere copy."""
     for other in neighbours:
         shared = shared_lines(lines, other)
         if len(shared) < len(lines):
-            return "\n\n".join(line for i, line in enumerate(lines) if i not in shared)
-    return "\n\n".join(lines)
+            return shared
+    return set()
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (host, path, content, lines), sorted in this order, to (host, content, text)."""
+    """Rows (host, path, content, lines, fates), sorted in this order, to (host, content, deleted).
+
+    lines: a hash of every block. deleted: places of the shared blocks that the markup does not confirm; pages
+    without any are left out.
+    """
 
     def rows() -> Iterator[dict | None]:
         for batch in batches:
@@ -179,14 +214,17 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield None
 
     def emit(out: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in
-                                           enumerate((pa.string(), pa.string(), pa.string()))], ["host", "content", "text"])
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(
+            (pa.string(), pa.binary(), pa.list_(pa.int32())))], ["host", "content", "deleted"])
 
     before, current, out = None, None, []
     for after in rows():
         if current is not None:
             near = [x["lines"] for x in (before, after) if x and x["host"] == current["host"]]
-            out.append((current["host"], current["content"], _without_template(current["lines"], near)))
+            shared = _template(current["lines"], near)
+            deleted = sorted(i for i in shared if current["fates"][i] == _UNLESS_SHARED)
+            if deleted:
+                out.append((current["host"], current["content"], deleted))
             if len(out) == 500:
                 yield emit(out)
                 out = []
@@ -202,33 +240,37 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     bounded_text_batches(spark)
+    block = pa.struct([("text", pa.string()), ("fate", pa.int8())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                parsed = [page_blocks(p.as_py() or "") for p in batch.column(2)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1),
-                     pa.array(["\n\n".join(b) if m or not b else None for m, b in parsed], pa.string()),
-                     pa.array([None if m or not b else b for m, b in parsed], pa.list_(pa.string()))],
-                    ["page_id", "url", "text", "lines"])
-
-    parsed = Workspace(spark, "pages").save(
+                blocks = [[{"text": text, "fate": fate} for text, fate in judged_blocks(p.as_py() or "")[1]]
+                          for p in batch.column(2)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(blocks, pa.list_(block))],
+                                                 ["page_id", "url", "blocks"])
+
+    work = Workspace(spark, "pages")
+    parsed = work.save(
         pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-        .mapInArrow(parse, "page_id long, url string, text string, lines array<string>"), "parsed")
+        .mapInArrow(parse, "page_id long, url string, blocks array<struct<text: string, fate: tinyint>>"), "parsed")
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
-    unmarked = parsed.filter("text is null").select(
-        "page_id", "url", F.lower(F.substring_index(address, "/", 1)).alias("host"),
-        F.regexp_replace(address, "^[^/]*", "").alias("path"), F.sha2(F.concat_ws("\n", "lines"), 256).alias("content"), "lines")
+    content = F.sha2(F.concat_ws("\n", "blocks.text", F.col("blocks.fate").cast("array<string>")), 256)
+    parsed = parsed.withColumns({"host": F.lower(F.substring_index(address, "/", 1)), "content": F.unhex(content)})
     # Copies within a host show no template, so each content is compared once, at its first path.
-    contents = unmarked.groupBy("host", "content").agg(F.min(F.struct("path", "lines")).alias("first")).select(
-        "host", "first.path", "content", "first.lines")
+    page = F.struct(F.regexp_replace(address, "^[^/]*", "").alias("path"), F.col("blocks.fate").alias("fates"),
+                    F.transform("blocks.text", lambda line: F.xxhash64(line)).alias("lines"))
+    contents = parsed.select("host", "content", page.alias("page")).groupBy("host", "content").agg(
+        F.min("page").alias("first")).select("host", "first.path", "content", "first.lines", "first.fates")
     # Ranges split a host with many pages; neighbours by path stay together.
     order = ["host", "path", "content"]
-    compared = contents.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _difference, "host string, content string, text string")
-    compared = unmarked.select("page_id", "url", "host", "content").join(compared, ["host", "content"]).select(
-        "page_id", "url", "text")
-    return parsed.filter("text is not null").select("page_id", "url", "text").unionByName(compared).withColumn(
+    # Written, so that the join knows its size: where few pages lose blocks, no text is shuffled.
+    templates = work.save(contents.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _difference, "host string, content binary, deleted array<int>"), "templates")
+    deleted = F.coalesce("deleted", F.array().cast("array<int>"))
+    text = F.filter("blocks", lambda b, i: (b["fate"] == _SURE) | (
+        (b["fate"] == _UNLESS_SHARED) & ~F.array_contains(deleted, i)))
+    return parsed.join(templates, ["host", "content"], "left").select(
+        "page_id", "url", F.array_join(F.transform(text, lambda b: b["text"]), "\n\n").alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))

@@ -51,6 +51,16 @@ def test_copies_of_an_unmarked_page_all_lose_the_template(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: "Story" if i < 6 else "Other" for i in range(7)}
 
 
+def test_marked_pages_are_compared_too(spark):
+    page = ("<div>Site name</div><article><h2>News</h2><p>Story {0}</p><div class='share-buttons'>Tell friends</div>"
+            "<div class='share-count'>{0} readers</div></article>")
+    rows = [(i, f"http://c.example/news/{i}", page.format(i)) for i in range(4)]
+    rows.append((4, "http://c.example/news/4", "<div>Site name</div><div>Story 4</div>"))  # only marked pages around it
+    found = webpages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        i: f"News\n\nStory {i}\n\n{i} readers" if i < 4 else "Story 4" for i in range(5)}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(50):
