@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import heapq
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityflow.operators.ordered import bucketed
@@ -69,32 +71,110 @@ def least_paths(ways: dict, starts: dict, goals: set, enough: int | None = None)
     return found
 
 
-def _search_parts(searches: DataFrame, roads: DataFrame, enough: int | None = None) -> DataFrame:
+class Roads:
+    """The roads of one part, for many searches at once.
+
+    All lengths from a group of starting places spread together, road by road, until none gets shorter. Places close
+    to each other reach the same roads at about the same time, so a group costs little more than one search.
+    """
+
+    FAR = np.int64(1) << 61
+
+    def __init__(self, src: np.ndarray, dst: np.ndarray, length: np.ndarray, other_nodes: np.ndarray):
+        self.nodes = np.unique(np.concatenate([src, dst, other_nodes]))
+        order = np.argsort(dst, kind="stable")
+        self.src, self.length = np.searchsorted(self.nodes, src[order]), length[order]
+        self.first = np.searchsorted(dst[order], np.append(self.nodes, np.iinfo(np.int64).max))  # roads into each node
+        out = np.argsort(self.src, kind="stable")
+        self.after = np.searchsorted(self.nodes, dst[order])[out]
+        self.first_out = np.searchsorted(self.src[out], np.arange(len(self.nodes) + 1))
+
+    @staticmethod
+    def _ranges(first: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the roads of the nodes `at`, and where those of each node begin."""
+        counts = first[at + 1] - first[at]
+        begin = np.cumsum(counts) - counts
+        return np.arange(counts.sum()) + np.repeat(first[at] - begin, counts), begin
+
+    def lengths(self, starts: list[dict]) -> np.ndarray:
+        """Least length to every node (rows) from every group of starts (columns); FAR where there is no way."""
+        best = np.full((len(self.nodes), len(starts)), self.FAR)
+        for column, group in enumerate(starts):
+            best[np.searchsorted(self.nodes, list(group)), column] = [length for length, _ in group.values()]
+        # Per node the least length that came since its roads were followed. The nearest nodes go first, so that few
+        # lengths are found before a shorter way is known.
+        fresh = best.min(axis=1, initial=self.FAR)
+        width = int(self.length.mean()) if len(self.length) else 0
+        while (least := fresh.min(initial=self.FAR)) < self.FAR:
+            near = np.flatnonzero(fresh <= least + width)
+            fresh[near] = self.FAR
+            reached = np.zeros(len(self.nodes), bool)
+            reached[self.after[self._ranges(self.first_out, near)[0]]] = True
+            nodes = np.flatnonzero(reached)
+            if not len(nodes):
+                continue
+            roads, begin = self._ranges(self.first, nodes)
+            shortest = np.minimum.reduceat(best[self.src[roads]] + self.length[roads, None], begin, axis=0)
+            shorter = shortest < best[nodes]
+            best[nodes] = np.where(shorter, shortest, best[nodes])
+            fresh[nodes] = np.minimum(fresh[nodes], np.where(shorter, shortest, self.FAR).min(axis=1))
+        return best
+
+    def paths(self, starts: list[dict], goals: list, enough: int | None = None) -> list[dict]:
+        """What least_paths finds, for every group of starts and its goals."""
+        best = self.lengths(starts)
+        return [self._paths(best[:, i], group, ends, enough) for i, (group, ends) in enumerate(zip(starts, goals))]
+
+    def _paths(self, best: np.ndarray, starts: dict, goals: set, enough: int | None) -> dict:
+        ends = np.array(sorted(goals), np.int64)
+        at = np.minimum(np.searchsorted(self.nodes, ends), len(self.nodes) - 1)
+        at = at[(self.nodes[at] == ends) & (best[at] < self.FAR)]
+        at = at[np.lexsort((at, best[at]))][:enough]
+        # Roads that lie on a shortest way. Only these are followed back from the goals.
+        before: dict[int, list[int]] = {}
+        todo = at.tolist()
+        while todo:
+            node = todo.pop()
+            if node not in before:
+                roads = slice(self.first[node], self.first[node + 1])
+                src = self.src[roads]
+                before[node] = list(set(src[best[src] + self.length[roads] == best[node]].tolist()))
+                todo += before[node]
+        paths: dict[int, list] = {}
+        for node in sorted(before, key=lambda n: best[n]):
+            name = int(self.nodes[node])
+            ways = [[*paths[b], name] for b in before[node]]
+            if name in starts and starts[name][0] == best[node]:
+                ways.append(starts[name][1])
+            paths[node] = min(ways)
+        return {int(self.nodes[n]): (int(best[n]), paths[n]) for n in at.tolist()}
+
+
+def _search_parts(searches: DataFrame, roads: DataFrame, places: DataFrame, enough: int | None = None) -> DataFrame:
     """search, goal, length and path for searches inside one part each.
 
-    searches: part, search (an id), starts and goals (null: all gates of the part). roads: part, src, dst and
-    length; a row without dst names a gate. A part with many searches is sent to several tasks.
+    searches: part, search (a node), starts and goals (null: all gates of the part). roads: part, src, dst and
+    length; a row without dst names a gate. A part with many searches is sent to several tasks, neighbours
+    together (places: node and its position at).
     """
 
     def run(asked: pa.Table, around: pa.Table) -> pa.Table:
-        ways: dict = {}
-        gates = set()
-        for src, dst, length in zip(*(around[c].to_pylist() for c in ("src", "dst", "length"))):
-            if dst is not None:
-                ways.setdefault(src, []).append((dst, length))
-            elif src is not None:
-                gates.add(src)
-        rows = []
-        for row in asked.to_pylist():
-            starts = {s["node"]: (s["length"], s["path"]) for s in row["starts"]}
-            goals = gates if row["goals"] is None else set(row["goals"])
-            rows += [{"search": row["search"], "goal": goal, "length": length, "path": path}
-                     for goal, (length, path) in least_paths(ways, starts, goals, enough).items()]
+        road = around.filter(pc.is_valid(around["dst"]))
+        gates = set(around.filter(pc.is_null(around["dst"]))["src"].drop_null().to_pylist())
+        found = asked.to_pylist()
+        starts = [{s["node"]: (s["length"], s["path"]) for s in row["starts"]} for row in found]
+        goals = [gates if row["goals"] is None else set(row["goals"]) for row in found]
+        graph = Roads(*(road[c].to_numpy() for c in ("src", "dst", "length")),
+                      np.array([node for group in starts for node in group], np.int64))
+        rows = [{"search": row["search"], "goal": goal, "length": length, "path": path}
+                for row, paths in zip(found, graph.paths(starts, goals, enough)) for goal, (length, path) in paths.items()]
         return pa.Table.from_pylist(rows, _FOUND)
 
     searches = cut_lineage(searches)
-    sizes = searches.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / SEARCHES_PER_TASK).alias("blocks"))
-    dealt = searches.join(sizes, "part").withColumn("block", F.pmod(F.xxhash64("search"), F.col("blocks"))).drop("blocks")
+    near = Window.partitionBy("part").orderBy("at", "search")
+    dealt = searches.join(searches.select("part", "search").join(
+        places.select(F.col("node").alias("search"), "at"), "search", "left").select(
+        "part", "search", F.floor((F.row_number().over(near) - 1) / SEARCHES_PER_TASK).alias("block")), ["part", "search"])
     blocks = dealt.groupBy(F.col("part").alias("in_part"), F.col("block").alias("in_block")).agg(F.count(F.lit(1)))
     # A fixed number of tasks: the rows are few but take long, so they must not be merged by their size.
     tasks = min(max(blocks.count(), 1), MAX_TASKS)
@@ -134,14 +214,14 @@ def _from_node(nodes: DataFrame) -> DataFrame:
                         F.lit(None).cast("array<bigint>").alias("goals"))
 
 
-def _reach_gates(want: DataFrame, origins: DataFrame, inner: DataFrame, cross: DataFrame) -> DataFrame:
+def _reach_gates(want: DataFrame, origins: DataFrame, inner: DataFrame, cross: DataFrame, places: DataFrame) -> DataFrame:
     """origin, node, length and path: how the searched origins come into other parts, by the roads between parts."""
     none = F.lit(None).cast("long")
     exits = cross.select(F.col("src_part").alias("part"), "src", none.alias("dst"), none.alias("length")).distinct()
     entries = cross.select(F.col("dst_part").alias("part"), F.col("dst").alias("src"), none.alias("dst"),
                            none.alias("length")).distinct()
     sources = entries.select("part", F.col("src").alias("node")).union(origins.select("part", "node")).distinct()
-    ways = cut_lineage(_search_parts(_from_node(sources), inner.unionByName(exits)))
+    ways = cut_lineage(_search_parts(_from_node(sources), inner.unionByName(exits), places))
     roads = cross.select(F.col("src").alias("gate"), F.col("dst").alias("search"), F.col("length").alias("road"))
     hops = cut_lineage(roads.join(ways, "search").select(
         "gate", F.col("goal").alias("next"), (F.col("road") + F.col("length")).alias("more"), F.col("path").alias("then")))
@@ -149,7 +229,7 @@ def _reach_gates(want: DataFrame, origins: DataFrame, inner: DataFrame, cross: D
     # From the gates nearest to a destination follows how long a path to it can be at most.
     backwards = inner.select("part", F.col("dst").alias("src"), F.col("src").alias("dst"), "length").unionByName(entries)
     goals = want.select("part", F.col("dest_node").alias("node")).distinct()
-    near = _search_parts(_from_node(goals), backwards, NEAR_GATES)
+    near = _search_parts(_from_node(goals), backwards, places, NEAR_GATES)
     ends = cut_lineage(near.select(F.col("search").alias("dest_node"), F.col("goal").alias("search"), "length").join(
         roads, "search").groupBy("dest_node", "gate").agg(F.min(F.col("length") + F.col("road")).alias("rest")))
 
@@ -186,7 +266,7 @@ def route_pairs(pairs: DataFrame, nodes: DataFrame, edges: DataFrame, part_nodes
     """
     distinct = pairs.select("origin_node", "dest_node").where("origin_node is not null and dest_node is not null").distinct()
     placed = _curve_position(nodes.where("node_id is not null and lon is not null and lat is not null"))
-    parts = cut_lineage(bucketed(placed, "at", placed, part_nodes).select("node", F.col("_bucket").alias("part")))
+    parts = cut_lineage(bucketed(placed, "at", placed, part_nodes).select("node", "at", F.col("_bucket").alias("part")))
     length = F.greatest(F.round(F.col("length_m") * UNITS_PER_M).cast("long"), F.lit(1).cast("long"))
     streets = shortest_edges(edges.where("src is not null and dst is not null and length_m is not null"))
     streets = _with_part(streets.select("src", "dst", length.alias("length")), parts, "src", "src_part")
@@ -200,10 +280,10 @@ def route_pairs(pairs: DataFrame, nodes: DataFrame, edges: DataFrame, part_nodes
     starts = origins.select(F.col("node").alias("origin"), "part", "node", F.lit(0).cast("long").alias("length"),
                             F.array("node").alias("path"))
     if not cross.isEmpty():
-        starts = starts.unionByName(_reach_gates(want, origins, inner, cross))
+        starts = starts.unionByName(_reach_gates(want, origins, inner, cross, parts))
     starts = starts.groupBy("origin", "part").agg(F.collect_list(F.struct("node", "length", "path")).alias("starts"))
     searches = want.groupBy("origin", "part").agg(F.collect_list("dest_node").alias("goals")).join(starts, ["origin", "part"])
-    found = _search_parts(searches.select("part", F.col("origin").alias("search"), "starts", "goals"), inner)
+    found = _search_parts(searches.select("part", F.col("origin").alias("search"), "starts", "goals"), inner, parts)
     return distinct.join(found.select(
         F.col("search").alias("origin_node"), F.col("goal").alias("dest_node"), (F.col("length") / UNITS_PER_M).alias("route_m"),
         F.size("path").alias("n_nodes"), "path"), ["origin_node", "dest_node"], "left")

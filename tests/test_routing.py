@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cityflow.operators.routing import least_paths, route_pairs
+from cityflow.operators.routing import Roads, least_paths, route_pairs
 from cityflow.plans import city
 
 EDGES = "src long, dst long, edge_key int, length_m double, geometry array<array<double>>"
@@ -33,6 +34,19 @@ def test_equal_lengths_take_the_smallest_sequence():
     assert least_paths(ways, {2: (5, [9, 2]), 3: (5, [8, 3])}, {4, 7}) == {4: (6, [8, 3, 4])}
 
 
+def test_searches_in_a_group_find_what_single_ones_find():
+    rng = random.Random(5)
+    for _ in range(300):
+        n = rng.randint(2, 12)
+        roads = [(rng.randrange(n), rng.randrange(n), rng.randint(1, 3)) for _ in range(rng.randint(0, 40))]
+        ways = {a: [(dst, length) for src, dst, length in roads if src == a] for a in range(n)}
+        starts = [{s: (rng.randint(0, 3), [99, s]) for s in rng.sample(range(n), rng.randint(1, 2))} for _ in range(3)]
+        goals = [set(rng.sample(range(n + 2), rng.randint(1, n))) for _ in starts]
+        graph = Roads(*np.array(roads, np.int64).reshape(-1, 3).T, np.arange(n))
+        for enough in (None, 2):
+            assert graph.paths(starts, goals, enough) == [least_paths(ways, s, g, enough) for s, g in zip(starts, goals)]
+
+
 @pytest.mark.parametrize("part_nodes", [20, 1000])
 def test_routes_on_a_street_grid(spark, part_nodes):
     # a made-up town: blocks of few different lengths give many ties, a third of the streets are one-way
